@@ -1,0 +1,62 @@
+"""Exact quartiles of columns with any number of distinct values, from their `value_histogram`.
+
+Spark's `percentile` gathers a column's distinct values in one task. Here they stay spread out: running totals over
+the histogram tell each value which positions of the sorted column it fills.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from leadsieve.operators.profile import histogram_keys
+from leadsieve.operators.ranking import running_totals
+
+QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+
+
+def describe(histogram: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and linearly interpolated quartiles of each column's non-null values."""
+    count = F.sum("weight")
+    # Offsets from the median keep the sum of squares accurate where the values are large and their spread is small.
+    offset = F.col("value") - F.col("q2")
+    mean_offset = F.try_divide(F.sum(offset * F.col("weight")), count)
+    squares = F.sum(offset * offset * F.col("weight")) - count * mean_offset * mean_offset
+    summary = _grouped_with_quartiles(histogram).agg(
+        count.alias("value_count"),
+        (F.col("q2") + mean_offset).alias("mean_value"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    measures = ["value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return summary.select(*histogram_keys(histogram), *measures)
+
+
+def box_plot(histogram: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers and outlier counts, with fences `reach` interquartile ranges outside the box."""
+    value, margin = F.col("value"), reach * (F.col("q3") - F.col("q1"))
+    low_fence, high_fence = F.col("q1") - margin, F.col("q3") + margin
+    fenced = F.when(value.between(low_fence, high_fence), value)
+    return _grouped_with_quartiles(histogram).agg(
+        F.min(fenced).alias("whisker_low"),
+        F.max(fenced).alias("whisker_high"),
+        F.sum(F.when(value < low_fence, F.col("weight")).otherwise(0)).alias("low_outliers"),
+        F.sum(F.when(value > high_fence, F.col("weight")).otherwise(0)).alias("high_outliers"),
+    )
+
+
+def _quantile(probability: float) -> Column:
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("running_weight") > index, F.col("value")))
+
+    position = (F.col("total_weight") - 1) * probability
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
+def _grouped_with_quartiles(histogram: DataFrame) -> GroupedData:
+    """The histogram grouped by column, with the column's quartiles in every row and no `weight` on null."""
+    keys = histogram_keys(histogram)
+    weighted = histogram.selectExpr(*keys, "value", "nvl2(value, row_count, 0) AS weight")
+    positions = running_totals(weighted, keys, ["value"], ["weight"])
+    quartiles_per_column = positions.groupBy(*keys).agg(*(_quantile(p).alias(name) for name, p in QUARTILES.items()))
+    return positions.join(F.broadcast(quartiles_per_column), keys).groupBy(*keys, *QUARTILES)
