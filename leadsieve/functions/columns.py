@@ -34,6 +34,17 @@ def per_column(names: Iterable[str], **fields: str) -> Column:
     return F.expr(f"array({', '.join(structs)})")
 
 
-def as_doubles(names: Iterable[str]) -> list[Column]:
-    """The named columns cast to double, under their own names."""
-    return [F.expr(f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}") for name in names]
+def value_array(names: Iterable[str], sql_type: str = "double") -> Column:
+    """The values of some columns as one array of the given type."""
+    values = ", ".join(f"CAST({quoted(name)} AS {sql_type})" for name in names)
+    return F.expr(f"CAST(array({values}) AS ARRAY<{sql_type}>)")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({', '.join(map(text_literal, texts))}) AS ARRAY<STRING>)")
+
+
+def name_at(names: Iterable[str], position: str = "position") -> Column:
+    """The name that stands at a row's position, counted from 0."""
+    return text_array(names)[F.col(position)]

@@ -2,11 +2,13 @@
 
 A tree is a sum over its leaves. A leaf's value is weighted by a product with one factor per feature on its path: 1
 or 0 when the feature is known, by whether the row meets the path's conditions on it, and the share of cover that
-follows the path when it is not. A leaf's Shapley values thus depend only on which conditions the row meets.
+follows the path when it is not. A leaf's Shapley values thus depend only on which way the row goes at the splits
+above it. For neighbouring leaves they are worked out in advance for every such pattern, and rows merely look them up.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,127 +16,148 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import quoted
+from leadsieve.functions.columns import name_at, value_array
 from leadsieve.models.forest import Forest
 from leadsieve.operators.ranking import place_in_report
 
-# Up to this many features on a path, the values for all patterns of met conditions are worked out in advance.
-_MOST_TABULATED_FEATURES = 7
+# The decisions at this many splits fit in one byte.
+_SPLITS_PER_TABLE = 8
 
+# A feature and the threshold above which a row goes right.
+_Split = tuple[str, float]
 
-class _Leaf(NamedTuple):
-    """A leaf and, for each feature on its path: its position, the interval (low, high] and the share of cover."""
-
-    value: float
-    positions: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    shares: np.ndarray
 
+class _Step(NamedTuple):
+    """One edge of a path: its split, its direction and the share of the cover that takes it."""
 
-def _leaves(forest: Forest, features: Sequence[str]) -> Iterator[_Leaf]:
-    position = {name: index for index, name in enumerate(features)}
-    for tree in forest.trees:
-        pending = [(tree[0], {})]
-        while pending:
-            node, path = pending.pop()
-            if node.feature is None:
-                conditions = np.array(list(path.values())).reshape(-1, 3)
-                yield _Leaf(node.leaf_value, np.array(list(path), int), *conditions.T)
-                continue
-            index, left, right = position[node.feature], tree[node.left_child], tree[node.right_child]
-            low, high, share = path.get(index, (-math.inf, math.inf, 1.0))
-            pending.append((left, path | {index: (low, min(high, node.threshold), share * left.cover / node.cover)}))
-            pending.append((right, path | {index: (max(low, node.threshold), high, share * right.cover / node.cover)}))
-
+    split: _Split
+    goes_right: bool
+    share: float
 
-def _leaf_contributions(leaf: _Leaf, met: np.ndarray) -> np.ndarray:
-    """The leaf's Shapley values, features by cases, given which features' conditions each case has `met`.
 
-    A Shapley value is the integral over t from 0 to 1 of the feature's effect when each other feature is known with
-    probability t (Owen 1972). That is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
-    """
-    effects = met - leaf.shares[:, None]
-    integral = np.zeros_like(effects)
-    for node, weight in zip(*np.polynomial.legendre.leggauss((len(met) + 1) // 2)):
-        factors = leaf.shares[:, None] + effects * (node + 1) / 2
-        integral += weight / 2 * factors.prod(axis=0) / factors
-    return leaf.value * effects * integral
-
-
-def _tabulate(leaf: _Leaf) -> np.ndarray | None:
-    """The leaf's Shapley values for every pattern, whose bit i says whether the conditions on feature i are met."""
-    count = len(leaf.positions)
-    if count > _MOST_TABULATED_FEATURES:
-        return None
-    return _leaf_contributions(leaf, np.arange(2**count) >> np.arange(count)[:, None] & 1)
+class _Leaf(NamedTuple):
+    value: float
+    path: tuple[_Step, ...]
 
 
 def base_value(forest: Forest) -> float:
     """The model's output when nothing is known: the cover-weighted mean of each tree's leaves, summed."""
-    return math.fsum(leaf.value * leaf.shares.prod() for leaf in _leaves(forest, forest.features))
+    return math.fsum(leaf.value * math.prod(step.share for step in leaf.path) for leaf in _leaves(forest))
 
 
 def contributions(forest: Forest, features: Sequence[str], values: Column) -> Column:
     """The array of each feature's Shapley value, for an array of the `values` of those features. Nulls are allowed."""
-    leaves = [(leaf, _tabulate(leaf)) for leaf in _leaves(forest, features) if len(leaf.positions)]
-    width = len(features)
+    tables, deep_leaves = [], []
+    for splits, leaves in _neighbourhoods(leaf for leaf in _leaves(forest) if leaf.path):
+        if len(splits) > _SPLITS_PER_TABLE:
+            deep_leaves += leaves
+        else:
+            patterns = {split: (np.arange(2 ** len(splits)) >> bit & 1) == 1 for bit, split in enumerate(splits)}
+            tables.append((splits, _shapley_values(leaves, patterns)))
 
     @F.arrow_udf("array<double>")
-    def shapley_values(arrays: pa.Array) -> pa.Array:
-        columns = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width).T.copy()
-        # A null goes left at every split, as the least double does.
-        columns[np.isnan(columns)] = np.finfo(float).min
-        totals = np.zeros_like(columns)
-        for leaf, table in leaves:
-            tested = columns[leaf.positions]
-            met = (tested > leaf.low[:, None]) & (tested <= leaf.high[:, None])
-            if table is None:
-                totals[leaf.positions] += _leaf_contributions(leaf, met)
-                continue
-            pattern = sum(row.view(np.uint8) * np.uint8(2**bit) for bit, row in enumerate(met)).astype(np.intp)
-            for position, by_pattern in zip(leaf.positions, table):
-                totals[position] += by_pattern.take(pattern)
-        return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * width, totals.T.ravel())
-
-    return shapley_values(values)
+    def explain(arrays: pa.Array) -> pa.Array:
+        matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), len(features)).T.copy()
+        result = np.zeros_like(matrix)
+        columns, totals = dict(zip(features, matrix)), dict(zip(features, result))
+        for splits, table in tables:
+            pattern = np.zeros(len(arrays), np.uint8)
+            for feature, threshold in reversed(splits):
+                # A null has become NaN, which is above nothing and so goes left.
+                pattern += pattern + (columns[feature] > threshold).view(np.uint8)
+            pattern = pattern.astype(np.intp)
+            for feature, by_pattern in table.items():
+                totals[feature] += by_pattern.take(pattern)
+        for leaf in deep_leaves:
+            decisions = {(feature, threshold): columns[feature] > threshold for (feature, threshold), _, _ in leaf.path}
+            for feature, effect in _shapley_values([leaf], decisions).items():
+                totals[feature] += effect
+        return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(features), result.T.ravel())
+
+    return explain(values)
+
+
+def explain_rows(rows: DataFrame, forest: Forest, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns of each row, and the `values` and `contributions` of the forest's features as arrays."""
+    forest.require_features(rows)
+    valued = rows.select(*keep, value_array(forest.features).alias("values"))
+    return valued.withColumn("contributions", contributions(forest, forest.features, F.col("values")))
 
 
 def feature_contributions(rows: DataFrame, forest: Forest, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and tested `feature`: the `keep` columns, `feature_value`, `contribution` and `base_value`."""
-    forest.require_features(rows)
-    features = forest.features
-    values = F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS ARRAY<DOUBLE>)")
-    explained = rows.select(*keep, values.alias("values")).withColumn(
-        "contributions", contributions(forest, features, F.col("values"))
-    )
-    return _one_row_per_feature(explained, features).select(
+    return _one_row_per_feature(explain_rows(rows, forest, keep)).select(
         *keep,
-        "feature",
+        name_at(forest.features).alias("feature"),
         F.col("values")[F.col("position")].alias("feature_value"),
         "contribution",
         F.lit(base_value(forest)).alias("base_value"),
     )
 
 
-def summarize_arrays(explained: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The result of `summarize` for rows that hold their `contributions` as an array."""
-    return summarize(_one_row_per_feature(explained, features))
-
-
-def summarize(explained: DataFrame) -> DataFrame:
-    """For each `feature` the mean absolute, mean, least and greatest `contribution`, placed by the first of these."""
-    summary = explained.groupBy("feature").agg(
+def summarize(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each `feature` the mean absolute, mean, least and greatest of its `contributions`, placed by the first."""
+    summary = _one_row_per_feature(explained).groupBy("position").agg(
         F.count("*").alias("row_count"),
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
         F.avg("contribution").alias("mean_contribution"),
         F.min("contribution").alias("min_contribution"),
         F.max("contribution").alias("max_contribution"),
     )
-    place = place_in_report(F.desc("mean_abs_contribution"), "feature")
-    return summary.select("feature", place.alias("place"), *summary.columns[1:])
+    place = place_in_report(F.desc("mean_abs_contribution"), name_at(features))
+    return summary.select(name_at(features).alias("feature"), place.alias("place"), *summary.columns[1:])
+
 
+def _one_row_per_feature(explained: DataFrame) -> DataFrame:
+    return explained.select("*", F.posexplode("contributions").alias("position", "contribution"))
 
-def _one_row_per_feature(explained: DataFrame, features: Sequence[str]) -> DataFrame:
-    exploded = explained.select("*", F.posexplode("contributions").alias("position", "contribution"))
-    return exploded.withColumn("feature", F.lit(list(features)).cast("array<string>")[F.col("position")])
+
+def _leaves(forest: Forest) -> Iterator[_Leaf]:
+    """All leaves, depth first, so that those which share most of their path follow one another."""
+    for tree in forest.trees:
+        pending = [(tree[0], ())]
+        while pending:
+            node, path = pending.pop()
+            if node.feature is None:
+                yield _Leaf(node.leaf_value, path)
+                continue
+            for goes_right, child in ((False, tree[node.left_child]), (True, tree[node.right_child])):
+                step = _Step((node.feature, node.threshold), goes_right, child.cover / node.cover)
+                pending.append((child, (*path, step)))
+
+
+def _neighbourhoods(leaves: Iterable[_Leaf]) -> Iterator[tuple[list[_Split], list[_Leaf]]]:
+    """Runs of leaves with the splits above them, each as long as one table allows, and at least one leaf."""
+    splits, run = set(), []
+    for leaf in leaves:
+        own_splits = {step.split for step in leaf.path}
+        if run and len(splits | own_splits) > _SPLITS_PER_TABLE:
+            yield sorted(splits), run
+            splits, run = set(), []
+        splits |= own_splits
+        run.append(leaf)
+    if run:
+        yield sorted(splits), run
+
+
+def _shapley_values(leaves: Sequence[_Leaf], goes_right: Mapping[_Split, np.ndarray]) -> dict[str, np.ndarray]:
+    """The leaves' summed Shapley values per feature, for cases that are given by their decision at each split.
+
+    A Shapley value is the integral over t from 0 to 1 of the feature's effect when each other feature is known with
+    probability t (Owen 1972). That is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss((max(len(leaf.path) for leaf in leaves) + 1) // 2)
+    totals = defaultdict(float)
+    for leaf in leaves:
+        met, shares = {}, {}
+        for step in leaf.path:
+            feature = step.split[0]
+            met[feature] = met.get(feature, True) & (goes_right[step.split] == step.goes_right)
+            shares[feature] = shares.get(feature, 1.0) * step.share
+        when_unknown = np.array(list(shares.values()))[:, None]
+        effects = np.array(list(met.values())) - when_unknown
+        factors = when_unknown + effects * (nodes[:, None, None] + 1) / 2
+        integrals = np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
+        for feature, effect in zip(met, leaf.value * effects * integrals):
+            totals[feature] += effect
+    return dict(totals)

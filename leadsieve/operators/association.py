@@ -5,44 +5,58 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import double_literal, quoted
+from leadsieve.functions.columns import name_at, quoted, text_array
 from leadsieve.functions.phik import phi_k
-from leadsieve.operators.profile import aggregate_columns
+from leadsieve.operators.stacking import stack_numbers
 from leadsieve.sources.literals import small_table
 
 BINS = 10
 
+# The bin number of a missing value.
+NO_BIN = 255
 
-def bin_columns(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
-    """The columns as numbers of equal-width bins between their extremes, from 0; -1 for null. Reads the rows twice."""
-    limits = aggregate_columns(rows, columns, least="CAST(min({0}) AS DOUBLE)", greatest="CAST(max({0}) AS DOUBLE)")
+_CELL = ("a", "b", "bin_a", "bin_b")
 
-    def bin_number(name: str, least: float | None, greatest: float | None) -> str:
-        number = "0"
-        if least != greatest:
-            scaled = f"{bins} * ({quoted(name)} - {double_literal(least)}) / {double_literal(greatest - least)}"
-            number = f"least({bins - 1}, floor({scaled}))"
-        return f"CAST(nvl2({quoted(name)}, {number}, -1) AS SMALLINT) AS {quoted(name)}"
 
-    return rows.selectExpr(*(bin_number(*limit) for limit in limits.collect()))
+def fit_bins(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> Column:
+    """Cut each column into equal bins between its extremes in these rows, and return the expression that applies them.
 
+    Its value is one byte per column, which keeps a binned row small in shuffles and on its way to NumPy.
+    """
+    if not 2 <= bins <= NO_BIN:
+        raise ValueError(f"The number of bins must be between 2 and {NO_BIN}, not {bins}")
+    extremes = stack_numbers(rows, columns).groupBy("position").agg(F.min("value"), F.max("value")).collect()
+    _, least, greatest = np.array(sorted(extremes), float).T
+    width = np.where(greatest > least, greatest - least, 1.0)
+
+    @F.arrow_udf("binary")
+    def bin_numbers(*arrays: pa.Array) -> pa.Array:
+        values = np.column_stack([array.to_numpy(zero_copy_only=False).astype(float) for array in arrays])
+        numbers = np.fmin(np.floor(bins * (values - least) / width), bins - 1).clip(0)
+        packed = np.where(np.isnan(values), NO_BIN, numbers).astype(np.uint8).tobytes()
+        return pa.Array.from_buffers(pa.binary(len(arrays)), len(values), [None, pa.py_buffer(packed)]).cast("binary")
+
+    return bin_numbers(*map(quoted, columns))
 
-def cross_tabulate(binned: DataFrame, bins: int = BINS) -> DataFrame:
-    """The `observed` count of each occupied cell (`bin_a`, `bin_b`) for each pair of column positions `a` < `b`.
+
+def cross_tabulate(binned: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """The `observed` count of each occupied cell (`bin_a`, `bin_b`) for each two positions `a` < `b` of sorted names.
 
     Turning each row into one row per pair would multiply a table of 52 columns by 1,326. Instead, each task adds up
     the product of its one-hot rows with themselves, which holds every pair's table, and emits only those counts.
     """
-    width = len(binned.columns) * bins
+    by_name = sorted(range(len(columns)), key=columns.__getitem__)
+    width = len(columns) * bins
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((width, width), np.int64)
         for batch in batches:
-            numbers = np.stack([column.to_numpy() for column in batch.columns])
-            one_hot = (numbers[:, None, :] == np.arange(bins, dtype=numbers.dtype)[:, None]).reshape(width, -1)
+            packed = np.frombuffer(b"".join(batch[0].to_numpy(zero_copy_only=False)), np.uint8)
+            numbers = packed.reshape(-1, len(by_name)).T[by_name]
+            one_hot = (numbers[:, None, :] == np.arange(bins, dtype=np.uint8)[:, None]).reshape(width, -1)
             occupied = np.flatnonzero(one_hot.any(axis=1))
             # Single precision counts exactly up to 2**24.
             indicators = one_hot[occupied].astype(np.float32 if batch.num_rows < 2**24 else np.float64)
@@ -51,23 +65,19 @@ def cross_tabulate(binned: DataFrame, bins: int = BINS) -> DataFrame:
         ordered = first // bins < second // bins
         first, second = first[ordered], second[ordered]
         cells = [first // bins, second // bins, first % bins, second % bins, counts[first, second]]
-        yield pa.record_batch(cells, names=["a", "b", "bin_a", "bin_b", "observed"])
+        yield pa.record_batch(cells, names=[*_CELL, "observed"])
 
-    partial = binned.mapInArrow(count_cells, "a bigint, b bigint, bin_a bigint, bin_b bigint, observed bigint")
-    return partial.groupBy("a", "b", "bin_a", "bin_b").agg(F.sum("observed").alias("observed"))
+    partial = binned.mapInArrow(count_cells, ", ".join(f"{name} bigint" for name in (*_CELL, "observed")))
+    return partial.groupBy(*_CELL).agg(F.sum("observed").alias("observed"))
 
 
-def chi2_matrix(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Pearson's `chi2` for each pair of binned columns, `column_a` before `column_b`, over the rows that have both.
+def chi2_of_bins(binned: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """The result of `chi2_matrix` for rows whose only column holds the bin numbers of the `columns`."""
 
-    `bins_a` and `bins_b` count the occupied bins, and `chi2` is null if either is below 2. Reads the rows twice.
-    """
-    names = sorted(columns)
-    cells = cross_tabulate(bin_columns(rows, names, bins), bins).repartition("a", "b")
-
-    def total(*keys: str):
+    def total(*keys: str) -> Column:
         return F.sum("observed").over(Window.partitionBy("a", "b", *keys))
 
+    cells = cross_tabulate(binned, columns, bins).repartition("a", "b")
     cells = cells.withColumns({"total_a": total("bin_a"), "total_b": total("bin_b"), "pair_rows": total()})
     expected = F.col("total_a").cast("double") * F.col("total_b") / F.col("pair_rows")
     # An empty cell adds its expected count. Within a line, those belong to the bins of b that the line leaves out.
@@ -82,16 +92,29 @@ def chi2_matrix(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> Da
         F.sum("chi2").alias("chi2"),
     )
 
-    positions = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
-    pairs = small_table(rows.sparkSession, positions, "a bigint, b bigint, column_a string, column_b string")
+    positions = [(a, b, name_a, name_b) for (a, name_a), (b, name_b) in combinations(enumerate(sorted(columns)), 2)]
+    pairs = small_table(binned.sparkSession, positions, "a bigint, b bigint, column_a string, column_b string")
     matrix = pairs.join(tables, ["a", "b"], "left").drop("a", "b").fillna(0, ["pair_rows", "bins_a", "bins_b"])
     return matrix.withColumn("chi2", F.when(F.least("bins_a", "bins_b") > 1, F.col("chi2")))
 
 
+def chi2_matrix(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Pearson's `chi2` for each pair of binned columns, `column_a` before `column_b`, over the rows that have both.
+
+    `bins_a` and `bins_b` count the occupied bins, and `chi2` is null if either is below 2. Reads the rows twice.
+    """
+    return chi2_of_bins(rows.select(fit_bins(rows, columns, bins)), columns, bins)
+
+
+def phik_of_chi2(matrix: DataFrame) -> DataFrame:
+    """The result of `phik_matrix` from that of `chi2_matrix`."""
+    coefficient = phi_k(F.col("chi2"), F.col("pair_rows"), F.col("bins_a"), F.col("bins_b"))
+    return matrix.select("column_a", "column_b", "pair_rows", coefficient.alias("phi_k"))
+
+
 def phik_matrix(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
     """The `phi_k` of each pair of columns, with its `pair_rows`; null if a column is constant there. Reads twice."""
-    coefficient = phi_k(F.col("chi2"), F.col("pair_rows"), F.col("bins_a"), F.col("bins_b"))
-    return chi2_matrix(rows, columns, bins).select("column_a", "column_b", "pair_rows", coefficient.alias("phi_k"))
+    return phik_of_chi2(chi2_matrix(rows, columns, bins))
 
 
 def redundant_columns(matrix: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
@@ -99,14 +122,18 @@ def redundant_columns(matrix: DataFrame, columns: Sequence[str], threshold: floa
 
     `redundant_with` is the earliest such column, and `phi_k` the association with it.
     """
-    place = {name: index for index, name in enumerate(columns)}
-    first_partner = {}
-    for pair in matrix.where(F.col("phi_k") >= threshold).collect():
-        if pair.column_a in place and pair.column_b in place:
-            earlier, later = sorted((pair.column_a, pair.column_b), key=place.get)
-            if later not in first_partner or place[earlier] < place[first_partner[later][0]]:
-                first_partner[later] = (earlier, pair.phi_k)
-    verdicts = [(name, name in first_partner, *first_partner.get(name, (None, None))) for name in columns]
-    return small_table(
-        matrix.sparkSession, verdicts, "column_name string, dropped boolean, redundant_with string, phi_k double"
+    places = [(F.array_position(text_array(columns), F.col(name)) - 1).cast("int") for name in ("column_a", "column_b")]
+    pairs = matrix.select(F.greatest(*places).alias("position"), F.least(*places).alias("earlier"), "phi_k")
+    strong_pairs = pairs.where((F.col("phi_k") >= threshold) & (F.col("earlier") >= 0))
+    every_column = matrix.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
+    verdicts = (
+        every_column.unionByName(strong_pairs, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(F.min("earlier").alias("earlier"), F.min_by("phi_k", "earlier").alias("phi_k"))
+    )
+    return verdicts.select(
+        name_at(columns).alias("column_name"),
+        F.col("earlier").isNotNull().alias("dropped"),
+        name_at(columns, "earlier").alias("redundant_with"),
+        "phi_k",
     )

@@ -10,7 +10,7 @@ from leadsieve.functions.arithmetic import percent
 from leadsieve.functions.codes import any_flag_set
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.orders import is_original, order_checks, valid_originals
-from leadsieve.operators.profile import count_copies
+from leadsieve.operators.repeats import count_copies, count_whole_copies
 from leadsieve.rules import AVAILABILITY_FLAGS
 
 
@@ -25,7 +25,7 @@ def rejected_rows(orders: DataFrame) -> DataFrame:
         F.struct(first_failure.alias("reason"), F.lit(1).cast("bigint").alias("removed_rows")),
         F.struct(F.lit("repeated_row").alias("reason"), (F.col("copies") - 1).alias("removed_rows")),
     )
-    judged = count_copies(orders).select("*", F.inline(fates)).drop("copies")
+    judged = count_whole_copies(orders).select("*", F.inline(fates)).drop("copies")
     return judged.where(F.col("reason").isNotNull() & (F.col("removed_rows") > 0))
 
 
@@ -54,14 +54,16 @@ def order_retention(orders: DataFrame) -> DataFrame:
         "not_excluded": checks["additional_status"],
         "originals": is_original(),
     }
-    return _retention(count_copies(orders), filters)
+    judged = count_copies(orders, *(passes.alias(stage) for stage, passes in filters.items()))
+    return _retention(judged, {stage: F.col(stage) for stage in filters})
 
 
 def link_retention(links: DataFrame, orders: DataFrame) -> DataFrame:
     """The number and percentage of link rows left after each cleaning stage and after the join to the orders."""
     kept_orders = valid_originals(orders).selectExpr("id AS order_id").distinct().withColumn("kept", F.lit(True))
-    matched = lookup(count_copies(links), kept_orders, ["order_id"], key_source=links)
-    return _retention(matched, {"available": any_flag_set(AVAILABILITY_FLAGS), "matched": F.col("kept").isNotNull()})
+    judged = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"), "teacher_id")
+    matched = lookup(judged, kept_orders, ["order_id"], key_source=links)
+    return _retention(matched, {"available": F.col("available"), "matched": F.col("kept").isNotNull()})
 
 
 def unserved_orders(orders: DataFrame, links: DataFrame) -> DataFrame:

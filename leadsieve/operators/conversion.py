@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import per_column
 from leadsieve.functions.text import distinct_words
-from leadsieve.operators.vocabulary import stack_texts
+from leadsieve.operators.features import available_links, join_links
+from leadsieve.operators.folding import distinct_folded_orders
+from leadsieve.operators.joins import lookup
+from leadsieve.operators.unions import union_labelled
 from leadsieve.rules import LABEL
+from leadsieve.sources.scratch import stored
 
 
 def _paid_share_measures() -> list[Column]:
@@ -21,9 +25,9 @@ def paid_shares(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.select(*by, "id", LABEL).distinct().groupBy(*by).agg(*_paid_share_measures())
 
 
-def _with_lift(shares: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `lift`: the paid share over that of all orders among the rows."""
-    overall = rows.select("id", LABEL).distinct().agg(F.avg(LABEL)).scalar()
+def _with_lift(shares: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add `lift`: the paid share over that of all the orders."""
+    overall = orders.select("id", LABEL).distinct().agg(F.avg(LABEL)).scalar()
     return shares.withColumn("lift", F.try_divide("paid_share", overall))
 
 
@@ -33,11 +37,22 @@ def segment_conversion(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_lift(paid_shares(segments, ["column_name", "segment"]), orders)
 
 
-def word_conversion(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Paid share and lift of the orders in whose texts a `word` occurs, for each word of each text column."""
-    texts = stack_texts(rows, columns, "id", LABEL).distinct()
-    words = texts.select("id", LABEL, "column_name", F.explode(distinct_words("text")).alias("word"))
-    return _with_lift(paid_shares(words, ["column_name", "word"]), texts)
+def word_conversion(orders: DataFrame, links: DataFrame) -> DataFrame:
+    """Paid share and lift for each `word` of each text feature, among the raw orders that reach the feature table.
+
+    Purposes are taken from the orders and notes from the links, so no purpose is split once per teacher.
+    """
+    purposes = stored(distinct_folded_orders(orders, ["purpose"]))
+    served_ids = available_links(links).selectExpr("order_id AS id").distinct()
+    served = lookup(purposes, served_ids, ["id"], "left_semi")
+    notes = join_links(purposes.select("id", LABEL).distinct(), links)
+
+    def shares(rows: DataFrame, column: str) -> DataFrame:
+        texts = rows.select("id", LABEL, column).distinct()
+        return paid_shares(texts.withColumn("word", F.explode(distinct_words(column))), ["word"])
+
+    by_column = {"purpose": shares(served, "purpose"), "contact_result": shares(notes, "contact_result")}
+    return _with_lift(union_labelled(by_column, "column_name"), served)
 
 
 def teacher_paid_shares(rows: DataFrame, teachers: DataFrame) -> DataFrame:

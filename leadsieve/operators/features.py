@@ -1,11 +1,18 @@
 """The feature table: one row per order, available teacher and contact note."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.codes import any_flag_set, presence_flag
-from leadsieve.operators.joins import fits_broadcast, lookup
-from leadsieve.rules import AVAILABILITY_FLAGS, FEATURE_TABLE_COLUMNS, MISSING_NOTE, TEACHER_ATTRIBUTES
+from leadsieve.operators.joins import lookup
+from leadsieve.rules import AVAILABILITY_FLAGS, MISSING_NOTE, TEACHER_ATTRIBUTES
+from leadsieve.sources.sizes import fits_broadcast
+
+# The number of feature rows that a row of one of the table's sources goes into.
+WEIGHT = "feature_rows"
 
 
 def teacher_features(teachers: DataFrame, *further_columns: str) -> DataFrame:
@@ -20,33 +27,54 @@ def available_links(links: DataFrame) -> DataFrame:
 
 
 def join_links(orders: DataFrame, links: DataFrame, missing_note: str | None = MISSING_NOTE) -> DataFrame:
-    """One row per prepared order row and distinct available (`teacher_id`, `contact_result`) of its id.
+    """One row per order row and distinct available (`teacher_id`, `contact_result`) of its id.
 
     These are the feature rows without the teacher's attributes, which is all that many jobs need. A missing note
     becomes `missing_note` only afterwards, so it stays apart from a note that has this very text.
     """
     offers = available_links(links).selectExpr("order_id AS id", "teacher_id", "contact_result")
-    # A few new orders against all links ever made: drop the other orders' links before they are shuffled.
-    relevant = lookup(offers, orders.select("id"), ["id"], "left_semi") if fits_broadcast(orders) else offers
+    if fits_broadcast(orders) and not fits_broadcast(links):
+        # A few new orders against all links ever made: drop the other orders' links before they are shuffled.
+        offers = lookup(offers, orders.select("id"), ["id"], "left_semi")
     return (
-        lookup(relevant.distinct(), orders, ["id"], "inner", key_source=offers)
+        lookup(offers, orders, ["id"], "inner", distinct=True)
         .withColumn("contact_result", F.coalesce("contact_result", F.lit(missing_note)))
         .selectExpr(*orders.columns, "teacher_id", "contact_result")
     )
 
 
-def feature_rows(
-    orders: DataFrame, teachers: DataFrame, links: DataFrame, missing_note: str | None = MISSING_NOTE
-) -> DataFrame:
-    """Join distinct prepared orders, labelled or not, to the raw links and teachers.
+@dataclass(frozen=True)
+class FeatureSources:
+    """What the feature table is made of: distinct prepared orders, labelled or not, prepared teachers and raw links.
 
-    Orders without an available teacher give no row. A link to an unknown teacher stays, with null attributes.
+    The table repeats an order for each of its links and a teacher for each of theirs. The statistics of a column
+    are therefore those of its source with every row weighted, and need neither the wide join nor a pass over it.
     """
-    joined = lookup(
-        join_links(orders, links, missing_note),
-        teacher_features(teachers).withColumnRenamed("id", "teacher_id"),
-        ["teacher_id"],
-        key_source=available_links(links),
-        spread_by=["id", "contact_result"],
-    )
-    return joined.selectExpr(*(name for name in FEATURE_TABLE_COLUMNS if name in joined.columns))
+
+    orders: DataFrame
+    teachers: DataFrame
+    links: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The feature rows. Orders without an available teacher give none, and an unknown teacher gives nulls."""
+        offers, teachers = join_links(self.orders, self.links), self.teachers.withColumnRenamed("id", "teacher_id")
+        joined = lookup(offers, teachers, ["teacher_id"], key_source=available_links(self.links))
+        return joined.selectExpr(*dict.fromkeys([*offers.columns, *teachers.columns]))
+
+    @cached_property
+    def weighted_links(self) -> DataFrame:
+        """The distinct available links of the orders, notes unfilled, each with its number of `feature_rows`."""
+        versions = self.orders.groupBy("id").agg(F.count("*").alias(WEIGHT))
+        return join_links(versions, self.links, missing_note=None)
+
+    @cached_property
+    def weighted_orders(self) -> DataFrame:
+        """Every order row with its number of `feature_rows`, which is 0 if no teacher is available for it."""
+        link_counts = self.weighted_links.groupBy("id").agg(F.count("*").alias(WEIGHT))
+        return self.orders.join(link_counts, "id", "left").fillna(0, [WEIGHT])
+
+    @cached_property
+    def weighted_teachers(self) -> DataFrame:
+        """Every `teacher_id` that has `feature_rows`, with their number and the attributes, null if unknown."""
+        row_counts = self.weighted_links.groupBy("teacher_id").agg(F.sum(WEIGHT).alias(WEIGHT))
+        return row_counts.join(self.teachers.withColumnRenamed("id", "teacher_id"), "teacher_id", "left")

@@ -4,6 +4,8 @@ Clients often place the same order again and pay for the copy. The original is t
 as paid when any order that names it directly is. Rows that fail the order checks take no part.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,45 +14,45 @@ from leadsieve.operators.joins import lookup
 from leadsieve.operators.orders import (
     is_original,
     is_paid,
-    order_features,
+    order_feature,
     order_group,
+    order_versions,
     own_label,
     passes_checks,
     valid_originals,
 )
-from leadsieve.rules import LABEL, PREPARED_ORDER_COLUMNS
+from leadsieve.operators.repeats import distinct_rows
+from leadsieve.rules import LABEL, ORDER_FEATURES, PREPARED_ORDER_COLUMNS
 
 
-def _with_group_label(rows: DataFrame, group_column: str, orders: DataFrame, key_source: DataFrame) -> DataFrame:
-    """Label rows by a join to the paid groups. A window over the group would put a huge group in one task."""
-    paid_groups = orders.where(passes_checks() & is_paid()).select(order_group().alias(group_column)).distinct()
-    labelled = lookup(rows, paid_groups.withColumn(LABEL, F.lit(True)), [group_column], key_source=key_source)
-    return labelled.withColumn(LABEL, F.col(LABEL).isNotNull().cast("tinyint"))
+def _paid_groups(orders: DataFrame, key: str) -> DataFrame:
+    """The groups with a payment, to label rows by a join. A window would put a huge group in one task."""
+    payments = orders.where(passes_checks() & is_paid())
+    return payments.select(order_group().alias(key)).distinct().withColumn(LABEL, F.lit(1).cast("tinyint"))
 
 
 def propagate_label(orders: DataFrame) -> DataFrame:
     """Each distinct valid row, original or duplicate, with its `order_group`, `own_paid` and its group's label."""
-    valid = orders.where(passes_checks()).withColumn("order_group", order_group())
-    members = valid.distinct().select("id", "original_order_id", "order_group", own_label().alias("own_paid"))
-    return _with_group_label(members, "order_group", orders, valid).select(*members.columns, LABEL)
+    valid, group = orders.where(passes_checks()), order_group().alias("order_group")
+    members = distinct_rows(valid, "id", "original_order_id", group, own_label().alias("own_paid"))
+    labelled = lookup(members, _paid_groups(orders, "order_group"), ["order_group"], key_source=valid.select(group))
+    return labelled.fillna(0, [LABEL]).select(*members.columns, LABEL)
 
 
-def fold_orders(orders: DataFrame, overflow: Overflow = "null") -> DataFrame:
-    """The features and the group's label of each distinct valid original row."""
+def fold_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES, overflow: Overflow = "null") -> DataFrame:
+    """The id, the features and the group's label of each distinct valid original row."""
     originals = valid_originals(orders)
-    features = order_features(originals.distinct(), overflow)
-    return _with_group_label(features, "id", orders, originals).selectExpr(*PREPARED_ORDER_COLUMNS)
+    versions = distinct_rows(originals, "id", *(order_feature(name, overflow) for name in features))
+    return _prepared(lookup(versions, _paid_groups(orders, "id"), ["id"], key_source=originals))
 
 
-def distinct_folded_orders(orders: DataFrame, *features: str) -> DataFrame:
-    """The distinct rows of `fold_orders`, reduced to id, label and the given features if there are any.
+def distinct_folded_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES) -> DataFrame:
+    """The distinct rows of `fold_orders`. The other columns cannot tell those apart, so they are not even read."""
+    return _prepared(lookup(order_versions(orders, features), _paid_groups(orders, "id"), ["id"], distinct=True))
 
-    Columns that do not reach the result cannot tell its rows apart, so they are neither read nor shuffled.
-    """
-    columns = ("id", *features, LABEL) if features else PREPARED_ORDER_COLUMNS
-    originals = valid_originals(orders)
-    versions = order_features(originals).selectExpr(*dict.fromkeys(name for name in columns if name != LABEL))
-    return _with_group_label(versions.distinct(), "id", orders, originals).selectExpr(*dict.fromkeys(columns))
+
+def _prepared(labelled: DataFrame) -> DataFrame:
+    return labelled.fillna(0, [LABEL]).selectExpr(*sorted(labelled.columns, key=PREPARED_ORDER_COLUMNS.index))
 
 
 def group_members(orders: DataFrame) -> DataFrame:

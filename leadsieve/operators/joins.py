@@ -9,27 +9,16 @@ from pyspark.sql import functions as F
 
 from leadsieve.rules import SEED
 from leadsieve.session import shuffle_partitions
+from leadsieve.sources.sizes import fits_broadcast, source_bytes
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 _SALT = "_salt"
-_SAMPLED_BYTES = 256 * 1024 * 1024
-_MOST_SALTED_KEYS = 100
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The size of everything that a DataFrame reads. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that the rows are made from is within the session's broadcast threshold.
-
-    This bounds rows that were only filtered, labelled or aggregated on their way from the files. Rows that were
-    multiplied must be stored first.
-    """
-    return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+# The sample holds some hundred rows for each shuffle partition, which is enough to see a key that would fill one.
+_SAMPLED_BYTES_PER_PARTITION = 128 * 1024
+_MOST_SALTED_KEYS = 100
+_PIECES_PER_PARTITION = 8
 
 
 def lookup(
@@ -38,38 +27,46 @@ def lookup(
     keys: Sequence[str],
     how: JoinType = "left",
     *,
+    distinct: bool = False,
     key_source: DataFrame | None = None,
-    spread_by: Sequence[str] | None = None,
+    spread_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each frequent key are dealt out to
-    several tasks by a hash of their `spread_by` columns (by default all), and its table rows are copied to each.
-    The hash depends on content alone, so a retried task sends every row to the same place. What is left of the
-    skew, such as exact copies of a row, is split by adaptive execution.
+    several tasks by a hash of their `spread_by` columns, and its table rows are copied to each. The hash depends on
+    content alone, so a retried task sends every row to the same place. What is left of the skew, such as exact
+    copies of a row, is split by adaptive execution. With `distinct`, such copies count once.
 
     Frequent keys are looked for in `key_source`: any DataFrame with the same key columns, distributed about as in
     `rows`, that is cheaper to compute. It affects the balance of the tasks and never the result.
     """
     keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    tasks_by_hash = _frequent_keys(rows if key_source is None else key_source, keys)
-    if not tasks_by_hash:
-        return rows.join(table, keys, how)
+        return (rows.distinct() if distinct else rows).join(F.broadcast(table), keys, how)
+    pieces_by_hash = _frequent_keys(rows if key_source is None else key_source, keys)
+    if not pieces_by_hash:
+        # Where no key is frequent no row is, so one shuffle by key can serve both the removal of copies and the join.
+        return (rows.repartition(*keys).distinct() if distinct else rows).join(table, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    task_counts = F.map_from_arrays(F.lit(list(tasks_by_hash)), F.lit(list(tasks_by_hash.values())))
-    tasks = F.when(key_hash.isin(*tasks_by_hash), task_counts[key_hash]).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.when(tasks > 1, F.pmod(F.hash(*(spread_by or ["*"])), tasks)).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    piece_counts = F.map_from_arrays(F.lit(list(pieces_by_hash)), F.lit(list(pieces_by_hash.values())))
+    pieces = F.when(key_hash.isin(*pieces_by_hash), piece_counts[key_hash]).otherwise(1)
+    piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)).otherwise(0)
+    dealt = (rows.distinct() if distinct else rows).withColumn(_SALT, piece)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill more than half a shuffle partition, with the tasks that each needs."""
-    fraction = min(1.0, max(_SAMPLED_BYTES / max(source_bytes(rows), 1), 1e-4))
-    sampled = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, SEED)
+    """Hashes of the keys that would fill more than half a shuffle partition, with the pieces to cut each into."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, max(partitions * _SAMPLED_BYTES_PER_PARTITION / max(source_bytes(rows), 1), 1e-4))
+    sampled = rows.select(*keys).sample(fraction, SEED).select(F.xxhash64(*keys).alias("key_hash"))
     counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(_MOST_SALTED_KEYS + 1))
-    partition_rows = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return {key: math.ceil(8 * count / partition_rows) for key, count in counts.items() if 2 * count > partition_rows}
+    partition_rows = counts.pop(None, 0) / partitions
+    return {
+        key_hash: math.ceil(_PIECES_PER_PARTITION * count / partition_rows)
+        for key_hash, count in counts.items()
+        if count > max(partition_rows / 2, 1)
+    }

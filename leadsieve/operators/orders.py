@@ -1,5 +1,6 @@
 """What can be told from one order row alone. Everything here also works on a stream."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -58,15 +59,29 @@ def valid_originals(orders: DataFrame) -> DataFrame:
     return orders.where(passes_checks() & is_original())
 
 
-def order_features(orders: DataFrame, overflow: Overflow = "null") -> DataFrame:
-    """The id of each row and what a model may know about it: gaps filled, codes narrowed, month and price band."""
-    derived = {
-        **{name: narrow_to_byte(F.col(name), overflow) for name in rules.BYTE_COLUMNS},
-        "order_month": month_of_year(parse_timestamp("order_date")),
-        "lesson_price_cat": price_band(F.col("lesson_price")),
-    }
-    kept = [name for name in rules.PREPARED_ORDER_COLUMNS if name != rules.LABEL]
-    return orders.fillna(rules.ORDER_DEFAULTS).withColumns(derived).selectExpr(*kept)
+def _filled(name: str) -> Column:
+    return F.coalesce(name, F.lit(rules.ORDER_DEFAULTS[name])) if name in rules.ORDER_DEFAULTS else F.col(name)
+
+
+def order_month() -> Column:
+    """The month of the year in which the order was placed, null if its date is unreadable."""
+    return month_of_year(parse_timestamp("order_date")).alias("order_month")
+
+
+def order_feature(name: str, overflow: Overflow = "null") -> Column | str:
+    """One column of a prepared order: with its gaps filled, narrowed to a byte, or derived from date or price."""
+    if name == "order_month":
+        return order_month()
+    if name == "lesson_price_cat":
+        return price_band(F.col("lesson_price")).alias(name)
+    if name in rules.BYTE_COLUMNS:
+        return narrow_to_byte(_filled(name), overflow).alias(name)
+    return _filled(name).alias(name) if name in rules.ORDER_DEFAULTS else name
+
+
+def order_versions(orders: DataFrame, features: Sequence[str] = rules.ORDER_FEATURES) -> DataFrame:
+    """The id of each valid original row and what a model may know about it."""
+    return valid_originals(orders).select("id", *map(order_feature, features))
 
 
 def parsed_dates(orders: DataFrame, strict: bool = False) -> DataFrame:
@@ -85,8 +100,8 @@ def parsed_dates(orders: DataFrame, strict: bool = False) -> DataFrame:
 
 def wrapped_codes(orders: DataFrame) -> DataFrame:
     """Each row's id, its one-byte columns with wrap-around, and the number of `wrapped_values` among them."""
-    return orders.fillna(rules.ORDER_DEFAULTS).select(
+    return orders.select(
         "id",
-        *(narrow_to_byte(F.col(name), "wrap").alias(name) for name in rules.BYTE_COLUMNS),
+        *(order_feature(name, "wrap") for name in rules.BYTE_COLUMNS),
         sum(exceeds_byte(F.col(name)).cast("int") for name in rules.BYTE_COLUMNS).alias("wrapped_values"),
     )

@@ -1,26 +1,15 @@
-"""Column profiles of any table. Each covers all its columns at once and returns one row per column or per value."""
+"""Column profiles of any table. Each covers all its columns at once and returns one row per column."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsieve.functions.arithmetic import percent
-from leadsieve.functions.columns import per_column, quoted
-from leadsieve.operators.ranking import with_places
-from leadsieve.sources.literals import small_table
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several DataFrames, with nulls in the columns that some of them lack."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def union_labelled(parts: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """The rows of several DataFrames, led by a column that says where each came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+from leadsieve.functions.columns import name_at, per_column, quoted, text_array
+from leadsieve.operators.repeats import count_copies
+from leadsieve.operators.unions import union_all
 
 
 def aggregate_columns(rows: DataFrame, columns: Iterable[str], by: Sequence[str] = (), **measures: str) -> DataFrame:
@@ -28,19 +17,14 @@ def aggregate_columns(rows: DataFrame, columns: Iterable[str], by: Sequence[str]
     return rows.groupBy(*by).agg(per_column(columns, **measures).alias("measures")).select(*by, F.inline("measures"))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of `copies`."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """The place, type, `row_count` and `filled_count` of every column."""
     measures = per_column(rows.columns, row_count="count(*)", filled_count="count({0})")
-    numbered = rows.agg(measures.alias("measures")).select(F.posexplode("measures").alias("index", "column"))
+    numbered = rows.agg(measures.alias("measures")).select(F.posexplode("measures").alias("position", "column"))
     return numbered.select(
         "column.column_name",
-        (F.col("index") + 1).alias("column_number"),
-        F.lit([sql_type for _, sql_type in rows.dtypes])[F.col("index")].alias("data_type"),
+        (F.col("position") + 1).alias("column_number"),
+        name_at(sql_type for _, sql_type in rows.dtypes).alias("data_type"),
         "column.row_count",
         "column.filled_count",
     )
@@ -58,11 +42,6 @@ def table_size(rows: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """The `null_count` of every column, beside the `row_count`."""
-    return aggregate_columns(rows, rows.columns, null_count="count(*) - count({0})", row_count="count(*)")
-
-
 def missing_by_range(rows: DataFrame, key: str, width: int) -> DataFrame:
     """The missing values of every column within each range of `width` keys that holds rows."""
     ranged = rows.withColumn("range_start", F.col(key) - F.pmod(F.col(key), F.lit(width)))
@@ -77,70 +56,50 @@ def repeated_row_counts(rows: DataFrame) -> DataFrame:
     row_count = F.coalesce(F.sum("copies"), F.lit(0))
     surplus = row_count - F.count("*")
     return count_copies(rows).agg(
-        row_count.alias("row_count"), surplus.alias("surplus_rows"), percent(surplus, row_count).alias("surplus_percent")
+        row_count.alias("row_count"),
+        surplus.alias("surplus_rows"),
+        percent(surplus, row_count).alias("surplus_percent"),
     )
 
 
-def value_histogram(rows: DataFrame, value_type: str = "double") -> DataFrame:
-    """The `row_count` of each `value` of each `column_name`. Null is always listed, so no column goes missing."""
-    values = rows.select(F.inline(per_column(rows.columns, value=f"CAST({{0}} AS {value_type})", rows="1")))
-    nulls = small_table(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, rows int")
-    return union_all([values, nulls]).groupBy("column_name", "value").agg(F.sum("rows").alias("row_count"))
-
-
-def histogram_keys(histogram: DataFrame) -> list[str]:
-    """The columns that say whose values a histogram row counts: `column_name`, and the table if there are several."""
-    return [name for name in histogram.columns if name not in ("value", "row_count")]
-
-
-def rank_values(histogram: DataFrame) -> DataFrame:
-    """The non-null values of a histogram with their `frequency_rank` in their column; ties go to the smaller value."""
-    placed = with_places(histogram.dropna(subset="value"), histogram_keys(histogram), [F.desc("row_count"), "value"])
-    return placed.withColumnRenamed("place", "frequency_rank").drop("group_size")
-
-
-def value_shares(histogram: DataFrame) -> DataFrame:
-    """The non-null values of a histogram with their `share_percent` of their column's non-null values."""
-    keys, values = histogram_keys(histogram), histogram.dropna(subset="value")
-    total_per_column = values.groupBy(*keys).agg(F.sum("row_count").alias("total"))
-    shares = values.join(F.broadcast(total_per_column), keys)
-    return shares.select(*histogram.columns, percent(F.col("row_count"), F.col("total")).alias("share_percent"))
-
-
 def class_balance(rows: DataFrame, label: str) -> DataFrame:
     """Two rows, for labels 0 and 1, with their `row_count` and `share_percent`."""
 
-    def cell(value: int):
+    def cell(value: int) -> Column:
         count = F.count_if(F.col(label) == value)
-        share = percent(count, F.count("*"))
-        return F.struct(F.lit(value).cast("tinyint").alias(label), count.alias("row_count"), share.alias("share_percent"))
+        return F.struct(
+            F.lit(value).cast("tinyint").alias(label),
+            count.alias("row_count"),
+            percent(count, F.count("*")).alias("share_percent"),
+        )
 
     return rows.agg(F.array(cell(0), cell(1)).alias("classes")).select(F.inline("classes"))
 
 
-def distinct_value_counts(rows: DataFrame) -> DataFrame:
+def distinct_value_counts(rows: DataFrame, identity: Sequence[str] = ("*",)) -> DataFrame:
     """The exact `distinct_count` of every column, and whether it `is_unique` among the table's distinct rows.
 
-    Columns of one type are stacked and deduplicated together. Many `count(DISTINCT ...)` in one query would instead
-    copy each whole row once per column.
+    `identity` names columns that are enough to tell rows apart. Columns of one type are stacked and deduplicated
+    together, where many `count(DISTINCT ...)` in one query would copy each whole row once per column.
     """
     by_type = defaultdict(list)
-    for index, (name, sql_type) in enumerate(rows.dtypes):
-        by_type[sql_type].append(f"{index}, {quoted(name)}")
-
-    def one_row_per_value(columns: list[str]) -> DataFrame:
-        stacked = rows.selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS (index, value)")
-        return stacked.dropna(subset="value").distinct().select("index")
-
-    whole_rows = rows.distinct().select(F.lit(-1).alias("index"))
-    counts = union_all([*map(one_row_per_value, by_type.values()), whole_rows]).groupBy("index").count()
-    named = counts.agg(F.map_from_entries(F.collect_list(F.struct("index", "count"))).alias("counts")).select(
-        "counts", F.posexplode(F.lit(rows.columns)).alias("index", "column_name")
+    for position, (name, sql_type) in enumerate(rows.dtypes):
+        by_type[sql_type].append((position, quoted(name)))
+
+    def one_row_per_value(columns: list[tuple[int, str]]) -> DataFrame:
+        positions, names = zip(*columns)
+        stacked = rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (slot, value)")
+        return stacked.dropna().distinct().select(F.lit(list(positions))[F.col("slot")].alias("position"))
+
+    whole_rows = count_copies(rows.select(*identity)).select(F.lit(-1).alias("position"))
+    counts = union_all([*map(one_row_per_value, by_type.values()), whole_rows]).groupBy("position").count()
+    named = counts.agg(F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("counts")).select(
+        "counts", F.posexplode(text_array(rows.columns)).alias("position", "column_name")
     )
     return named.selectExpr(
         "column_name",
-        "coalesce(counts[index], 0) AS distinct_count",
-        "coalesce(counts[index], 0) = coalesce(counts[-1], 0) AS is_unique",
+        "coalesce(counts[position], 0) AS distinct_count",
+        "coalesce(counts[position], 0) = coalesce(counts[-1], 0) AS is_unique",
     )
 
 
@@ -159,7 +118,7 @@ def flag_balance(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
 def off_values(rows: DataFrame, expected: Mapping[str, float]) -> DataFrame:
     """For each column the number and percentage of rows that lack its expected value. A missing value is off."""
 
-    def measures(name: str, value: float):
+    def measures(name: str, value: float) -> Column:
         off = F.count_if(~F.col(name).eqNullSafe(value))
         return F.struct(
             F.lit(name).alias("column_name"),

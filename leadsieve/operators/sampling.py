@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import quoted
-from leadsieve.operators.profile import count_copies
 from leadsieve.operators.ranking import running_totals
+from leadsieve.operators.repeats import count_whole_copies
 from leadsieve.rules import SEED
 from leadsieve.sources.literals import small_table
 
@@ -32,7 +32,7 @@ def draw_rows(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
         index = bisect_right(starts, position) - 1
         draws.append((number, buckets[index], position - starts[index]))
 
-    hit = count_copies(bucketed.where(F.col("_bucket").isin([bucket for _, bucket, _ in draws])))
+    hit = count_whole_copies(bucketed.where(F.col("_bucket").isin([bucket for _, bucket, _ in draws])))
     lined_up = running_totals(hit, ["_bucket"], columns, ["copies"])
     positions = small_table(rows.sparkSession, draws, "draw_number int, _bucket bigint, _position bigint")
     covers = F.col("_position").between(F.col("running_copies") - F.col("copies"), F.col("running_copies") - 1)

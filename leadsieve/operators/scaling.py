@@ -6,24 +6,38 @@ Spark ML's own scaler needs vectors without gaps and divides by the sample devia
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import double_literal, quoted
-from leadsieve.operators.profile import aggregate_columns
+from leadsieve.functions.columns import double_literal, name_at, quoted
+from leadsieve.operators.stacking import stack_numbers
 
 
-def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per `feature` with the count, mean and population deviation of its non-null values."""
-    statistics = aggregate_columns(
-        rows,
-        features,
-        value_count="count({0})",
-        mean_value="avg({0})",
-        # Merging partial sums can leave a constant column with a deviation of 1e-17, which scaling would blow up.
-        std_value="IF(min({0}) = max({0}), 0D, stddev_pop({0}))",
+def feature_statistics(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One row per `feature` with the count, mean and population deviation of its non-null values, in one pass.
+
+    A row counts as often as its `weight` column says. Spark has no weighted variance, so the rows of each weight
+    are measured on their own and then pooled. Weights that sum to n take at most sqrt(2n) different values.
+    """
+    value, mean, count = F.col("value"), F.col("mean"), F.col("count")
+    parts = stack_numbers(rows, features, weight).groupBy("position", "weight").agg(
+        (F.count(value) * F.col("weight")).alias("count"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    )
+    feature = Window.partitionBy("position")
+    pooled = parts.withColumn("center", F.try_divide(F.sum(count * mean).over(feature), F.sum(count).over(feature)))
+    variance = F.try_divide(F.sum(count * (F.col("variance") + (mean - F.col("center")) ** 2)), F.sum(count))
+    # Rounding can leave a constant column with a deviation of 1e-17, which scaling would blow up.
+    constant = F.min("least") == F.max("greatest")
+    statistics = pooled.groupBy("position").agg(
+        F.sum(count).alias("value_count"),
+        F.when(constant, F.min("least")).otherwise(F.min("center")).alias("mean_value"),
+        F.when(constant, 0.0).otherwise(F.sqrt(variance)).alias("std_value"),
     )
-    return statistics.withColumnRenamed("column_name", "feature")
+    return statistics.select(name_at(features).alias("feature"), "value_count", "mean_value", "std_value")
 
 
 @dataclass(frozen=True)
@@ -47,15 +61,11 @@ class Scaler:
         mean, deviation = self.moments[feature]
         if not deviation:
             return f"nvl2({quoted(feature)}, 0D, NULL)"
-        return f"({quoted(feature)} - {double_literal(mean)}) / {double_literal(deviation)}"
-
-    def array_sql(self) -> str:
-        """SQL for all standardized values as one array in the order of their names, with 0 in place of null."""
-        return f"array({', '.join(f'coalesce({self.scaled_sql(name)}, 0D)' for name in sorted(self.moments))})"
+        return f"({quoted(feature)} - {double_literal(mean)}) * {double_literal(1 / deviation)}"
 
     def array(self) -> Column:
         """All standardized values as one array in the order of their names, with 0 in place of null."""
-        return F.expr(self.array_sql())
+        return F.expr(f"array({', '.join(f'coalesce({self.scaled_sql(name)}, 0D)' for name in sorted(self.moments))})")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the features in place and pass all other columns through."""

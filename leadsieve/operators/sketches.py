@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import per_column, quoted
-from leadsieve.operators.quantiles import QUARTILES
+from leadsieve.functions.columns import per_column, quoted, text_array
+from leadsieve.operators.histograms import QUARTILES
 
 # Quantile summaries miss the true rank by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -35,7 +35,7 @@ def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
     names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(rows.columns)).alias("index", "column_name")
+        F.posexplode(text_array(rows.columns)).alias("index", "column_name")
     )
     return names.join(estimates, "index", "left").drop("index").fillna(0)
 

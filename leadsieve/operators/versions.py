@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import quoted, text_literal
 from leadsieve.operators.joins import lookup
-from leadsieve.operators.profile import count_copies
+from leadsieve.operators.repeats import count_whole_copies
+from leadsieve.sources.scratch import stored
 
 
 def conflicting_versions(rows: DataFrame, key: str) -> DataFrame:
     """One row per key with differing rows: its `row_count`, its `versions` and the sorted `differing_columns`."""
     # Few keys repeat. Finding them first, from the key column alone, keeps all other rows out of the wide steps.
-    repeated_keys = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    versions = count_copies(lookup(rows, repeated_keys, [key], "left_semi"))
+    repeated_keys = stored(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    versions = count_whole_copies(lookup(rows, repeated_keys, [key], "left_semi"))
 
     differs = "IF(min({0}) != max({0}) OR count({0}) BETWEEN 1 AND count(*) - 1, {1}, NULL)"
     names = ", ".join(differs.format(quoted(name), text_literal(name)) for name in sorted(rows.columns) if name != key)
@@ -30,5 +31,5 @@ def latest_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
     The result does not depend on how the rows were batched or how often they came, which makes it safe to merge with.
     """
     latest = rows.groupBy(key).agg(F.max(time).alias("_latest"))
-    dated = lookup(rows.distinct(), latest, [key], "inner", key_source=rows)
+    dated = lookup(rows, latest, [key], "inner", distinct=True)
     return dated.where(F.col(time).eqNullSafe(F.col("_latest"))).selectExpr(*map(quoted, rows.columns))

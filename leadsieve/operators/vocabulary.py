@@ -8,17 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import per_column
 from leadsieve.functions.text import distinct_terms
 from leadsieve.operators.joins import lookup
+from leadsieve.operators.stacking import stack_texts
 from leadsieve.sources.scratch import stored
 
 
-def stack_texts(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and text column, with the `keep` columns, the `column_name` and the `text`."""
-    return rows.select(*keep, F.inline(per_column(columns, text="coalesce({0}, '')")))
-
-
 def build_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every `term` of each column, with its `word_count` and the `row_count` of the rows that contain it."""
     texts = stack_texts(rows, columns).groupBy("column_name", "text").count()

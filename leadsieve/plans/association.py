@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.operators.association import chi2_matrix, phik_matrix, redundant_columns
+from leadsieve.operators import feature_summaries
+from leadsieve.operators.association import chi2_matrix, phik_matrix, phik_of_chi2, redundant_columns
 from leadsieve.operators.features import teacher_features
-from leadsieve.plans.inputs import past_features
+from leadsieve.plans.inputs import past_sources
 from leadsieve.plans.preparation import prepare_orders
-from leadsieve.rules import LABEL, NUMERIC_FEATURES
 from leadsieve.sources.schemas import TEACHERS
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.tables import read_table
@@ -50,8 +50,7 @@ def association_teachers(spark: SparkSession, folder: str) -> DataFrame:
 
 def association_features(spark: SparkSession, folder: str) -> DataFrame:
     """Give the phi-K association of every pair of numeric columns of the feature table, the label among them."""
-    features = stored(past_features(spark, folder).selectExpr(*NUMERIC_FEATURES, LABEL))
-    return phik_matrix(features, features.columns)
+    return phik_of_chi2(feature_summaries.chi2_matrix(past_sources(spark, folder)))
 
 
 def prune_correlated(spark: SparkSession, folder: str, threshold: float = REDUNDANCY_THRESHOLD) -> DataFrame:
@@ -64,4 +63,5 @@ def teachers_without_redundant_attributes(
 ) -> DataFrame:
     """Deliver one row per teacher with only the attributes that no earlier attribute makes redundant."""
     teachers = _teacher_numbers(spark, folder)
-    return teachers.drop(*(row.column_name for row in _redundant_attributes(teachers, threshold).collect() if row.dropped))
+    redundant = _redundant_attributes(teachers, threshold).where("dropped").collect()
+    return teachers.drop(*(row.column_name for row in redundant))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.operators import audits
-from leadsieve.operators.features import available_links, feature_rows, join_links
+from leadsieve.operators import audits, feature_summaries
+from leadsieve.operators.features import join_links
 from leadsieve.operators.folding import distinct_folded_orders, fold_orders
-from leadsieve.operators.joins import lookup
 from leadsieve.operators.orders import own_label, passes_checks
-from leadsieve.operators.profile import class_balance, null_counts, union_all, union_labelled
-from leadsieve.plans.inputs import FEATURE_INPUTS
+from leadsieve.operators.profile import class_balance
+from leadsieve.operators.repeats import distinct_rows
+from leadsieve.operators.unions import union_all, union_labelled
+from leadsieve.plans.inputs import past_sources
 from leadsieve.rules import LABEL
 from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, PREFERRED_TEACHERS, SUITABLE_TEACHERS, TEACHERS
 from leadsieve.sources.scratch import stored
@@ -26,14 +27,17 @@ def cleaning_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many order and link rows each cleaning and joining stage leaves."""
     orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
     return union_labelled(
-        {LESSON_ORDERS.name: audits.order_retention(orders), SUITABLE_TEACHERS.name: audits.link_retention(links, orders)}
+        {
+            LESSON_ORDERS.name: audits.order_retention(orders),
+            SUITABLE_TEACHERS.name: audits.link_retention(links, orders),
+        }
     )
 
 
 def orders_without_teacher(spark: SparkSession, folder: str) -> DataFrame:
     """List the prepared orders that are never trained on or scored because no teacher is available for them."""
     orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
-    return audits.unserved_orders(distinct_folded_orders(orders, "id"), links)
+    return audits.unserved_orders(distinct_folded_orders(orders, features=()), links)
 
 
 def link_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +54,15 @@ def link_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each column's nulls right after the joins, while notes are unfilled and teacherless orders still there."""
-    orders, teachers, links = read_tables(spark, folder, *FEATURE_INPUTS)
-    prepared = distinct_folded_orders(orders)
-    served_ids = available_links(links).selectExpr("order_id AS id").distinct()
-    teacherless = lookup(prepared, served_ids, ["id"], "left_anti", key_source=orders)
-    return null_counts(union_all([feature_rows(prepared, teachers, links, missing_note=None), teacherless]))
+    return feature_summaries.null_counts(past_sources(spark, folder))
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Show the share of paid rows before folding, after folding and after the joins."""
     orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
     stages = {
-        "before_folding": orders.where(passes_checks()).distinct().withColumn(LABEL, own_label()),
-        "prepared_orders": fold_orders(orders),
+        "before_folding": distinct_rows(orders.where(passes_checks()), own_label().alias(LABEL)),
+        "prepared_orders": fold_orders(orders, features=()),
         "feature_rows": join_links(distinct_folded_orders(orders), links),
     }
     return union_labelled({stage: class_balance(rows, LABEL) for stage, rows in stages.items()}, "stage")

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.operators import conversion
 from leadsieve.operators.folding import distinct_folded_orders
 from leadsieve.plans.inputs import past_offers
-from leadsieve.rules import TEXT_FEATURES
-from leadsieve.sources.schemas import LESSON_ORDERS, TEACHERS
-from leadsieve.sources.tables import read_table
+from leadsieve.sources.schemas import LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
+from leadsieve.sources.tables import read_table, read_tables
 
 SEGMENT_COLUMNS = ("source_id", "subject_id", "pupil_category_new_id", "lesson_place_new", "test_group")
 
@@ -15,13 +14,13 @@ SEGMENT_COLUMNS = ("source_id", "subject_id", "pupil_category_new_id", "lesson_p
 def conversion_by_month_and_price(spark: SparkSession, folder: str) -> DataFrame:
     """Count the prepared orders and their paid share per month and price band. Month 0 holds those without a date."""
     cell = ["order_month", "lesson_price_cat"]
-    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), *cell)
+    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), cell)
     return conversion.paid_shares(orders, cell).fillna(0, ["order_month"])
 
 
 def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the paid share of orders across sources, subjects, pupil categories, venues and test groups."""
-    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), *SEGMENT_COLUMNS)
+    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), SEGMENT_COLUMNS)
     return conversion.segment_conversion(orders, SEGMENT_COLUMNS)
 
 
@@ -32,4 +31,4 @@ def teacher_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_payment_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Show which words in purposes and contact notes go with payment."""
-    return conversion.word_conversion(past_offers(spark, folder), TEXT_FEATURES)
+    return conversion.word_conversion(*read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS))

@@ -55,7 +55,7 @@ def average_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the logged scores against the folded label, for each source of orders on its own."""
-    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), "source_id").dropna(subset="source_id")
+    orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), ["source_id"]).dropna(subset="source_id")
     scores = _scored_rows(spark, folder).selectExpr("order_id AS id", "scorer", "score")
     qualities = metrics.quality(lookup(scores, orders, ["id"], "inner"), ["scorer", "source_id"])
     return qualities.select("scorer", "source_id", "row_count", "paid_rows", "roc_auc", "precision_paid", "f1_paid")

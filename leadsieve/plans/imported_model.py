@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.models import shapley
 from leadsieve.models.forest import Forest
-from leadsieve.plans.inputs import new_features, past_features
+from leadsieve.plans.inputs import new_sources, past_features
 from leadsieve.sources.schemas import STORED_TREES
 from leadsieve.sources.tables import read_table
 
@@ -15,15 +15,17 @@ def _stored_forest(spark: SparkSession, folder: str) -> Forest:
 
 def score_with_stored_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Score the feature rows of new orders with the imported trees, and decide which are predicted paid."""
-    scored = _stored_forest(spark, folder).score(new_features(spark, folder))
+    scored = _stored_forest(spark, folder).score(new_sources(spark, folder).rows())
     return scored.select("id", "teacher_id", "contact_result", "non_payment_proba", "payment_proba", "predicted_paid")
 
 
 def tree_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Split the imported model's output for every feature row into the exact Shapley value of each feature."""
-    return shapley.feature_contributions(past_features(spark, folder), _stored_forest(spark, folder), ["id", "teacher_id"])
+    forest = _stored_forest(spark, folder)
+    return shapley.feature_contributions(past_features(spark, folder), forest, keep=["id", "teacher_id"])
 
 
 def contribution_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the imported model's features by mean absolute contribution, with the range of their effects."""
-    return shapley.summarize(tree_contributions(spark, folder))
+    forest = _stored_forest(spark, folder)
+    return shapley.summarize(shapley.explain_rows(past_features(spark, folder), forest), forest.features)

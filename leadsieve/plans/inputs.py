@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.operators.features import feature_rows, join_links
+from leadsieve.operators.features import FeatureSources, join_links, teacher_features
 from leadsieve.operators.folding import distinct_folded_orders
-from leadsieve.operators.orders import order_features, valid_originals
+from leadsieve.operators.orders import order_versions
 from leadsieve.operators.splitting import split_by_key
 from leadsieve.rules import LABEL
 from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
@@ -14,10 +14,15 @@ from leadsieve.sources.tables import read_table, read_tables
 FEATURE_INPUTS = (LESSON_ORDERS, TEACHERS, SUITABLE_TEACHERS)
 
 
+def past_sources(spark: SparkSession, folder: str) -> FeatureSources:
+    """What the labelled feature rows of the past orders are made of."""
+    orders, teachers, links = read_tables(spark, folder, *FEATURE_INPUTS)
+    return FeatureSources(distinct_folded_orders(orders), teacher_features(teachers), links)
+
+
 def past_features(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled feature rows of the past orders."""
-    orders, teachers, links = read_tables(spark, folder, *FEATURE_INPUTS)
-    return feature_rows(distinct_folded_orders(orders), teachers, links)
+    return past_sources(spark, folder).rows()
 
 
 def past_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +36,8 @@ def split_features(spark: SparkSession, folder: str) -> DataFrame:
     return split_by_key(stored(past_features(spark, folder)), LABEL, "id")
 
 
-def new_orders(spark: SparkSession, folder: str, orders_file: str | None = None) -> DataFrame:
-    """The distinct prepared versions of the orders that wait to be scored. They have no label."""
-    return order_features(valid_originals(read_table(spark, folder, INCOMING_ORDERS, orders_file))).distinct()
-
-
-def new_features(spark: SparkSession, folder: str, orders_file: str | None = None) -> DataFrame:
-    """The feature rows of the orders that wait to be scored."""
+def new_sources(spark: SparkSession, folder: str, orders_file: str | None = None) -> FeatureSources:
+    """What the feature rows of the orders that wait to be scored are made of. Those orders have no label."""
+    orders = order_versions(read_table(spark, folder, INCOMING_ORDERS, orders_file)).distinct()
     teachers, links = read_tables(spark, folder, TEACHERS, SUITABLE_TEACHERS)
-    return feature_rows(new_orders(spark, folder, orders_file), teachers, links)
+    return FeatureSources(orders, teacher_features(teachers), links)

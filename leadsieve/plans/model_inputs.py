@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.operators.features import join_links
-from leadsieve.operators.scaling import Scaler, feature_statistics
+from leadsieve.operators import feature_summaries
+from leadsieve.operators.features import FeatureSources, join_links
+from leadsieve.operators.scaling import Scaler
 from leadsieve.operators.splitting import flag_leaks, split_units
 from leadsieve.operators.vocabulary import build_vocabulary, encode_texts
-from leadsieve.plans.inputs import new_features, new_orders, past_features, past_offers
+from leadsieve.plans.inputs import new_sources, past_offers, past_sources
 from leadsieve.rules import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from leadsieve.sources.schemas import SUITABLE_TEACHERS
 from leadsieve.sources.scratch import stored
-from leadsieve.sources.tables import read_table
 
 
 def scaler_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Measure and store the mean and population deviation of every numeric feature, so later runs can scale by them."""
-    return stored(feature_statistics(past_features(spark, folder), NUMERIC_FEATURES), output)
+    return stored(feature_summaries.statistics(past_sources(spark, folder)), output)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Bring all numeric features of the feature table to one scale, passing ids, label and text through."""
-    columns = ("id", "teacher_id", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
-    features = stored(past_features(spark, folder).selectExpr(*columns))
-    return Scaler.fit(features, NUMERIC_FEATURES).transform(features)
+    sources = past_sources(spark, folder)
+    scaler = Scaler.from_statistics(feature_summaries.statistics(sources))
+    scaled = FeatureSources(scaler.transform(sources.orders), scaler.transform(sources.teachers), sources.links)
+    return scaled.rows().selectExpr("id", "teacher_id", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
 
 def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str | None = None) -> DataFrame:
@@ -31,11 +31,9 @@ def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str
 
     The figures are the stored `statistics` of an earlier run, or else are measured now.
     """
-    if statistics:
-        scaler = Scaler.from_statistics(spark.read.parquet(statistics))
-    else:
-        scaler = Scaler.fit(past_features(spark, folder), NUMERIC_FEATURES)
-    return new_features(spark, folder).select("id", "teacher_id", *TEXT_FEATURES, scaler.array().alias("features"))
+    figures = spark.read.parquet(statistics) if statistics else feature_summaries.statistics(past_sources(spark, folder))
+    inputs = Scaler.from_statistics(figures).array().alias("features")
+    return new_sources(spark, folder).rows().select("id", "teacher_id", *TEXT_FEATURES, inputs)
 
 
 def split_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +60,6 @@ def encode_text_terms(spark: SparkSession, folder: str, vocabulary: str | None =
     The known terms are the stored `vocabulary` of an earlier run, or else are collected now.
     """
     known = spark.read.parquet(vocabulary) if vocabulary else text_vocabulary(spark, folder)
-    rows = join_links(new_orders(spark, folder), read_table(spark, folder, SUITABLE_TEACHERS))
-    texts = stored(rows.select("id", "teacher_id", *TEXT_FEATURES))
+    new = new_sources(spark, folder)
+    texts = stored(join_links(new.orders, new.links).select("id", "teacher_id", *TEXT_FEATURES))
     return encode_texts(texts, known, {"purpose": "purpose_terms", "contact_result": "contact_terms"})

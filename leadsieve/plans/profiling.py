@@ -5,14 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.functions.dates import month_of_year, parse_timestamp
-from leadsieve.operators import profile, quantiles, sketches
-from leadsieve.operators.orders import order_checks
+from leadsieve.operators import feature_summaries, histograms, profile, sketches
+from leadsieve.operators.orders import order_checks, order_month
+from leadsieve.operators.repeats import distinct_rows
 from leadsieve.operators.sampling import draw_rows
-from leadsieve.plans.inputs import FEATURE_INPUTS, past_features
-from leadsieve.rules import AVAILABILITY_FLAGS, NUMERIC_FEATURES, SEED
+from leadsieve.operators.unions import union_labelled
+from leadsieve.plans.inputs import FEATURE_INPUTS, past_sources
+from leadsieve.rules import AVAILABILITY_FLAGS, SEED
 from leadsieve.sources.schemas import LESSON_ORDERS, RAW_TABLES, SUITABLE_TEACHERS, TEACHERS, Table
-from leadsieve.sources.tables import read_table
+from leadsieve.sources.tables import read_table, read_tables
 
 TEACHER_WISHES = ("teacher_experience_from", "teacher_experience_to", "teacher_age_from", "teacher_age_to")
 
@@ -51,6 +52,8 @@ MEASURED_COLUMNS = {
     TEACHERS.name: ("lesson_duration", "lesson_cost", "display_days", "star_rating", "rating_for_users_yesterday"),
 }
 
+BOXED_COLUMNS = {LESSON_ORDERS.name: ("lesson_price", "minimal_price", *TEACHER_WISHES)}
+
 FREE_TEXT_COLUMNS = {
     LESSON_ORDERS.name: ("purpose", "add_info", "comments"),
     TEACHERS.name: ("information", "photo_path", "comments", "rules_confirmed_date", "last_visited", "remote_comments"),
@@ -80,33 +83,34 @@ STOCK_PHRASE_SHARE = 0.002
 
 
 def _per_table(
-    spark: SparkSession, folder: str, tables: Sequence[Table], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, folder: str, tables: Sequence[Table], report: Callable[[DataFrame, Table], DataFrame]
 ) -> DataFrame:
-    return profile.union_labelled({table.name: report(read_table(spark, folder, table)) for table in tables})
+    loaded = zip(read_tables(spark, folder, *tables), tables)
+    return union_labelled({table.name: report(rows, table) for rows, table in loaded})
 
 
-def _distinct_rows(spark: SparkSession, folder: str, table: Table, columns: Sequence[str]) -> DataFrame:
-    """Some columns of a table's distinct rows. Teacher rows with one id are copies, so there the id stands for the rest."""
-    rows = read_table(spark, folder, table)
-    return (rows.select("id", *columns) if table is TEACHERS else rows).distinct().select(*columns)
+def _without_repeats(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a table's distinct rows."""
+    if "*" in table.identity:
+        return distinct_rows(rows, *columns)
+    return rows.select(*table.identity, *columns).distinct().select(*columns)
 
 
 def _histogram(
     spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]], value_type: str = "double"
 ) -> DataFrame:
     """The histogram of some columns of several raw tables, in which repeated rows count once."""
-    tables = [table for table in RAW_TABLES if table.name in columns]
-    return profile.union_labelled(
-        {
-            table.name: profile.value_histogram(_distinct_rows(spark, folder, table, columns[table.name]), value_type)
-            for table in tables
-        }
-    )
+
+    def report(rows: DataFrame, table: Table) -> DataFrame:
+        names = columns[table.name]
+        return histograms.value_histogram(_without_repeats(rows, table, names), names, value_type=value_type)
+
+    return _per_table(spark, folder, [table for table in RAW_TABLES if table.name in columns], report)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Give the size of the four raw tables, and the type and filled count of every column."""
-    return _per_table(spark, folder, RAW_TABLES, profile.column_profile)
+    return _per_table(spark, folder, RAW_TABLES, lambda rows, _: profile.column_profile(rows))
 
 
 def missingness_map(spark: SparkSession, folder: str, width: int = 1000) -> DataFrame:
@@ -116,51 +120,54 @@ def missingness_map(spark: SparkSession, folder: str, width: int = 1000) -> Data
 
 def duplicate_row_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count the exact repeats among the rows of each raw table."""
-    return _per_table(spark, folder, RAW_TABLES, profile.repeated_row_counts)
+    return _per_table(
+        spark, folder, RAW_TABLES, lambda rows, table: profile.repeated_row_counts(rows.select(*table.identity))
+    )
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Give the ranked frequency tables of the coded order and teacher columns, which expose invalid codes."""
-    return profile.rank_values(_histogram(spark, folder, CODED_COLUMNS))
+    return histograms.rank_values(_histogram(spark, folder, CODED_COLUMNS))
 
 
 def class_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Give the percentage of each class of the lesson frequency, the order flags and the availability flags."""
-    shares = profile.value_shares(_histogram(spark, folder, CLASS_COLUMNS, "bigint"))
+    shares = histograms.value_shares(_histogram(spark, folder, CLASS_COLUMNS, "bigint"))
     return shares.withColumnRenamed("value", "class_value")
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Count the orders, duplicates included, per month of the year to show the seasonal load."""
-    orders = read_table(spark, folder, LESSON_ORDERS).where(order_checks()["invalid_status"]).distinct()
-    months = orders.groupBy(month_of_year(parse_timestamp("order_date")).alias("order_month"))
-    return months.agg(F.count("*").alias("row_count")).dropna(subset="order_month")
+    orders = read_table(spark, folder, LESSON_ORDERS).where(order_checks()["invalid_status"])
+    return distinct_rows(orders, order_month()).dropna().groupBy("order_month").agg(F.count("*").alias("row_count"))
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the distinct values of every order, teacher and link column, and tell which columns are unique."""
-    return _per_table(spark, folder, FEATURE_INPUTS, profile.distinct_value_counts)
+    return _per_table(
+        spark, folder, FEATURE_INPUTS, lambda rows, table: profile.distinct_value_counts(rows, table.identity)
+    )
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of the measured order and teacher columns."""
-    return quantiles.describe(_histogram(spark, folder, MEASURED_COLUMNS))
+    return histograms.describe(_histogram(spark, folder, MEASURED_COLUMNS))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Give box-plot figures and outlier counts for the prices, experience and ages in orders."""
-    orders = _distinct_rows(spark, folder, LESSON_ORDERS, ("lesson_price", "minimal_price", *TEACHER_WISHES))
-    return quantiles.box_plot(profile.value_histogram(orders))
+    return histograms.box_plot(_histogram(spark, folder, BOXED_COLUMNS).drop("table_name"))
 
 
 def teacher_flag_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Count the teachers who have each profile flag off, on or unset."""
-    return profile.flag_balance(_distinct_rows(spark, folder, TEACHERS, PROFILE_FLAGS), PROFILE_FLAGS)
+    teachers = _without_repeats(read_table(spark, folder, TEACHERS), TEACHERS, PROFILE_FLAGS)
+    return profile.flag_balance(teachers, PROFILE_FLAGS)
 
 
 def off_value_share(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the share of teachers whose lesson duration or cost is not the standard one."""
-    teachers = _distinct_rows(spark, folder, TEACHERS, list(STANDARD_LESSON))
+    teachers = _without_repeats(read_table(spark, folder, TEACHERS), TEACHERS, list(STANDARD_LESSON))
     return profile.off_values(teachers, STANDARD_LESSON).withColumnRenamed("row_count", "teacher_count")
 
 
@@ -171,25 +178,25 @@ def sample_rows(spark: SparkSession, folder: str, count: int = 3, seed: int = SE
 
 def distinct_examples(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Show the first distinct values of each free-text column, to judge whether it is of use."""
-    return profile.union_labelled(
-        {
-            table.name: profile.first_distinct_values(
-                read_table(spark, folder, table), FREE_TEXT_COLUMNS[table.name], "id", count
-            )
-            for table in (LESSON_ORDERS, TEACHERS)
-        }
-    )
+
+    def report(rows: DataFrame, table: Table) -> DataFrame:
+        return profile.first_distinct_values(rows, FREE_TEXT_COLUMNS[table.name], "id", count)
+
+    return _per_table(spark, folder, (LESSON_ORDERS, TEACHERS), report)
 
 
 def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of every order, teacher and link column without shuffling any of them."""
-    return _per_table(spark, folder, FEATURE_INPUTS, sketches.estimate_distinct_counts)
+    return _per_table(spark, folder, FEATURE_INPUTS, lambda rows, _: sketches.estimate_distinct_counts(rows))
 
 
 def quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the quartiles of all numeric features in one pass over the feature table."""
-    estimates = sketches.estimate_quartiles(past_features(spark, folder), NUMERIC_FEATURES)
-    return estimates.withColumnRenamed("column_name", "feature")
+    """Give the quartiles of all numeric features over the whole feature table.
+
+    An estimate would do, but weighting the orders and teachers costs less than sketching the joined rows, and is exact.
+    """
+    summary = histograms.five_numbers(feature_summaries.histogram(past_sources(spark, folder)))
+    return summary.withColumnRenamed("column_name", "feature")
 
 
 def frequent_notes_approx(spark: SparkSession, folder: str, share: float = STOCK_PHRASE_SHARE) -> DataFrame:

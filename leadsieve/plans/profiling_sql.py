@@ -81,9 +81,8 @@ NUMERIC_DESCRIPTION = f"""
            stddev_samp(value) AS std_value, min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
     FROM ({_values_of_distinct_rows(profiling.MEASURED_COLUMNS)}) GROUP BY ALL"""
 
-_BOXED_COLUMNS = {"lesson_orders": ("lesson_price", "minimal_price", *profiling.TEACHER_WISHES)}
 BOX_STATISTICS = f"""
-    WITH cells AS ({_values_of_distinct_rows(_BOXED_COLUMNS)}),
+    WITH cells AS ({_values_of_distinct_rows(profiling.BOXED_COLUMNS)}),
     boxes AS (
         SELECT column_name, {_QUARTILES}, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
         FROM cells GROUP BY column_name

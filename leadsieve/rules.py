@@ -118,8 +118,8 @@ TEACHER_ATTRIBUTES = (
     "video_presentation_id",
 )
 
-FEATURE_TABLE_COLUMNS = (*PREPARED_ORDER_COLUMNS, "teacher_id", "contact_result", *TEACHER_ATTRIBUTES, "has_photo")
+ORDER_FEATURES = tuple(name for name in PREPARED_ORDER_COLUMNS if name not in ("id", LABEL))
+TEACHER_FEATURES = (*TEACHER_ATTRIBUTES, "has_photo")
 TEXT_FEATURES = ("purpose", "contact_result")
-NUMERIC_FEATURES = tuple(
-    name for name in FEATURE_TABLE_COLUMNS if name not in ("id", "teacher_id", LABEL, *TEXT_FEATURES)
-)
+NUMERIC_ORDER_FEATURES = tuple(name for name in ORDER_FEATURES if name not in TEXT_FEATURES)
+NUMERIC_FEATURES = (*NUMERIC_ORDER_FEATURES, *TEACHER_FEATURES)

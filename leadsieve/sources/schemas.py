@@ -18,16 +18,18 @@ class Table:
     """An input table: its name in a folder and its columns with their SQL types.
 
     Of the declared columns, those in `null_if_absent` are added as nulls when a file lacks them, and those in
-    `optional` stay absent. All others are required.
+    `optional` stay absent. All others are required. Rows that agree in the `identity` columns are copies.
     """
 
     name: str
     columns: Mapping[str, str]
     null_if_absent: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    identity: tuple[str, ...] = ("*",)
 
     @property
     def ddl(self) -> str:
+        """The declared columns as a schema string."""
         return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.columns.items())
 
     def requiring_only(self, *names: str) -> "Table":
@@ -174,6 +176,7 @@ TEACHERS = Table(
         "free_time_relevance_date": "string",
         "photo_path": "string",
     },
+    identity=("id",),
 ).requiring_only("id", *TEACHER_ATTRIBUTES, "photo_path")
 
 SUITABLE_TEACHERS = Table(

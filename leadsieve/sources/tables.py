@@ -3,12 +3,14 @@
 import hashlib
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from leadsieve.session import run_concurrently
 from leadsieve.sources.csv_files import read_csv
 from leadsieve.sources.feather import read_feather
 from leadsieve.sources.filesystem import child, exists, signature
@@ -51,8 +53,9 @@ def read_table(spark: SparkSession, folder: str, table: Table, file_name: str |
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder, in the order given."""
-    return [read_table(spark, folder, table) for table in tables]
+    """Read several tables of one folder, listing their files side by side, and return them in the order given."""
+    readers = {table.name: partial(read_table, spark, folder, table) for table in tables}
+    return list(run_concurrently(spark, readers).values())
 
 
 def input_fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
