@@ -1,4 +1,4 @@
-"""From feature rows to the vector that a classifier sees. All stages are Spark ML's own, so they save and load anywhere.
+"""From feature rows to the vector that a classifier sees. All stages are Spark ML's own, so they load anywhere.
 
 The vector holds the standardized numeric features in the order of their names, then one score per text column. A
 text's score is a ridge regression of the label on its words and word pairs. Trees would need a split for every term
@@ -35,10 +35,10 @@ def fit_encoding(train: DataFrame, text_columns: Sequence[str] = ()) -> list[Tra
     fitted = run_concurrently(train.sparkSession, steps | {"scaler": partial(Scaler.fit, train, NUMERIC_FEATURES)})
     scaler, numeric = fitted.pop("scaler"), sorted(NUMERIC_FEATURES)
 
-    derived = [f"coalesce({scaler.scaled_sql(name)}, 0D) AS {_INPUT_PREFIX}{name}" for name in numeric]
-    derived += [f"{terms_sql(name)} AS _terms_{name}" for name in text_columns]
+    arrays = [f"{scaler.array_sql()} AS _scaled", *(f"{terms_sql(name)} AS _terms_{name}" for name in text_columns)]
+    numbers = [f"_scaled[{position}] AS {_INPUT_PREFIX}{name}" for position, name in enumerate(numeric)]
     return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM (SELECT *, {', '.join(arrays)} FROM __THIS__)"),
         *(stage for stages in fitted.values() for stage in stages),
         VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in (*numeric, *text_columns)], outputCol=VECTOR),
     ]

@@ -25,8 +25,8 @@ def rejected_rows(orders: DataFrame) -> DataFrame:
         F.struct(first_failure.alias("reason"), F.lit(1).cast("bigint").alias("removed_rows")),
         F.struct(F.lit("repeated_row").alias("reason"), (F.col("copies") - 1).alias("removed_rows")),
     )
-    judged = count_whole_copies(orders).select("*", F.inline(fates)).drop("copies")
-    return judged.where(F.col("reason").isNotNull() & (F.col("removed_rows") > 0))
+    checked = count_whole_copies(orders).select("*", F.inline(fates)).drop("copies")
+    return checked.where(F.col("reason").isNotNull() & (F.col("removed_rows") > 0))
 
 
 def _retention(distinct_rows: DataFrame, filters: dict[str, Column]) -> DataFrame:
@@ -54,20 +54,20 @@ def order_retention(orders: DataFrame) -> DataFrame:
         "not_excluded": checks["additional_status"],
         "originals": is_original(),
     }
-    judged = count_copies(orders, *(passes.alias(stage) for stage, passes in filters.items()))
-    return _retention(judged, {stage: F.col(stage) for stage in filters})
+    checked = count_copies(orders, *(passes.alias(stage) for stage, passes in filters.items()))
+    return _retention(checked, {stage: F.col(stage) for stage in filters})
 
 
 def link_retention(links: DataFrame, orders: DataFrame) -> DataFrame:
     """The number and percentage of link rows left after each cleaning stage and after the join to the orders."""
     kept_orders = valid_originals(orders).selectExpr("id AS order_id").distinct().withColumn("kept", F.lit(True))
-    judged = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"), "teacher_id")
-    matched = lookup(judged, kept_orders, ["order_id"], key_source=links)
+    checked = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"), "teacher_id")
+    matched = lookup(checked, kept_orders, ["order_id"], key_source=links)
     return _retention(matched, {"available": F.col("available"), "matched": F.col("kept").isNotNull()})
 
 
 def unserved_orders(orders: DataFrame, links: DataFrame) -> DataFrame:
-    """Those of the orders, given one row per id, that have no available teacher, with `linked_teachers` and `reason`."""
+    """The orders, given one row per id, that have no available teacher, with `linked_teachers` and `reason`."""
     pairs = links.groupBy(F.col("order_id").alias("id"), "teacher_id").agg(
         F.bool_or(any_flag_set(AVAILABILITY_FLAGS)).alias("available")
     )

@@ -1,6 +1,6 @@
 """Following parent links to their end, in a number of passes that grows with the logarithm of the longest chain."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.operators.joins import lookup
@@ -48,6 +48,5 @@ def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
 
 
 def _store_and_count_open(walks: DataFrame) -> tuple[DataFrame, int]:
-    tally = Observation()
-    table = stored(walks.observe(tally, F.count_if(F.col("outcome").isNull()).alias("open")))
-    return table, tally.get["open"]
+    table = stored(walks)
+    return table, table.where(F.col("outcome").isNull()).count()

@@ -17,7 +17,7 @@ from leadsieve.rules import DECISION_THRESHOLD, LABEL
 _QUANTILE_POINTS = 1_000
 
 
-def judged_scores(score_log: DataFrame) -> DataFrame:
+def labelled_scores(score_log: DataFrame) -> DataFrame:
     """The rows of a score log that have a score, labelled by the status that their order reached."""
     return score_log.where(F.col("score").isNotNull()).withColumn(LABEL, label_from_status(F.col("status_id")))
 
@@ -25,7 +25,8 @@ def judged_scores(score_log: DataFrame) -> DataFrame:
 def precision_and_f1() -> list[Column]:
     """`precision_paid` and `f1_paid` from the columns `tp`, `fp` and `fn`; 0 where there is nothing to divide by."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return [ratio_or_zero(tp, tp + fp).alias("precision_paid"), ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1_paid")]
+    precision, f1 = ratio_or_zero(tp, tp + fp), ratio_or_zero(2 * tp, 2 * tp + fp + fn)
+    return [precision.alias("precision_paid"), f1.alias("f1_paid")]
 
 
 def confusion_counts(
@@ -69,7 +70,7 @@ def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _roc_auc() -> Column:
-    """The share of (paid, unpaid) pairs in the right order, ties counting half, from running totals by falling score."""
+    """The share of (paid, unpaid) pairs in the right order, ties counting half, from totals by falling score."""
     outranking = F.col("running_paid") - F.col("paid") / 2
     return F.try_divide(F.sum(F.col("unpaid") * outranking), F.sum("paid").cast("double") * F.sum("unpaid"))
 

@@ -1,6 +1,5 @@
 """Column profiles of any table. Each covers all its columns at once and returns one row per column."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from leadsieve.functions.arithmetic import percent
 from leadsieve.functions.columns import name_at, per_column, quoted, text_array
 from leadsieve.operators.repeats import count_copies
+from leadsieve.operators.stacking import stack_by_type
 from leadsieve.operators.unions import union_all
 
 
@@ -82,17 +82,9 @@ def distinct_value_counts(rows: DataFrame, identity: Sequence[str] = ("*",)) ->
     `identity` names columns that are enough to tell rows apart. Columns of one type are stacked and deduplicated
     together, where many `count(DISTINCT ...)` in one query would copy each whole row once per column.
     """
-    by_type = defaultdict(list)
-    for position, (name, sql_type) in enumerate(rows.dtypes):
-        by_type[sql_type].append((position, quoted(name)))
-
-    def one_row_per_value(columns: list[tuple[int, str]]) -> DataFrame:
-        positions, names = zip(*columns)
-        stacked = rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (slot, value)")
-        return stacked.dropna().distinct().select(F.lit(list(positions))[F.col("slot")].alias("position"))
-
+    values = [stacked.distinct().select("position") for stacked in stack_by_type(rows)]
     whole_rows = count_copies(rows.select(*identity)).select(F.lit(-1).alias("position"))
-    counts = union_all([*map(one_row_per_value, by_type.values()), whole_rows]).groupBy("position").count()
+    counts = union_all([*values, whole_rows]).groupBy("position").count()
     named = counts.agg(F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("counts")).select(
         "counts", F.posexplode(text_array(rows.columns)).alias("position", "column_name")
     )

@@ -1,7 +1,7 @@
 """Running totals and places within groups of any size.
 
 A window partitioned by the group alone would sort each group in one task. Here the sort order is cut into
-ranges, every range is summed, and a range's window starts from the sums of the ranges before it.
+ranges, every range is summed, and a range's window starts with a row that carries the sums of the ranges before it.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsieve.functions.columns import quoted
+from leadsieve.operators.unions import union_all
 from leadsieve.sources.scratch import checkpointed
 
 _RANGE = "_range"
-_SLICE = "_slice"
+_IS_CARRY = "_is_carry"
 
 
 def running_totals(
@@ -24,30 +26,24 @@ def running_totals(
     """
     # Range boundaries come from a sample. The checkpoint fixes them for both uses below and for retried tasks.
     ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-    slice_key = F.struct(*by, _RANGE).alias(_SLICE)
 
     group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*by, _RANGE)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            slice_key,
-            *(F.coalesce(F.sum(amount).over(earlier_ranges), F.lit(0)).alias(f"_before_{amount}") for amount in amounts),
-            *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
-        )
+    range_sums = ranged.groupBy(*by, _RANGE).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    carries = range_sums.select(
+        *by,
+        _RANGE,
+        F.lit(True).alias(_IS_CARRY),
+        *((F.sum(amount).over(group.orderBy(_RANGE)) - F.col(amount)).alias(amount) for amount in amounts),
+        *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
     )
 
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.select("*", slice_key)
-        .join(offsets.hint("shuffle_hash"), _SLICE)
-        .select(
-            *rows.columns,
-            *((F.col(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts),
-            *(f"total_{amount}" for amount in amounts),
-        )
-    )
+    carry_first = Window.partitionBy(_RANGE, *by).orderBy(F.desc(_IS_CARRY), *order)
+    so_far = carry_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
+    totals |= {f"total_{amount}": F.max(f"total_{amount}").over(so_far) for amount in amounts}
+    one_range_per_task = union_all([ranged, carries]).repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    summed = one_range_per_task.withColumns(totals).where(F.col(_IS_CARRY).isNull())
+    return summed.select(*map(quoted, rows.columns), *totals)
 
 
 def with_places(

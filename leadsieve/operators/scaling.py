@@ -6,7 +6,7 @@ Spark ML's own scaler needs vectors without gaps and divides by the sample devia
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import double_literal, name_at, quoted
@@ -63,9 +63,11 @@ class Scaler:
             return f"nvl2({quoted(feature)}, 0D, NULL)"
         return f"({quoted(feature)} - {double_literal(mean)}) * {double_literal(1 / deviation)}"
 
-    def array(self) -> Column:
-        """All standardized values as one array in the order of their names, with 0 in place of null."""
-        return F.expr(f"array({', '.join(f'coalesce({self.scaled_sql(name)}, 0D)' for name in sorted(self.moments))})")
+    def array_sql(self) -> str:
+        """SQL for all standardized values as one array in the order of their names, with 0 in place of null."""
+        values = ", ".join(map(self.scaled_sql, sorted(self.moments)))
+        # One `coalesce` per feature would make the generated code too long for the JVM to compile.
+        return f"transform(array({values}), value -> coalesce(value, 0D))"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the features in place and pass all other columns through."""

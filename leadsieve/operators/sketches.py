@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.columns import per_column, quoted, text_array
+from leadsieve.functions.columns import per_column, quoted
 from leadsieve.operators.histograms import QUARTILES
+from leadsieve.operators.stacking import stack_by_type
+from leadsieve.operators.unions import union_all
+from leadsieve.sources.literals import small_table
 
 # Quantile summaries miss the true rank by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -24,20 +27,16 @@ def _merge_group() -> Column:
 
 def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
     """The exact `filled_count` of every column and a HyperLogLog `distinct_estimate` of its non-null values."""
-    hashes = ", ".join(f"nvl2({name}, xxhash64({name}), NULL)" for name in map(quoted, rows.columns))
-    partial = (
-        rows.selectExpr(f"posexplode(array({hashes})) AS (index, value)")
-        .groupBy("index", _merge_group())
-        .agg(F.count("value").alias("filled"), F.hll_sketch_agg("value", _REGISTER_BITS).alias("sketch"))
+    hashes = union_all(values.withColumn("value", F.xxhash64("value")) for values in stack_by_type(rows))
+    partial = hashes.groupBy("position", _merge_group()).agg(
+        F.count("*").alias("filled"), F.hll_sketch_agg("value", _REGISTER_BITS).alias("sketch")
     )
-    estimates = partial.groupBy("index").agg(
+    estimates = partial.groupBy("position").agg(
         F.sum("filled").alias("filled_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(text_array(rows.columns)).alias("index", "column_name")
-    )
-    return names.join(estimates, "index", "left").drop("index").fillna(0)
+    names = small_table(rows.sparkSession, enumerate(rows.columns), "position int, column_name string")
+    return names.join(estimates, "position", "left").drop("position").fillna(0)
 
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,11 +61,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     So every value that reaches the share is listed, and none that stays below half of it.
     """
     tracked = int(16 / share)
-    partial = (
-        rows.dropna(subset=column)
-        .groupBy(_merge_group())
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked})").alias("sketch"))
-    )
+    sketch = F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked})").alias("sketch")
+    partial = rows.dropna(subset=column).groupBy(_merge_group()).agg(F.count("*").alias("rows"), sketch)
     # Grouping by a constant gives no row for no input, where a plain aggregate would fail to combine no sketches.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")

@@ -4,6 +4,7 @@ One aggregate per column and statistic gives the same figures, but beyond some d
 generates is too long for the JVM to compile, and it runs ten times slower.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,20 @@ def stack_numbers(
     return values.union(positions.selectExpr("int(id)", f"CAST(NULL AS {value_type})", "0L"))
 
 
+def stack_by_type(rows: DataFrame) -> list[DataFrame]:
+    """For each type among the columns, the non-null values of that type: their column's `position` and the `value`."""
+    by_type = defaultdict(dict)
+    for position, (name, sql_type) in enumerate(rows.dtypes):
+        by_type[sql_type][name] = position
+
+    def stack(sql_type: str, positions: dict[str, int]) -> DataFrame:
+        values = rows.select(F.posexplode(value_array(positions, sql_type)).alias("slot", "value"))
+        position = f"array({', '.join(map(str, positions.values()))})[slot] AS position"
+        return values.where("value IS NOT NULL").selectExpr(position, "value")
+
+    return [stack(sql_type, positions) for sql_type, positions in by_type.items()]
+
+
 def stack_texts(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row per row and text column, with the `keep` columns, the `column_name` and the `text`."""
     return rows.select(*keep, F.inline(per_column(columns, text="coalesce({0}, '')")))

@@ -46,7 +46,7 @@ def encode_texts(rows: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, s
     digests = rows.withColumns({name: F.sha2(F.coalesce(name, F.lit("")), 256) for name in outputs})
     encoded = digests.withColumn("unknown_terms", F.lit(0))
     for name, output in outputs.items():
-        of_column = encodings.where(F.col("column_name") == name).select(F.col("_digest").alias(name), "_known", "_unknown")
+        of_column = encodings.where(F.col("column_name") == name).drop("column_name").withColumnRenamed("_digest", name)
         encoded = lookup(encoded, of_column, [name], key_source=digests).withColumns(
             {output: F.coalesce("_known", F.array()), "unknown_terms": F.expr("unknown_terms + coalesce(_unknown, 0)")}
         )

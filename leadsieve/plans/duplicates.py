@@ -22,7 +22,7 @@ def duplicate_group_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow duplicates of duplicates to their first order, exposing the chains, orphans and cycles that folding misses."""
+    """Follow duplicates of duplicates to their first order, exposing chains, orphans and cycles that folding misses."""
     return chain_ends(read_table(spark, folder, LESSON_ORDERS), "id", "original_order_id")
 
 

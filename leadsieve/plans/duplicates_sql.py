@@ -45,7 +45,8 @@ LOST_PAYMENTS = f"""
 
 _DIFFERING = for_each(sorted(LESSON_ORDERS.columns), "CASE WHEN count(DISTINCT [{0}]) > 1 THEN '{0}' END")
 CONFLICTING_VERSIONS = f"""
-    SELECT id, count(*) AS row_count, count(DISTINCT orders) AS versions, concat_ws(',', {_DIFFERING}) AS differing_columns
+    SELECT id, count(*) AS row_count, count(DISTINCT orders) AS versions,
+           concat_ws(',', {_DIFFERING}) AS differing_columns
     FROM ({ORDERS}) AS orders GROUP BY id HAVING versions > 1"""
 
 TWIN_COLUMNS = f"""

@@ -17,7 +17,7 @@ _BY_SCORER = ["scorer"]
 
 
 def _scored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.judged_scores(read_table(spark, folder, SCORE_LOG))
+    return metrics.labelled_scores(read_table(spark, folder, SCORE_LOG))
 
 
 def _scored_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def average_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the logged scores against the folded label, for each source of orders on its own."""
+    """Evaluate the logged scores against the folded label, for each source of orders on its own."""
     orders = distinct_folded_orders(read_table(spark, folder, LESSON_ORDERS), ["source_id"]).dropna(subset="source_id")
     scores = _scored_rows(spark, folder).selectExpr("order_id AS id", "scorer", "score")
     qualities = metrics.quality(lookup(scores, orders, ["id"], "inner"), ["scorer", "source_id"])

@@ -6,11 +6,12 @@ SCORED_ROWS = f"SELECT *, {PAID} AS paid, score > 0.5 AS predicted FROM score_lo
 
 PRECISION_AND_F1 = """
     coalesce(count(*) FILTER (paid AND predicted) / nullif(count(*) FILTER (predicted), 0), 0) AS precision_paid,
-    coalesce(2 * count(*) FILTER (paid AND predicted) / nullif(count(*) FILTER (paid) + count(*) FILTER (predicted), 0), 0)
-        AS f1_paid"""
+    coalesce(2 * count(*) FILTER (paid AND predicted)
+             / nullif(count(*) FILTER (paid) + count(*) FILTER (predicted), 0), 0) AS f1_paid"""
 
 # ROC-AUC as the Mann-Whitney statistic, from each row's mean rank among its ties.
-_MEAN_RANK = "rank() OVER (PARTITION BY {0} ORDER BY score) + (count(*) OVER (PARTITION BY {0}, score) - 1) / 2 AS mean_rank"
+_MEAN_RANK = """
+    rank() OVER (PARTITION BY {0} ORDER BY score) + (count(*) OVER (PARTITION BY {0}, score) - 1) / 2 AS mean_rank"""
 _ROC_AUC = "(avg(mean_rank) FILTER (paid) - (count(*) FILTER (paid) + 1) / 2) / nullif(count(*) FILTER (NOT paid), 0)"
 
 LEADERBOARD = f"""
@@ -50,7 +51,9 @@ CLASS_REPORT = f"""
 
 AVERAGE_PRECISION = f"""
     SELECT scorer, avg(precision_here) FILTER (paid) AS average_precision, avg(paid::INT) AS paid_share
-    FROM (SELECT *, avg(paid::INT) OVER (PARTITION BY scorer ORDER BY score DESC) AS precision_here FROM ({SCORED_ROWS}))
+    FROM (
+        SELECT *, avg(paid::INT) OVER (PARTITION BY scorer ORDER BY score DESC) AS precision_here FROM ({SCORED_ROWS})
+    )
     GROUP BY scorer"""
 
 METRICS_BY_SOURCE = f"""

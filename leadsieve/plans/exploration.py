@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators.association import phik_matrix
 from leadsieve.operators.profile import class_balance, column_profile
+from leadsieve.operators.sketches import estimate_quartiles
 from leadsieve.plans import association, audits, duplicates, preparation, profiling
-from leadsieve.rules import LABEL, NUMERIC_FEATURES
+from leadsieve.rules import LABEL, NUMERIC_FEATURES, NUMERIC_ORDER_FEATURES
 from leadsieve.session import run_concurrently
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.literals import small_table
@@ -48,7 +49,8 @@ def _sections(spark: SparkSession, folder: str) -> dict[str, dict[str, Report]]:
         "prepared_orders": {
             "profile": partial(column_profile, orders),
             "label_balance": partial(class_balance, orders, LABEL),
-            "association": partial(phik_matrix, orders, orders.drop("id", "purpose").columns),
+            "quartiles": partial(estimate_quartiles, orders, NUMERIC_ORDER_FEATURES),
+            "association": partial(phik_matrix, orders, [*NUMERIC_ORDER_FEATURES, LABEL]),
         },
         "prepared_teachers": {
             "profile": partial(column_profile, preparation.prepare_teachers(spark, folder)),

@@ -19,7 +19,7 @@ def _without_nan(table: str) -> str:
 
 
 PAID = "coalesce(status_id IN (5, 6, 13, 15), false)"
-PASSES = "(coalesce(status_id <= 16, true) AND coalesce(subject_id <= 36, true) AND coalesce(additional_status_id <> 1, true))"
+PASSES = "((status_id > 16 OR subject_id > 36 OR additional_status_id = 1) IS NOT TRUE)"
 AVAILABLE = "coalesce(enable_assign = 1 OR enable_auto_assign = 1, false)"
 
 TIMESTAMP_OF = r"""

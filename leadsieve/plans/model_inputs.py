@@ -31,8 +31,8 @@ def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str
 
     The figures are the stored `statistics` of an earlier run, or else are measured now.
     """
-    figures = spark.read.parquet(statistics) if statistics else feature_summaries.statistics(past_sources(spark, folder))
-    inputs = Scaler.from_statistics(figures).array().alias("features")
+    figures = spark.read.parquet(statistics) if statistics else scaler_statistics(spark, folder)
+    inputs = F.expr(Scaler.from_statistics(figures).array_sql()).alias("features")
     return new_sources(spark, folder).rows().select("id", "teacher_id", *TEXT_FEATURES, inputs)
 
 

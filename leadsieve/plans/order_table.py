@@ -29,7 +29,8 @@ def create_order_table(table: KeyedTable, past_orders: DataFrame) -> None:
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
     """Give each delivered id the rows of its latest delivery. Repeating a merge, or an older one, changes nothing."""
-    table.merge(deliveries.selectExpr(*ORDER_DELIVERIES.columns), partial(latest_versions, key="id", time="received_at"))
+    keep_latest = partial(latest_versions, key="id", time="received_at")
+    table.merge(deliveries.selectExpr(*ORDER_DELIVERIES.columns), keep_latest)
 
 
 def upsert_incoming_orders(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:

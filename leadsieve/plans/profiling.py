@@ -177,7 +177,7 @@ def sample_rows(spark: SparkSession, folder: str, count: int = 3, seed: int = SE
 
 
 def distinct_examples(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """Show the first distinct values of each free-text column, to judge whether it is of use."""
+    """Show the first distinct values of each free-text column, to see whether it is of use."""
 
     def report(rows: DataFrame, table: Table) -> DataFrame:
         return profile.first_distinct_values(rows, FREE_TEXT_COLUMNS[table.name], "id", count)

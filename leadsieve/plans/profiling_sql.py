@@ -69,7 +69,8 @@ DISTINCT_COUNTS = _per_table(
     SELECT '{name}' AS table_name, column_name, distinct_count,
            distinct_count = (SELECT count(DISTINCT whole_row) FROM ({rows}) AS whole_row) AS is_unique
     FROM (
-        UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM ({rows})) ON COLUMNS(*) INTO NAME column_name VALUE distinct_count
+        UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM ({rows}))
+        ON COLUMNS(*) INTO NAME column_name VALUE distinct_count
     )""",
     ["lesson_orders", "teachers_info", "suitable_teachers"],
 )
@@ -111,7 +112,8 @@ OFF_VALUE_SHARE = f"""
     GROUP BY column_name, expected_value"""
 
 _FREE_TEXTS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{name}' AS column_name, min(id) AS first_id, {name} AS example FROM {table} GROUP BY ALL"
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, min(id) AS first_id, {name} AS example "
+    f"FROM {table} GROUP BY ALL"
     for table, names in profiling.FREE_TEXT_COLUMNS.items()
     for name in names
 )

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Generated methods beyond this size are never compiled by the JVM. Wide tables reach it easily.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the planning of wide tables.
@@ -22,7 +24,8 @@ RECOMMENDED_SETTINGS = {
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources come from `settings` or from `spark-submit`."""
-    return SparkSession.builder.appName("leadsieve").config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("leadsieve")
+    return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

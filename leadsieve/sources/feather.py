@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from leadsieve.sources.filesystem import exists
+from leadsieve.sources.filesystem import exists, size_in_bytes
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 
@@ -71,13 +71,21 @@ def _common_schema(files: DataFrame, path: str) -> tuple[pa.Schema, int]:
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
     inspected = files.select("path", "parts").mapInArrow(inspect, "path string, parts bigint, layout string")
-    kinds = inspected.groupBy("layout").agg(F.min("path").alias("example"), F.sum("parts").alias("parts"))
-    kinds = kinds.orderBy(F.col("layout").isNotNull(), "example").take(2)
+    layouts = inspected.groupBy("layout").agg(
+        F.min("path").alias("example"), F.count("*").alias("files"), F.sum("parts").alias("parts")
+    )
+    # Unreadable files come first, so that opening the example raises their error.
+    kinds = layouts.orderBy(F.col("layout").isNotNull(), "example").take(2)
     if not kinds:
         raise FeatherError(f"No Feather file at {path}")
     schema = _file_schema(kinds[0].example)
     if len(kinds) > 1:
         raise FeatherError(f"Feather file {kinds[1].example} has another schema than {kinds[0].example}")
+    # Spark lists a file of no bytes, which is what a failed copy leaves, but gives no row for it.
+    listed = files.inputFiles()
+    if len(listed) > kinds[0].files:
+        empty = next(file for file in map(unquote, listed) if not size_in_bytes(files.sparkSession, file))
+        raise FeatherError(f"Feather file {empty} is empty")
     return schema, kinds[0].parts
 
 
@@ -129,8 +137,8 @@ def _read_part(schema: pa.Schema, path: str, parts: int, part: int) -> Iterator[
     """One of a file's `parts` runs of consecutive record batches."""
     with _opened(path) as file:
         stated = pa.ipc.open_file(file).schema
-        wanted = pa.ipc.IpcReadOptions(included_fields=[stated.get_field_index(name) for name in schema.names])
-        reader = pa.ipc.open_file(file, options=wanted)
+        wanted = [stated.get_field_index(name) for name in schema.names]
+        reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(included_fields=wanted, use_threads=False))
         count = reader.num_record_batches
         for index in range(count * part // parts, count * (part + 1) // parts):
             batch = reader.get_batch(index).select(schema.names)

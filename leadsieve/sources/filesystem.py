@@ -39,6 +39,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(hadoop_path).isDirectory()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file."""
+    system, hadoop_path = resolve(spark, path)
+    return system.getFileStatus(hadoop_path).getLen()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten: its full path, time of change, files and bytes."""
     system, hadoop_path = resolve(spark, path)

@@ -19,6 +19,7 @@ class Table:
 
     Of the declared columns, those in `null_if_absent` are added as nulls when a file lacks them, and those in
     `optional` stay absent. All others are required. Rows that agree in the `identity` columns are copies.
+    `export_file` is the file name that the marketplace's own export uses, where that is not the table's name.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     null_if_absent: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     identity: tuple[str, ...] = ("*",)
+    export_file: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -103,6 +105,7 @@ LESSON_ORDERS = Table(
         "lesson_place": "string",
         "prefered_teacher_id": "bigint",
     },
+    export_file="orders.feather",
 )
 
 # Deliveries of new and edited orders. Their outcomes are mostly not known yet.
@@ -111,7 +114,7 @@ ORDER_DELIVERIES = Table(
 )
 
 # The same files as scoring reads them: it has no use for the time of delivery.
-INCOMING_ORDERS = replace(ORDER_DELIVERIES, optional=("received_at",))
+INCOMING_ORDERS = replace(ORDER_DELIVERIES, optional=("received_at",), export_file="orders_test.feather")
 
 TEACHERS = Table(
     "teachers_info",
@@ -190,7 +193,11 @@ SUITABLE_TEACHERS = Table(
     },
 )
 
-PREFERRED_TEACHERS = Table("preferred_teachers", {"teacher_id": "bigint", "order_id": "bigint"})
+PREFERRED_TEACHERS = Table(
+    "preferred_teachers",
+    {"teacher_id": "bigint", "order_id": "bigint"},
+    export_file="prefered_teachers_order_id.feather",
+)
 
 SCORE_LOG = Table(
     "score_log",

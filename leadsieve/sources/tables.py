@@ -9,6 +9,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from leadsieve.session import run_concurrently
 from leadsieve.sources.csv_files import read_csv
@@ -34,9 +35,9 @@ class LoadedFolder(NamedTuple):
 
 
 def locate_table(spark: SparkSession, folder: str, table: Table, file_name: str | None = None) -> str:
-    """The path of a table: `file_name` in the folder, or else the table's own name with a known ending."""
-    names = [file_name] if file_name else [table.name + ending for ending in _ENDINGS]
-    for name in names:
+    """The path of a table: `file_name` in the folder, or else its own name with a known ending, or its export file."""
+    names = [file_name] if file_name else [*(table.name + ending for ending in _ENDINGS), table.export_file]
+    for name in filter(None, names):
         if exists(spark, child(folder, name)):
             return child(folder, name)
     raise MissingTableError(f"Table {table.name} is not in {folder}")
@@ -48,10 +49,17 @@ def read_table(spark: SparkSession, folder: str, table: Table, file_name: str |
     if path.endswith(".feather"):
         return table.conform(read_feather(spark, path))
     if path.endswith(".csv"):
-        return table.conform(read_csv(spark, path))
+        return table.conform(read_csv(spark, path, schema=_csv_schema(spark, path, table)))
     return table.conform(spark.read.parquet(path))
 
 
+def _csv_schema(spark: SparkSession, path: str, table: Table) -> StructType:
+    """The types that the file's values suggest, except that declared text stays text even if it looks like dates."""
+    inferred = read_csv(spark, path).schema
+    texts = [name for name, sql_type in table.columns.items() if sql_type == "string"]
+    return StructType([StructField(field.name, StringType()) if field.name in texts else field for field in inferred])
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Read several tables of one folder, listing their files side by side, and return them in the order given."""
     readers = {table.name: partial(read_table, spark, folder, table) for table in tables}

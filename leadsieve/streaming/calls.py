@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.plans.calls import judge_calls
+from leadsieve.plans.calls import check_calls
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.schemas import PREDICT_CALLS
 from leadsieve.streaming import batches
@@ -30,6 +30,6 @@ def validate_calls_stream(
         batches.append_batch(daily_counts, child(output, "daily_counts"), number)
 
     new_calls = batches.first_sightings(batches.read_arrivals(spark, folder, PREDICT_CALLS))
-    batches.process_available(judge_calls(new_calls), progress, route)
+    batches.process_available(check_calls(new_calls), progress, route)
     counts = batches.read_appended(spark, child(output, "daily_counts"), _COUNT_COLUMNS)
     return counts.groupBy("call_date").agg(*(F.sum(name).alias(name) for name in ("accepted_calls", "rejected_calls")))

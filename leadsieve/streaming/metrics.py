@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.operators.metrics import confusion_counts, judged_scores, precision_and_f1
+from leadsieve.operators.metrics import confusion_counts, labelled_scores, precision_and_f1
 from leadsieve.operators.upsert import KeyedTable
 from leadsieve.sources.schemas import SCORE_LOG
 from leadsieve.streaming import batches
@@ -17,7 +17,7 @@ def running_metrics_stream(
     There is no watermark: a late row counts for its own month, and the state is four numbers per scorer and month.
     """
     output, progress = batches.stream_locations(spark, "monthly-metrics", output, progress)
-    scored = judged_scores(batches.read_arrivals(spark, folder, SCORE_LOG))
+    scored = labelled_scores(batches.read_arrivals(spark, folder, SCORE_LOG))
     month = F.trunc(F.col("scored_at").cast("date"), "month").alias("score_month")
     monthly = confusion_counts(scored, ["scorer", month]).select("*", *precision_and_f1())
 

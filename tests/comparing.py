@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB's and with plain Python rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -17,35 +19,29 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(folder: str, sql: str) -> pd.DataFrame:
+    """What the SQL gives over the folder's tables, with NaN for a missing number."""
+    return duckdb_over(folder).sql(sql).to_arrow_table().to_pandas()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def _sort_key(value):
-    if isinstance(value, (list, tuple)):
-        # Exact values come first, so that rounding decides the order only among otherwise equal rows.
-        return 1, [_sort_key(item) for item in sorted(value, key=lambda item: isinstance(item, float))]
-    if isinstance(value, float):
-        return 2, round(value, 6)
-    return (0, "") if value is None else (3, str(value))
-
-
-def _same(actual, expected, tolerance: float) -> bool:
-    if actual == expected:
-        return True
-    if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
-        return len(actual) == len(expected) and all(_same(*pair, tolerance) for pair in zip(actual, expected))
-    both_floats = isinstance(actual, float) and isinstance(expected, float)
-    return both_floats and math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
-
-
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """The DataFrame holds exactly these rows, in any order, with doubles equal within the tolerance."""
-    actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
-    for actual_row, expected_row in zip(actual, expected):
-        assert _same(actual_row, expected_row, tolerance), f"{actual_row} != {expected_row}"
-    assert len(actual) == len(expected)
+    unmatched = defaultdict(list)
+    for row in expected:
+        unmatched[_without_doubles(row)].append(row)
+    for row in rows_of(frame):
+        candidates = unmatched[_without_doubles(row)]
+        assert candidates, f"Unexpected row {row}"
+        nearest = row if row in candidates else min(candidates, key=lambda candidate: _distance(row, candidate))
+        assert _distance(row, nearest) <= tolerance, f"{row} != {nearest}"
+        candidates.remove(nearest)
+    missing = [row for rows in unmatched.values() for row in rows]
+    assert not missing, f"{len(missing)} rows are missing, such as {missing[0]}"
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
@@ -53,3 +49,23 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     result = duckdb_over(folder).execute(sql)
     assert frame.columns == [column[0] for column in result.description]
     assert_rows(frame, result.fetchall())
+
+
+def _without_doubles(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_without_doubles, value))
+    return float if isinstance(value, float) else value
+
+
+def _doubles(values: Sequence) -> Iterator[float]:
+    for value in values:
+        if isinstance(value, (list, tuple)):
+            yield from _doubles(value)
+        elif isinstance(value, float):
+            yield value
+
+
+def _distance(actual: Sequence, expected: Sequence) -> float:
+    """The greatest difference between two rows' doubles, relative for those above 1. NaN is far from everything."""
+    gaps = [abs(left - right) / max(1, abs(right)) for left, right in zip(_doubles(actual), _doubles(expected))]
+    return math.inf if any(map(math.isnan, gaps)) else max(gaps, default=0.0)
