@@ -40,6 +40,11 @@ def value_array(names: Iterable[str], sql_type: str = "double") -> Column:
     return F.expr(f"CAST(array({values}) AS ARRAY<{sql_type}>)")
 
 
+def double_array(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(double_literal, numbers))}) AS ARRAY<DOUBLE>)")
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings."""
     return F.expr(f"CAST(array({', '.join(map(text_literal, texts))}) AS ARRAY<STRING>)")

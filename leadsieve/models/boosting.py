@@ -10,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsieve.functions.columns import double_array, name_at
 from leadsieve.models.encoding import VECTOR, input_columns
 from leadsieve.models.forest import Forest, Node
-from leadsieve.operators.metrics import quality
-from leadsieve.rules import LABEL
+from leadsieve.operators.score_arrays import quality_by_position
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.scratch import scratch_path
 
@@ -27,9 +27,9 @@ def tree_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
     is_split = F.col("leftChild") >= 0
     # Spark's margin is half the log-odds.
-    log_odds = 2 * F.lit(booster.treeWeights)[F.col("tree_id")] * F.col("prediction")
+    log_odds = 2 * double_array(booster.treeWeights)[F.col("tree_id")] * F.col("prediction")
     node = F.struct(
-        F.when(is_split, F.lit(input_columns(model.stages))[F.col("split.featureIndex")]).alias("feature"),
+        F.when(is_split, name_at(input_columns(model), "split.featureIndex")).alias("feature"),
         F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
         F.when(is_split, F.col("leftChild")).alias("left_child"),
         F.when(is_split, F.col("rightChild")).alias("right_child"),
@@ -40,25 +40,17 @@ def tree_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return saved.groupBy("tree_id").agg(nodes_by_position["node"].alias("nodes"))
 
 
-def encoded_inputs(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
-    """The `keep` columns of each row and, as `inputs`, the array that the model's classifier sees."""
-    encoded = PipelineModel(model.stages[:-1]).transform(rows)
-    return encoded.select(*keep, vector_to_array(F.col(VECTOR)).alias("inputs"))
+def staged_quality(model: PipelineModel, vectors: DataFrame) -> DataFrame:
+    """For each `tree_count`, the `roc_auc` and `average_precision` of so many first trees on labelled vectors."""
+    forest = Forest.from_table(tree_table(vectors.sparkSession, model))
+    margins = _staged_margins(forest, input_columns(model), vector_to_array(F.col(VECTOR)))
+    stages = quality_by_position(vectors, margins)
+    return stages.select((F.col("position") + 1).alias("tree_count"), "roc_auc", "average_precision")
 
 
-def staged_quality(model: PipelineModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each group and `tree_count`, the `roc_auc` and `average_precision` of the model's first so many trees."""
-    forest = Forest.from_table(tree_table(rows.sparkSession, model))
-    margins = _staged_margins(forest, input_columns(model.stages), F.col("inputs"))
-    staged = encoded_inputs(model, rows, *by, LABEL).select(*by, LABEL, F.posexplode(margins).alias("stage", "score"))
-    return quality(staged, [*by, "stage"]).select(
-        *by, (F.col("stage") + 1).alias("tree_count"), "roc_auc", "average_precision"
-    )
-
-
-def best_tree_count(model: PipelineModel, valid: DataFrame) -> int:
-    """The number of trees with the highest ROC-AUC on these rows, the fewest on a tie; all if a class is absent."""
-    best = staged_quality(model, valid).dropna(subset="roc_auc").orderBy(F.desc("roc_auc"), "tree_count").first()
+def best_tree_count(model: PipelineModel, vectors: DataFrame) -> int:
+    """The number of trees with the highest ROC-AUC on these vectors, the fewest on a tie; all if a class is absent."""
+    best = staged_quality(model, vectors).dropna(subset="roc_auc").orderBy(F.desc("roc_auc"), "tree_count").first()
     return best.tree_count if best else model.stages[-1].getNumTrees
 
 

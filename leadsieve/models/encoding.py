@@ -5,10 +5,11 @@ text's score is a ridge regression of the label on its words and word pairs. Tre
 that matters and a slot in every row for every term that might; the score gives them all terms in one slot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -29,24 +30,40 @@ _FEWEST_TEXTS_PER_TERM = 10
 _RIDGE_PENALTY = 40.0
 
 
-def fit_encoding(train: DataFrame, text_columns: Sequence[str] = ()) -> list[Transformer]:
-    """Fit scaling, vocabularies and text scores on these rows, and return the stages that apply them."""
-    steps = {name: partial(_fit_text_score, train, name) for name in text_columns}
-    fitted = run_concurrently(train.sparkSession, steps | {"scaler": partial(Scaler.fit, train, NUMERIC_FEATURES)})
-    scaler, numeric = fitted.pop("scaler"), sorted(NUMERIC_FEATURES)
-
-    arrays = [f"{scaler.array_sql()} AS _scaled", *(f"{terms_sql(name)} AS _terms_{name}" for name in text_columns)]
-    numbers = [f"_scaled[{position}] AS {_INPUT_PREFIX}{name}" for position, name in enumerate(numeric)]
-    return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM (SELECT *, {', '.join(arrays)} FROM __THIS__)"),
-        *(stage for stages in fitted.values() for stage in stages),
-        VectorAssembler(inputCols=[_INPUT_PREFIX + name for name in (*numeric, *text_columns)], outputCol=VECTOR),
-    ]
-
-
-def input_columns(stages: Sequence[Transformer]) -> list[str]:
-    """The feature table's column behind each slot of the vector."""
-    assembler = next(stage for stage in stages if isinstance(stage, VectorAssembler))
+@dataclass(frozen=True)
+class Encoding:
+    """What was learned from the training rows: the scaling and, for each text column, the stages that score it."""
+
+    scaler: Scaler
+    text_stages: Mapping[str, list[Transformer]]
+
+    @classmethod
+    def fit(cls, train: DataFrame, text_columns: Sequence[str] = ()) -> "Encoding":
+        """Fit scaling, vocabularies and text scores on these rows."""
+        steps = {name: partial(_fit_text_score, train, name) for name in text_columns}
+        fitted = run_concurrently(train.sparkSession, steps | {"scaler": partial(Scaler.fit, train, NUMERIC_FEATURES)})
+        return cls(fitted.pop("scaler"), fitted)
+
+    def pipeline(self, text_columns: Sequence[str]) -> PipelineModel:
+        """The stages that add the vector of the numeric features and of these texts to feature rows."""
+        numeric = sorted(NUMERIC_FEATURES)
+        arrays = [f"{self.scaler.array_sql()} AS _scaled"]
+        arrays += [f"{terms_sql(name)} AS _terms_{name}" for name in text_columns]
+        numbers = [f"_scaled[{position}] AS {_INPUT_PREFIX}{name}" for position, name in enumerate(numeric)]
+        statement = f"SELECT *, {', '.join(numbers)} FROM (SELECT *, {', '.join(arrays)} FROM __THIS__)"
+        slots = [_INPUT_PREFIX + name for name in (*numeric, *text_columns)]
+        return PipelineModel(
+            [
+                SQLTransformer(statement=statement),
+                *(stage for name in text_columns for stage in self.text_stages[name]),
+                VectorAssembler(inputCols=slots, outputCol=VECTOR),
+            ]
+        )
+
+
+def input_columns(model: PipelineModel) -> list[str]:
+    """The feature table's column behind each slot of the model's vector."""
+    assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
     return [name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()]
 
 

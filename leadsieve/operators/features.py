@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.codes import any_flag_set, presence_flag
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import lookup, prefilter
 from leadsieve.rules import AVAILABILITY_FLAGS, MISSING_NOTE, TEACHER_ATTRIBUTES
-from leadsieve.sources.sizes import fits_broadcast
 
 # The number of feature rows that a row of one of the table's sources goes into.
 WEIGHT = "feature_rows"
@@ -33,11 +32,8 @@ def join_links(orders: DataFrame, links: DataFrame, missing_note: str | None = M
     becomes `missing_note` only afterwards, so it stays apart from a note that has this very text.
     """
     offers = available_links(links).selectExpr("order_id AS id", "teacher_id", "contact_result")
-    if fits_broadcast(orders) and not fits_broadcast(links):
-        # A few new orders against all links ever made: drop the other orders' links before they are shuffled.
-        offers = lookup(offers, orders.select("id"), ["id"], "left_semi")
     return (
-        lookup(offers, orders, ["id"], "inner", distinct=True)
+        lookup(prefilter(offers, orders, "id"), orders, ["id"], "inner", distinct=True, key_source=offers)
         .withColumn("contact_result", F.coalesce("contact_result", F.lit(missing_note)))
         .selectExpr(*orders.columns, "teacher_id", "contact_result")
     )

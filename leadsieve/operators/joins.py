@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows, and shuffle few rows that will not match."""
 
 import math
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.rules import SEED
 from leadsieve.session import shuffle_partitions
-from leadsieve.sources.sizes import fits_broadcast, source_bytes
+from leadsieve.sources.sizes import broadcast_threshold, fits_broadcast, source_bytes
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -20,6 +20,9 @@ _SAMPLED_BYTES_PER_PARTITION = 128 * 1024
 _MOST_SALTED_KEYS = 100
 _PIECES_PER_PARTITION = 8
 
+# A word of 64 bits and its number.
+_BYTES_PER_BITMAP_WORD = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -58,6 +61,21 @@ def lookup(
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows less most of those whose integer key the table lacks, without shuffling the rows.
+
+    The table's keys are folded into a bitmap that is no larger than the broadcast threshold, however many they are.
+    Keys that share a bit only let more rows through; at the default threshold there are 40 million bits.
+    """
+    words = broadcast_threshold(rows.sparkSession) // _BYTES_PER_BITMAP_WORD
+    if words < 1 or fits_broadcast(rows):
+        return rows
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(words)), F.pmod(F.col(key), F.lit(64)).cast("int")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(one_bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """Hashes of the keys that would fill more than half a shuffle partition, with the pieces to cut each into."""
     partitions = shuffle_partitions(rows.sparkSession)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.arithmetic import ratio_or_zero
 from leadsieve.functions.codes import label_from_status
+from leadsieve.functions.columns import double_array
 from leadsieve.operators.ranking import place_in_report, running_totals, with_places
 from leadsieve.operators.sketches import QUANTILE_ACCURACY
 from leadsieve.rules import DECISION_THRESHOLD, LABEL
@@ -128,9 +129,9 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Each class is replaced by a thousand evenly spaced quantiles. That moves its distribution by at most 0.0005 in
     rank, plus the error of the quantile summary, wherever the scores crowd.
     """
-    middles = "array(" + ", ".join(f"{(index + 0.5) / _QUANTILE_POINTS}D" for index in range(_QUANTILE_POINTS)) + ")"
+    middles = double_array((index + 0.5) / _QUANTILE_POINTS for index in range(_QUANTILE_POINTS))
     classes = scored.groupBy(*by, LABEL).agg(
-        F.count("*").alias("rows"), F.percentile_approx("score", F.expr(middles), QUANTILE_ACCURACY).alias("points")
+        F.count("*").alias("rows"), F.percentile_approx("score", middles, QUANTILE_ACCURACY).alias("points")
     )
     is_paid = F.col(LABEL) == 1
     points = classes.select("*", F.explode("points").alias("score")).groupBy(*by, "score").agg(

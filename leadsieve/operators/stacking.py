@@ -7,7 +7,7 @@ generates is too long for the JVM to compile, and it runs ten times slower.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import per_column, value_array
@@ -29,16 +29,16 @@ def stack_numbers(
     return values.union(positions.selectExpr("int(id)", f"CAST(NULL AS {value_type})", "0L"))
 
 
-def stack_by_type(rows: DataFrame) -> list[DataFrame]:
-    """For each type among the columns, the non-null values of that type: their column's `position` and the `value`."""
+def stack_by_type(rows: DataFrame, *keep: Column) -> list[DataFrame]:
+    """For each type among the columns, one row per non-null `value` of it, with its column's `position` and `keep`."""
     by_type = defaultdict(dict)
     for position, (name, sql_type) in enumerate(rows.dtypes):
         by_type[sql_type][name] = position
 
     def stack(sql_type: str, positions: dict[str, int]) -> DataFrame:
-        values = rows.select(F.posexplode(value_array(positions, sql_type)).alias("slot", "value"))
-        position = f"array({', '.join(map(str, positions.values()))})[slot] AS position"
-        return values.where("value IS NOT NULL").selectExpr(position, "value")
+        values = rows.select(*keep, F.posexplode(value_array(positions, sql_type)).alias("position", "value"))
+        position_in_table = F.expr(f"array({', '.join(map(str, positions.values()))})[position]")
+        return values.where("value IS NOT NULL").withColumn("position", position_in_table)
 
     return [stack(sql_type, positions) for sql_type, positions in by_type.items()]
 

@@ -3,9 +3,12 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from leadsieve.functions.columns import quoted
+from leadsieve.functions.columns import name_at, quoted
+from leadsieve.operators.stacking import stack_by_type
+from leadsieve.operators.unions import union_all
 
 # An export marks the copy of a column by a suffix after one of these, as in `rating.1` or `rating__1`.
 SUFFIX_SEPARATORS = (".", "__")
@@ -18,16 +21,16 @@ def twin_groups(rows: DataFrame, key: str) -> list[list[str]]:
     to its row's `key`. Only columns that share a fingerprint are then compared row by row, with the first of them.
     """
     types = {field.name: field.dataType for field in rows.schema}
-    fingerprints = rows.selectExpr(*(_fingerprint(name, types[name], key) for name in types)).first()
+    fingerprints = _fingerprints(rows, key)
     by_fingerprint = defaultdict(list)
-    for name, fingerprint in zip(types, fingerprints):
-        by_fingerprint[fingerprint].append(name)
+    for position, name in enumerate(types):
+        by_fingerprint[fingerprints.get(position)].append(name)
 
     groups, candidates = [], list(by_fingerprint.values())
     while candidates := [names for names in candidates if len(names) > 1]:
-        pairs = [(first, other) for first, *others in candidates for other in others]
-        mismatches = rows.selectExpr(*(f"count_if(NOT ({_equal(*pair, types)}))" for pair in pairs)).first()
-        refuted = {other for (_, other), count in zip(pairs, mismatches) if count}
+        equalities = {other: _equal(first, other, types) for first, *others in candidates for other in others}
+        verdicts = rows.selectExpr(f"posexplode(array({', '.join(equalities.values())})) AS (position, equal)")
+        refuted = {name for (name,) in verdicts.where("NOT equal").distinct().select(name_at(equalities)).collect()}
         groups += [[name for name in names if name not in refuted] for names in candidates]
         candidates = [[name for name in names if name in refuted] for names in candidates]
     return [names for names in groups if len(names) > 1]
@@ -43,10 +46,16 @@ def drop_repeated_columns(rows: DataFrame, key: str) -> DataFrame:
     return rows.drop(*repeated_columns(twin_groups(rows, key)))
 
 
-def _fingerprint(name: str, data_type: DataType, key: str) -> str:
-    value = f"CAST({quoted(name)} AS DOUBLE)" if isinstance(data_type, NumericType) else quoted(name)
-    # Signed 32-bit terms keep the sum within 64 bits, where a sum of 64-bit hashes would overflow at once.
-    return f"try_sum(hash({quoted(key)}, {value}))"
+def _fingerprints(rows: DataFrame, key: str) -> dict[int, int]:
+    """The fingerprint at each column position. A column without values has none."""
+
+    def terms(values: DataFrame) -> DataFrame:
+        value = "double(value)" if isinstance(values.schema["value"].dataType, NumericType) else "value"
+        # Signed 32-bit terms keep the sum within 64 bits, where a sum of 64-bit hashes would overflow at once.
+        return values.selectExpr("position", f"hash(row_key, {value}) AS term")
+
+    stacked = stack_by_type(rows, F.col(quoted(key)).alias("row_key"))
+    return dict(union_all(map(terms, stacked)).groupBy("position").agg(F.try_sum("term")).collect())
 
 
 def _equal(first: str, other: str, types: dict[str, DataType]) -> str:

@@ -1,6 +1,6 @@
 """How much a DataFrame reads, from the file sizes that Spark has already listed. Nothing here runs a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -9,10 +9,15 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes. It is negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that the rows are made from is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether all that the rows are made from is within the broadcast threshold.
 
     This bounds rows that were only filtered, labelled or aggregated on their way from the files. Rows that were
     multiplied must be stored first.
     """
-    return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return source_bytes(rows) <= broadcast_threshold(rows.sparkSession)

@@ -46,8 +46,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Makes small tables take the paths of large ones: nothing is broadcast and shuffles keep all their partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Makes small tables take the paths of large ones: none is broadcast and shuffles keep all their partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "64b")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
 

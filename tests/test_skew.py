@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import lookup, prefilter
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
 from leadsieve.sources.literals import small_table
@@ -57,6 +57,16 @@ def test_a_lookup_broadcasts_only_within_the_threshold(skewed_rows, names, confi
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_prefilter_drops_most_other_rows_and_never_a_match(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    draw = random.Random(1)
+    keys = [-(2**63), 2**63 - 1, -1, 0, 63, 64, *(draw.randrange(-(2**40), 2**40) for _ in range(3_000))]
+    rows = small_table(spark, zip(keys), "key bigint")
+    kept = {key for (key,) in rows_of(prefilter(rows, small_table(spark, zip(keys[:100]), "key bigint"), "key"))}
+    assert set(keys[:100]) <= kept and len(kept) < 300
+    assert_rows(prefilter(rows, spark.range(100_000).toDF("key"), "key"), zip(keys))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_carry_over_from_range_to_range(spark):
     draw = random.Random(1)
