@@ -62,7 +62,7 @@ def link_retention(links: DataFrame, orders: DataFrame) -> DataFrame:
     """The number and percentage of link rows left after each cleaning stage and after the join to the orders."""
     kept_orders = valid_originals(orders).selectExpr("id AS order_id").distinct().withColumn("kept", F.lit(True))
     checked = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"), "teacher_id")
-    matched = lookup(checked, kept_orders, ["order_id"], key_source=links)
+    matched = lookup(checked, kept_orders, ["order_id"], row_keys=links)
     return _retention(matched, {"available": F.col("available"), "matched": F.col("kept").isNotNull()})
 
 

@@ -38,7 +38,7 @@ def chain_ends(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.selectExpr("id AS reached", "outcome", "end_id", "hops AS further_hops")
-    joined = lookup(open_walks.selectExpr("id", "end_id AS reached", "hops"), onward, ["reached"], spread_by=["id"])
+    joined = lookup(open_walks.selectExpr("id", "end_id AS reached", "hops"), onward, ["reached"])
     return joined.selectExpr(
         "id",
         "IF(end_id IS NULL, 'orphan', outcome) AS outcome",

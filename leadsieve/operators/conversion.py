@@ -1,14 +1,14 @@
 """Paid shares of orders by any grouping. An order counts once per group, however many rows it has there."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import per_column
 from leadsieve.functions.text import distinct_words
-from leadsieve.operators.features import available_links, join_links
-from leadsieve.operators.folding import distinct_folded_orders
+from leadsieve.operators.features import FeatureSources, available_links
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.unions import union_labelled
 from leadsieve.rules import LABEL
@@ -37,15 +37,15 @@ def segment_conversion(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_lift(paid_shares(segments, ["column_name", "segment"]), orders)
 
 
-def word_conversion(orders: DataFrame, links: DataFrame) -> DataFrame:
-    """Paid share and lift for each `word` of each text feature, among the raw orders that reach the feature table.
+def word_conversion(sources: FeatureSources) -> DataFrame:
+    """Paid share and lift for each `word` of each text feature, among the orders that reach the feature table.
 
     Purposes are taken from the orders and notes from the links, so no purpose is split once per teacher.
     """
-    purposes = stored(distinct_folded_orders(orders, ["purpose"]))
-    served_ids = available_links(links).selectExpr("order_id AS id").distinct()
+    purposes = stored(sources.orders.select("id", LABEL, "purpose"))
+    served_ids = available_links(sources.links).selectExpr("order_id AS id").distinct()
     served = lookup(purposes, served_ids, ["id"], "left_semi")
-    notes = join_links(purposes.select("id", LABEL).distinct(), links)
+    notes = replace(sources, orders=purposes.select("id", LABEL).distinct()).offers()
 
     def shares(rows: DataFrame, column: str) -> DataFrame:
         texts = rows.select("id", LABEL, column).distinct()

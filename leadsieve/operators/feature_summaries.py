@@ -49,15 +49,16 @@ def chi2_matrix(sources: FeatureSources, bins: int = BINS) -> DataFrame:
     """
     order_columns = (*NUMERIC_ORDER_FEATURES, LABEL)
     orders = stored(sources.orders.selectExpr("id", *order_columns))
-    pairs = stored(replace(sources, orders=orders).weighted_links.select("id", "teacher_id"))
+    teachers = sources.teachers.withColumnRenamed("id", "teacher_id")
+    pairs = stored(replace(sources, orders=orders, order_ids=orders).weighted_links.select("id", "teacher_id"))
 
-    def binned(rows: DataFrame, key: str, columns: tuple[str, ...], name: str) -> DataFrame:
-        paired_rows = rows.join(pairs.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
-        return rows.select(F.col("id").alias(key), fit_bins(paired_rows, columns, bins).alias(name))
+    paired_orders = lookup(orders, pairs.select("id").distinct(), ["id"], "left_semi")
+    paired_teachers = teachers.join(pairs.select("teacher_id").distinct(), "teacher_id", "left_semi")
+    order_bins = orders.select("id", fit_bins(paired_orders, order_columns, bins).alias("of_order"))
+    teacher_bins = teachers.select("teacher_id", fit_bins(paired_teachers, TEACHER_FEATURES, bins).alias("of_teacher"))
 
-    joined = lookup(pairs, binned(orders, "id", order_columns, "order_bins"), ["id"], "inner")
-    teachers = binned(sources.teachers, "teacher_id", TEACHER_FEATURES, "teacher_bins")
-    joined = lookup(joined, teachers, ["teacher_id"], key_source=pairs)
+    joined = lookup(pairs, order_bins, ["id"], "inner", table_keys=orders)
+    joined = lookup(joined, teacher_bins, ["teacher_id"], row_keys=pairs)
     unknown_teacher = F.lit(bytes([NO_BIN] * len(TEACHER_FEATURES)))
-    row_bins = joined.select(F.concat("order_bins", F.coalesce("teacher_bins", unknown_teacher)).alias("bins"))
+    row_bins = joined.select(F.concat("of_order", F.coalesce("of_teacher", unknown_teacher)).alias("bins"))
     return chi2_of_bins(row_bins, (*order_columns, *TEACHER_FEATURES), bins)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.codes import any_flag_set, presence_flag
-from leadsieve.operators.joins import lookup, prefilter
+from leadsieve.operators.joins import lookup, sift
 from leadsieve.rules import AVAILABILITY_FLAGS, MISSING_NOTE, TEACHER_ATTRIBUTES
+from leadsieve.sources.sizes import fits_broadcast
 
 # The number of feature rows that a row of one of the table's sources goes into.
 WEIGHT = "feature_rows"
@@ -25,24 +26,12 @@ def available_links(links: DataFrame) -> DataFrame:
     return links.where(any_flag_set(AVAILABILITY_FLAGS))
 
 
-def join_links(orders: DataFrame, links: DataFrame, missing_note: str | None = MISSING_NOTE) -> DataFrame:
-    """One row per order row and distinct available (`teacher_id`, `contact_result`) of its id.
-
-    These are the feature rows without the teacher's attributes, which is all that many jobs need. A missing note
-    becomes `missing_note` only afterwards, so it stays apart from a note that has this very text.
-    """
-    offers = available_links(links).selectExpr("order_id AS id", "teacher_id", "contact_result")
-    return (
-        lookup(prefilter(offers, orders, "id"), orders, ["id"], "inner", distinct=True, key_source=offers)
-        .withColumn("contact_result", F.coalesce("contact_result", F.lit(missing_note)))
-        .selectExpr(*orders.columns, "teacher_id", "contact_result")
-    )
-
-
 @dataclass(frozen=True)
 class FeatureSources:
     """What the feature table is made of: distinct prepared orders, labelled or not, prepared teachers and raw links.
 
+    `order_ids` is any cheap DataFrame with the `id` of each order, such as the raw rows that they were prepared from.
+
     The table repeats an order for each of its links and a teacher for each of theirs. The statistics of a column
     are therefore those of its source with every row weighted, and need neither the wide join nor a pass over it.
     """
@@ -50,27 +39,42 @@ class FeatureSources:
     orders: DataFrame
     teachers: DataFrame
     links: DataFrame
+    order_ids: DataFrame
+
+    def offers(self) -> DataFrame:
+        """The feature rows without the teacher's attributes, which is all that many jobs need.
+
+        A missing note is filled after repeats are removed, so it stays apart from a note that has the filling text.
+        """
+        joined = self._join_links(self.orders, table_keys=self.order_ids)
+        return joined.fillna(MISSING_NOTE, ["contact_result"])
 
     def rows(self) -> DataFrame:
         """The feature rows. Orders without an available teacher give none, and an unknown teacher gives nulls."""
-        offers, teachers = join_links(self.orders, self.links), self.teachers.withColumnRenamed("id", "teacher_id")
-        joined = lookup(offers, teachers, ["teacher_id"], key_source=available_links(self.links))
+        offers, teachers = self.offers(), self.teachers.withColumnRenamed("id", "teacher_id")
+        joined = lookup(offers, teachers, ["teacher_id"], row_keys=available_links(self.links))
         return joined.selectExpr(*dict.fromkeys([*offers.columns, *teachers.columns]))
 
     @cached_property
     def weighted_links(self) -> DataFrame:
         """The distinct available links of the orders, notes unfilled, each with its number of `feature_rows`."""
-        versions = self.orders.groupBy("id").agg(F.count("*").alias(WEIGHT))
-        return join_links(versions, self.links, missing_note=None)
+        return self._join_links(self.orders.groupBy("id").agg(F.count("*").alias(WEIGHT)))
 
     @cached_property
     def weighted_orders(self) -> DataFrame:
         """Every order row with its number of `feature_rows`, which is 0 if no teacher is available for it."""
         link_counts = self.weighted_links.groupBy("id").agg(F.count("*").alias(WEIGHT))
-        return self.orders.join(link_counts, "id", "left").fillna(0, [WEIGHT])
+        return lookup(self.orders, link_counts, ["id"], row_keys=self.order_ids).fillna(0, [WEIGHT])
 
     @cached_property
     def weighted_teachers(self) -> DataFrame:
         """Every `teacher_id` that has `feature_rows`, with their number and the attributes, null if unknown."""
         row_counts = self.weighted_links.groupBy("teacher_id").agg(F.sum(WEIGHT).alias(WEIGHT))
         return row_counts.join(self.teachers.withColumnRenamed("id", "teacher_id"), "teacher_id", "left")
+
+    def _join_links(self, orders: DataFrame, table_keys: DataFrame | None = None) -> DataFrame:
+        """One row per given row and distinct available (`teacher_id`, `contact_result`) of its `id`."""
+        links = available_links(self.links).selectExpr("order_id AS id", "teacher_id", "contact_result")
+        candidates = links if fits_broadcast(links) else sift(links, self.order_ids, "id")[0]
+        joined = lookup(candidates, orders, ["id"], "inner", distinct=True, table_keys=table_keys)
+        return joined.selectExpr(*orders.columns, "teacher_id", "contact_result")

@@ -35,7 +35,7 @@ def propagate_label(orders: DataFrame) -> DataFrame:
     """Each distinct valid row, original or duplicate, with its `order_group`, `own_paid` and its group's label."""
     valid, group = orders.where(passes_checks()), order_group().alias("order_group")
     members = distinct_rows(valid, "id", "original_order_id", group, own_label().alias("own_paid"))
-    labelled = lookup(members, _paid_groups(orders, "order_group"), ["order_group"], key_source=valid.select(group))
+    labelled = lookup(members, _paid_groups(orders, "order_group"), ["order_group"], row_keys=valid.select(group))
     return labelled.fillna(0, [LABEL]).select(*members.columns, LABEL)
 
 
@@ -43,7 +43,7 @@ def fold_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES, ove
     """The id, the features and the group's label of each distinct valid original row."""
     originals = valid_originals(orders)
     versions = distinct_rows(originals, "id", *(order_feature(name, overflow) for name in features))
-    return _prepared(lookup(versions, _paid_groups(orders, "id"), ["id"], key_source=originals))
+    return _prepared(lookup(versions, _paid_groups(orders, "id"), ["id"], row_keys=originals))
 
 
 def distinct_folded_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES) -> DataFrame:
@@ -92,5 +92,5 @@ def lost_payments(orders: DataFrame) -> DataFrame:
         .when(~F.col("target_is_original"), "original_is_duplicate")
         .when(~F.col("target_passes"), "original_filtered")
     )
-    traced = lookup(payments, targets, ["order_group"], key_source=paid_rows)
+    traced = lookup(payments, targets, ["order_group"], row_keys=paid_rows)
     return traced.select("id", "order_group", reason.alias("reason")).dropna(subset="reason")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows, and shuffle few rows that will not match."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,6 @@ from leadsieve.sources.sizes import broadcast_threshold, fits_broadcast, source_
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-_SALT = "_salt"
-
 # The sample holds some hundred rows for each shuffle partition, which is enough to see a key that would fill one.
 _SAMPLED_BYTES_PER_PARTITION = 128 * 1024
 _MOST_SALTED_KEYS = 100
@@ -31,49 +29,53 @@ def lookup(
     how: JoinType = "left",
     *,
     distinct: bool = False,
-    key_source: DataFrame | None = None,
-    spread_by: Sequence[str] = ("*",),
+    row_keys: DataFrame | None = None,
+    table_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
+    """Join `rows`, in which one key may be very frequent, to a `table`. With `distinct`, copies of a row count once.
 
-    A table that passes the size check is broadcast. Otherwise the rows of each frequent key are dealt out to
-    several tasks by a hash of their `spread_by` columns, and its table rows are copied to each. The hash depends on
-    content alone, so a retried task sends every row to the same place. What is left of the skew, such as exact
-    copies of a row, is split by adaptive execution. With `distinct`, such copies count once.
+    A table that passes the size check is broadcast. Otherwise the rows of each frequent key are dealt out to several
+    tasks, and its table rows are copied to each. What is left of the skew is split by adaptive execution.
 
-    Frequent keys are looked for in `key_source`: any DataFrame with the same key columns, distributed about as in
-    `rows`, that is cheaper to compute. It affects the balance of the tasks and never the result.
+    Frequent keys are looked for in a sample of the rows, or of `row_keys`: a DataFrame that is cheaper to compute
+    and has about the same distribution of keys. The table is taken to have few rows per key, unless an inner join
+    is given such `table_keys` for it. Both affect the balance of the tasks and never the result.
     """
+    if table_keys is not None and how != "inner":
+        raise ValueError("Only an inner join can deal out the rows of its table")
     keys = list(keys)
     if fits_broadcast(table):
         return (rows.distinct() if distinct else rows).join(F.broadcast(table), keys, how)
-    pieces_by_hash = _frequent_keys(rows if key_source is None else key_source, keys)
-    if not pieces_by_hash:
-        # Where no key is frequent no row is, so one shuffle by key can serve both the removal of copies and the join.
-        return (rows.repartition(*keys).distinct() if distinct else rows).join(table, keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    piece_counts = F.map_from_arrays(F.lit(list(pieces_by_hash)), F.lit(list(pieces_by_hash.values())))
-    pieces = F.when(key_hash.isin(*pieces_by_hash), piece_counts[key_hash]).otherwise(1)
-    piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)).otherwise(0)
-    dealt = (rows.distinct() if distinct else rows).withColumn(_SALT, piece)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    row_pieces = _frequent_keys(rows if row_keys is None else row_keys, keys)
+    table_pieces = {} if table_keys is None else _frequent_keys(table_keys, keys)
+    if distinct:
+        # Where no key is frequent no row is, so one shuffle by key can serve both the removal of copies and the join.
+        rows = (rows if row_pieces else rows.repartition(*keys)).distinct()
+    salts = []
+    if row_pieces:
+        salts.append("_row_salt")
+        rows, table = _deal_and_copy(rows, table, keys, row_pieces, salts[-1])
+    if table_pieces:
+        salts.append("_table_salt")
+        table, rows = _deal_and_copy(table, rows, keys, table_pieces, salts[-1])
+    return rows.join(table, keys + salts, how).drop(*salts)
 
 
-def prefilter(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows less most of those whose integer key the table lacks, without shuffling the rows.
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer key may be in the table and those whose key surely is not, without shuffling any.
 
     The table's keys are folded into a bitmap that is no larger than the broadcast threshold, however many they are.
-    Keys that share a bit only let more rows through; at the default threshold there are 40 million bits.
+    Keys that share a bit only put more rows in the first part; at the default threshold there are 40 million bits.
     """
     words = broadcast_threshold(rows.sparkSession) // _BYTES_PER_BITMAP_WORD
-    if words < 1 or fits_broadcast(rows):
-        return rows
+    if words < 1:
+        return rows, rows.limit(0)
     word, bit = F.pmod(F.shiftright(key, 6), F.lit(words)), F.pmod(F.col(key), F.lit(64)).cast("int")
     one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(one_bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    bitmap = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(one_bit).alias("_bits")))
+    bit_is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(bitmap, bit_is_set, "left_semi"), rows.join(bitmap, bit_is_set, "left_anti")
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
@@ -88,3 +90,19 @@ def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
         for key_hash, count in counts.items()
         if count > max(partition_rows / 2, 1)
     }
+
+
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, keys: list[str], pieces_by_hash: Mapping[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `salt`: one of its key's pieces for each dealt row, and all of them for each copied row.
+
+    A row's piece depends on its content alone, so a retried task sends every row to the same place.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(dealt.schema[key].dataType) for key in keys))
+    piece_counts = F.map_from_arrays(F.lit(list(pieces_by_hash)), F.lit(list(pieces_by_hash.values())))
+    pieces = F.when(key_hash.isin(*pieces_by_hash), piece_counts[key_hash]).otherwise(1)
+    return (
+        dealt.withColumn(salt, F.when(pieces > 1, F.pmod(F.hash("*"), pieces)).otherwise(0)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -12,7 +12,7 @@ from leadsieve.functions.arithmetic import ratio_or_zero
 from leadsieve.functions.codes import label_from_status
 from leadsieve.functions.columns import double_array
 from leadsieve.operators.ranking import place_in_report, running_totals, with_places
-from leadsieve.operators.sketches import QUANTILE_ACCURACY
+from leadsieve.operators.sketches import QUANTILE_ACCURACY, merge_group
 from leadsieve.rules import DECISION_THRESHOLD, LABEL
 
 _QUANTILE_POINTS = 1_000
@@ -76,9 +76,12 @@ def _roc_auc() -> Column:
     return F.try_divide(F.sum(F.col("unpaid") * outranking), F.sum("paid").cast("double") * F.sum("unpaid"))
 
 
-def histogram_quality(histogram: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """The result of `quality` from a `score_histogram`."""
-    steps = running_totals(histogram, by, [F.desc("score")], ["paid", "unpaid"])
+def quality(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Exact `roc_auc` and `average_precision`, and the counts, precision and F1 of the paid class at the threshold.
+
+    ROC-AUC is null if a class is absent, and average precision if no row is paid.
+    """
+    steps = running_totals(score_histogram(scored, by), by, [F.desc("score")], ["paid", "unpaid"])
     precision_here = F.col("running_paid") / (F.col("running_paid") + F.col("running_unpaid"))
     predicted = (F.col("score") > threshold).cast("int")
     measures = steps.groupBy(*by).agg(
@@ -93,14 +96,6 @@ def histogram_quality(histogram: DataFrame, by: Sequence[str], threshold: float
     return measures.select("*", *precision_and_f1())
 
 
-def quality(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """Exact `roc_auc` and `average_precision`, and the counts, precision and F1 of the paid class at the threshold.
-
-    ROC-AUC is null if a class is absent, and average precision if no row is paid.
-    """
-    return histogram_quality(score_histogram(scored, by), by, threshold)
-
-
 def rank_by_roc_auc(qualities: DataFrame, name: str) -> DataFrame:
     """Add the `place` of each model or scorer: best ROC-AUC first, those without one last, ties by `name`."""
     return qualities.withColumn("place", place_in_report(F.desc_nulls_last("roc_auc"), name))
@@ -130,19 +125,16 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     rank, plus the error of the quantile summary, wherever the scores crowd.
     """
     middles = double_array((index + 0.5) / _QUANTILE_POINTS for index in range(_QUANTILE_POINTS))
-    classes = scored.groupBy(*by, LABEL).agg(
+    parts = scored.groupBy(*by, LABEL, merge_group()).agg(
         F.count("*").alias("rows"), F.percentile_approx("score", middles, QUANTILE_ACCURACY).alias("points")
     )
-    is_paid = F.col(LABEL) == 1
-    points = classes.select("*", F.explode("points").alias("score")).groupBy(*by, "score").agg(
-        F.count_if(is_paid).alias("paid"),
-        F.count_if(~is_paid).alias("unpaid"),
-        F.max(F.when(is_paid, F.col("rows")).otherwise(0)).alias("paid_rows"),
-        F.max(F.when(~is_paid, F.col("rows")).otherwise(0)).alias("unpaid_rows"),
+    # Every point weighs as much as all rows of its part, which scales both classes alike and keeps the sums whole.
+    points = parts.select("*", F.explode("points").alias("score")).groupBy(*by, "score").agg(
+        F.sum(F.col("rows") * F.col(LABEL)).alias("paid"), F.sum(F.col("rows") * (1 - F.col(LABEL))).alias("unpaid")
     )
     steps = points.withColumn("running_paid", F.sum("paid").over(Window.partitionBy(*by).orderBy(F.desc("score"))))
     return steps.groupBy(*by).agg(
-        F.max("paid_rows").alias("paid_rows"),
-        F.max("unpaid_rows").alias("unpaid_rows"),
+        F.expr(f"sum(paid) DIV {_QUANTILE_POINTS} AS paid_rows"),
+        F.expr(f"sum(unpaid) DIV {_QUANTILE_POINTS} AS unpaid_rows"),
         _roc_auc().alias("roc_auc_estimate"),
     )

@@ -20,7 +20,7 @@ _REGISTER_BITS = 14
 _SKETCHES_PER_MERGE = 512
 
 
-def _merge_group() -> Column:
+def merge_group() -> Column:
     """Sketches are merged in two steps, so that no task receives one from each of a million scan tasks."""
     return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group")
 
@@ -28,7 +28,7 @@ def _merge_group() -> Column:
 def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
     """The exact `filled_count` of every column and a HyperLogLog `distinct_estimate` of its non-null values."""
     hashes = union_all(values.withColumn("value", F.xxhash64("value")) for values in stack_by_type(rows))
-    partial = hashes.groupBy("position", _merge_group()).agg(
+    partial = hashes.groupBy("position", merge_group()).agg(
         F.count("*").alias("filled"), F.hll_sketch_agg("value", _REGISTER_BITS).alias("sketch")
     )
     estimates = partial.groupBy("position").agg(
@@ -62,7 +62,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     tracked = int(16 / share)
     sketch = F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked})").alias("sketch")
-    partial = rows.dropna(subset=column).groupBy(_merge_group()).agg(F.count("*").alias("rows"), sketch)
+    partial = rows.dropna(subset=column).groupBy(merge_group()).agg(F.count("*").alias("rows"), sketch)
     # Grouping by a constant gives no row for no input, where a plain aggregate would fail to combine no sketches.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")

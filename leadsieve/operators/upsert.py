@@ -1,76 +1,83 @@
-"""A Parquet table that takes upserts and rewrites only the partitions that they touch."""
+"""A Parquet table that takes upserts at a cost that follows the size of the changes.
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+Late edits touch every part of a large table, so rewriting the affected files would rewrite it all for each batch.
+A merge therefore stores only its own rows, and reading applies them to the last full snapshot. When they have grown
+to a good part of that snapshot, a new one is written.
+"""
 
-from leadsieve.operators.joins import lookup
-from leadsieve.sources.filesystem import child, is_complete, list_names
-from leadsieve.sources.versions import complete_versions, next_version, version_path
-
-_PARTITION = "key_range"
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 
-def id_ranges(key: str, ids_per_range: int = 1_000_000, partitions: int = 4096) -> Column:
-    """Partitions that keep consecutive ids together, so new ids touch few, and whose number is bounded for any ids."""
-    return F.pmod(F.call_function("div", F.col(key), F.lit(ids_per_range)), F.lit(partitions))
+from leadsieve.operators.joins import sift
+from leadsieve.sources.filesystem import child
+from leadsieve.sources.sizes import source_bytes
+from leadsieve.sources.versions import complete_versions, read_versions, write_version
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every merge writes the partitions that it touches as a new version, and a partition's newest copy counts.
+    """A table with an integer `key`. One job writes at a time, and every merge takes effect whole or not at all.
 
-    `partition` is an integer expression over the `keys` with a bounded number of values. One job writes at a time.
+    `combine` reduces any rows of each key, stored or new, to the key's current rows. It must give the same whether
+    it sees them at once or in steps. A snapshot is due when the changes reach `snapshot_share` of the last one.
     """
 
     spark: SparkSession
     location: str
-    schema: StructType
-    keys: Sequence[str]
-    partition: Column
+    schema: str
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+    snapshot_share: float = 0.5
 
     def exists(self) -> bool:
-        """Whether a merge has ever been completed."""
-        return bool(complete_versions(self.spark, self.location))
+        """Whether the table has been created."""
+        return bool(complete_versions(self.spark, self._snapshots))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._current_folders().values())
+    def create(self, rows: DataFrame, version: int = 0) -> None:
+        """Store rows that are already combined as the first snapshot. An existing table is left alone."""
+        if not self.exists():
+            write_version(rows, self._snapshots, version)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, version: int | None = None
-    ) -> None:
-        """Replace the stored rows of every changed key, all at once or not at all.
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Combine the changes with the stored rows of their keys, creating the table if need be.
 
-        The new rows are the changes, or what `combine` makes of them together with the stored rows of their keys.
-        A `version` that is already complete is not merged again, so a stream can pass its batch number and repeat
-        a batch without harm. The changes are read several times.
+        A `version` that the table has reached is not merged again, so a stream can pass its batch number and repeat
+        a batch without harm.
         """
-        target = version_path(self.location, next_version(self.spark, self.location) if version is None else version)
-        if is_complete(self.spark, target):
+        written = [*complete_versions(self.spark, self._snapshots), *complete_versions(self.spark, self._changes)]
+        if not written:
+            self.create(self.combine(changes), version or 0)
             return
-        folders = self._current_folders()
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()] if folders else []
-        current = self._read([folders[partition] for partition in touched if partition in folders])
-
-        changed_keys = changes.select(*self.keys).distinct()
-        unchanged = lookup(current, changed_keys, self.keys, "left_anti").withColumn(_PARTITION, self.partition)
-        if combine:
-            changes = combine(changes.unionByName(lookup(current, changed_keys, self.keys, "left_semi")))
-        # The unchanged rows already lie partition by partition. Only the new ones are regrouped to make few files.
-        new_rows = changes.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        writer = new_rows.unionByName(unchanged).write.partitionBy(_PARTITION)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
-
-    def _current_folders(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix(f"{_PARTITION}=")): child(version, name)
-            for version in complete_versions(self.spark, self.location)
-            for name in list_names(self.spark, version)
-        }
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
+        version = max(written) + 1 if version is None else version
+        if version > max(written):
+            write_version(self.combine(changes), self._changes, version)
+            snapshot, pending = self._parts()
+            if source_bytes(pending) >= self.snapshot_share * source_bytes(snapshot):
+                write_version(self.read(), self._snapshots, version)
+
+    def read(self) -> DataFrame:
+        """The current rows. Those of the snapshot whose keys have not changed since are not shuffled."""
+        snapshot, pending = self._parts()
+        if not pending.inputFiles():
+            return snapshot
+        touched, untouched = sift(snapshot, pending, self.key)
+        return untouched.unionByName(self.combine(touched.unionByName(pending)))
+
+    @property
+    def _snapshots(self) -> str:
+        return child(self.location, "snapshots")
+
+    @property
+    def _changes(self) -> str:
+        return child(self.location, "changes")
+
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        """The last snapshot, and the changes that came after it."""
+        last = complete_versions(self.spark, self._snapshots)[-1:]
+        later = [number for number in complete_versions(self.spark, self._changes) if number > last[0]]
+        return (
+            read_versions(self.spark, self._snapshots, self.schema, last),
+            read_versions(self.spark, self._changes, self.schema, later),
+        )

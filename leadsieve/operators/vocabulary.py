@@ -35,7 +35,7 @@ def encode_texts(rows: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, s
     )
     known_terms = vocabulary.select("column_name", "term", F.col("term").alias("known_term"))
     encodings = stored(
-        lookup(terms, known_terms, ["column_name", "term"], spread_by=["_digest"])
+        lookup(terms, known_terms, ["column_name", "term"])
         .groupBy("column_name", "_digest")
         .agg(
             F.sort_array(F.collect_list("known_term")).alias("_known"),
@@ -47,7 +47,7 @@ def encode_texts(rows: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, s
     encoded = digests.withColumn("unknown_terms", F.lit(0))
     for name, output in outputs.items():
         of_column = encodings.where(F.col("column_name") == name).drop("column_name").withColumnRenamed("_digest", name)
-        encoded = lookup(encoded, of_column, [name], key_source=digests).withColumns(
+        encoded = lookup(encoded, of_column, [name], row_keys=digests).withColumns(
             {output: F.coalesce("_known", F.array()), "unknown_terms": F.expr("unknown_terms + coalesce(_unknown, 0)")}
         )
         encoded = encoded.drop(name, "_known", "_unknown")

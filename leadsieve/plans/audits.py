@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import audits, feature_summaries
-from leadsieve.operators.features import join_links
 from leadsieve.operators.folding import distinct_folded_orders, fold_orders
 from leadsieve.operators.orders import own_label, passes_checks
 from leadsieve.operators.profile import class_balance
@@ -59,10 +58,10 @@ def joined_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Show the share of paid rows before folding, after folding and after the joins."""
-    orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
+    orders = read_table(spark, folder, LESSON_ORDERS)
     stages = {
         "before_folding": distinct_rows(orders.where(passes_checks()), own_label().alias(LABEL)),
         "prepared_orders": fold_orders(orders, features=()),
-        "feature_rows": join_links(distinct_folded_orders(orders), links),
+        "feature_rows": past_sources(spark, folder).offers(),
     }
     return union_labelled({stage: class_balance(rows, LABEL) for stage, rows in stages.items()}, "stage")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators import conversion
 from leadsieve.operators.folding import distinct_folded_orders
-from leadsieve.plans.inputs import past_offers
-from leadsieve.sources.schemas import LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
-from leadsieve.sources.tables import read_table, read_tables
+from leadsieve.plans.inputs import past_sources
+from leadsieve.sources.schemas import LESSON_ORDERS, TEACHERS
+from leadsieve.sources.tables import read_table
 
 SEGMENT_COLUMNS = ("source_id", "subject_id", "pupil_category_new_id", "lesson_place_new", "test_group")
 
@@ -26,9 +26,9 @@ def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def teacher_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Count the orders that each teacher was available for, and the share of them that was paid."""
-    return conversion.teacher_paid_shares(past_offers(spark, folder), read_table(spark, folder, TEACHERS))
+    return conversion.teacher_paid_shares(past_sources(spark, folder).offers(), read_table(spark, folder, TEACHERS))
 
 
 def term_payment_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Show which words in purposes and contact notes go with payment."""
-    return conversion.word_conversion(*read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS))
+    return conversion.word_conversion(past_sources(spark, folder, ["purpose"]))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators.chains import chain_ends
 from leadsieve.operators.folding import lost_payments, propagate_label, summarize_groups
+from leadsieve.operators.row_versions import conflicting_versions
 from leadsieve.operators.twins import drop_repeated_columns, repeated_columns, twin_groups
-from leadsieve.operators.versions import conflicting_versions
 from leadsieve.sources.literals import small_table
 from leadsieve.sources.schemas import LESSON_ORDERS, TEACHERS
 from leadsieve.sources.tables import read_table

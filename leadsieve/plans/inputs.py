@@ -1,12 +1,14 @@
 """The derived tables that many jobs start from, each as a lazy plan over an input folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.operators.features import FeatureSources, join_links, teacher_features
+from leadsieve.operators.features import FeatureSources, teacher_features
 from leadsieve.operators.folding import distinct_folded_orders
-from leadsieve.operators.orders import order_versions
+from leadsieve.operators.orders import order_versions, valid_originals
 from leadsieve.operators.splitting import split_by_key
-from leadsieve.rules import LABEL
+from leadsieve.rules import LABEL, ORDER_FEATURES
 from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.tables import read_table, read_tables
@@ -14,10 +16,11 @@ from leadsieve.sources.tables import read_table, read_tables
 FEATURE_INPUTS = (LESSON_ORDERS, TEACHERS, SUITABLE_TEACHERS)
 
 
-def past_sources(spark: SparkSession, folder: str) -> FeatureSources:
-    """What the labelled feature rows of the past orders are made of."""
+def past_sources(spark: SparkSession, folder: str, order_features: Sequence[str] = ORDER_FEATURES) -> FeatureSources:
+    """What the labelled feature rows of the past orders are made of, if orders have only these features."""
     orders, teachers, links = read_tables(spark, folder, *FEATURE_INPUTS)
-    return FeatureSources(distinct_folded_orders(orders), teacher_features(teachers), links)
+    prepared = distinct_folded_orders(orders, order_features)
+    return FeatureSources(prepared, teacher_features(teachers), links, order_ids=valid_originals(orders))
 
 
 def past_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,12 +28,6 @@ def past_features(spark: SparkSession, folder: str) -> DataFrame:
     return past_sources(spark, folder).rows()
 
 
-def past_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows without the teachers' attributes, which saves a join."""
-    orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
-    return join_links(distinct_folded_orders(orders), links)
-
-
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
     """The past feature rows, stored for repeated reading, each with the `split_name` of its order."""
     return split_by_key(stored(past_features(spark, folder)), LABEL, "id")
@@ -38,6 +35,6 @@ def split_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_sources(spark: SparkSession, folder: str, orders_file: str | None = None) -> FeatureSources:
     """What the feature rows of the orders that wait to be scored are made of. Those orders have no label."""
-    orders = order_versions(read_table(spark, folder, INCOMING_ORDERS, orders_file)).distinct()
+    orders = order_versions(read_table(spark, folder, INCOMING_ORDERS, orders_file))
     teachers, links = read_tables(spark, folder, TEACHERS, SUITABLE_TEACHERS)
-    return FeatureSources(orders, teacher_features(teachers), links)
+    return FeatureSources(orders.distinct(), teacher_features(teachers), links, order_ids=orders)

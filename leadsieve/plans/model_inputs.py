@@ -1,14 +1,15 @@
 """Feature rows made ready for a model of the user's own: scaled, split and with their texts encoded."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import feature_summaries
-from leadsieve.operators.features import FeatureSources, join_links
 from leadsieve.operators.scaling import Scaler
 from leadsieve.operators.splitting import flag_leaks, split_units
 from leadsieve.operators.vocabulary import build_vocabulary, encode_texts
-from leadsieve.plans.inputs import new_sources, past_offers, past_sources
+from leadsieve.plans.inputs import new_sources, past_sources
 from leadsieve.rules import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from leadsieve.sources.scratch import stored
 
@@ -22,7 +23,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Bring all numeric features of the feature table to one scale, passing ids, label and text through."""
     sources = past_sources(spark, folder)
     scaler = Scaler.from_statistics(feature_summaries.statistics(sources))
-    scaled = FeatureSources(scaler.transform(sources.orders), scaler.transform(sources.teachers), sources.links)
+    scaled = replace(sources, orders=scaler.transform(sources.orders), teachers=scaler.transform(sources.teachers))
     return scaled.rows().selectExpr("id", "teacher_id", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
 
@@ -38,20 +39,20 @@ def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str
 
 def split_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Split the orders of the feature table 72/18/10 within each class, so that no order is in two sets."""
-    orders = past_offers(spark, folder).groupBy("id", LABEL).agg(F.count("*").alias("feature_rows"))
+    orders = past_sources(spark, folder).offers().groupBy("id", LABEL).agg(F.count("*").alias("feature_rows"))
     return split_units(orders, LABEL, identity=["id"], keep=orders.columns)
 
 
 def split_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Split the feature rows 72/18/10 within each class, and flag the held-out rows whose order is trained on."""
-    rows = past_offers(spark, folder)
+    rows = past_sources(spark, folder).offers()
     split = split_units(rows, LABEL, identity=rows.columns, keep=["id", "teacher_id", "contact_result", LABEL])
     return flag_leaks(stored(split), "id")
 
 
 def text_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Collect and store the words and word pairs of both text features, with the number of rows that have each."""
-    return stored(build_vocabulary(past_offers(spark, folder), TEXT_FEATURES), output)
+    return stored(build_vocabulary(past_sources(spark, folder).offers(), TEXT_FEATURES), output)
 
 
 def encode_text_terms(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -60,6 +61,5 @@ def encode_text_terms(spark: SparkSession, folder: str, vocabulary: str | None =
     The known terms are the stored `vocabulary` of an earlier run, or else are collected now.
     """
     known = spark.read.parquet(vocabulary) if vocabulary else text_vocabulary(spark, folder)
-    new = new_sources(spark, folder)
-    texts = stored(join_links(new.orders, new.links).select("id", "teacher_id", *TEXT_FEATURES))
+    texts = stored(new_sources(spark, folder).offers().select("id", "teacher_id", *TEXT_FEATURES))
     return encode_texts(texts, known, {"purpose": "purpose_terms", "contact_result": "contact_terms"})

@@ -6,31 +6,29 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadsieve.operators.upsert import KeyedTable, id_ranges
-from leadsieve.operators.versions import latest_versions
+from leadsieve.operators.row_versions import latest_versions
+from leadsieve.operators.upsert import KeyedTable
 from leadsieve.sources.schemas import LESSON_ORDERS, ORDER_DELIVERIES
 from leadsieve.sources.scratch import scratch_path
 from leadsieve.sources.tables import read_table
 
 
 def order_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The order table at a location, whether or not it has been created."""
-    return KeyedTable(spark, location, StructType.fromDDL(ORDER_DELIVERIES.ddl), ["id"], id_ranges("id"))
+    """The order table at a location, in which every id has the rows of its latest delivery."""
+    keep_latest = partial(latest_versions, key="id", time="received_at")
+    return KeyedTable(spark, location, ORDER_DELIVERIES.ddl, "id", keep_latest)
 
 
 def create_order_table(table: KeyedTable, past_orders: DataFrame) -> None:
     """Fill a new table with the distinct past orders, which have no time of delivery. An existing one is left alone."""
-    if not table.exists():
-        undated = past_orders.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        table.merge(undated.selectExpr(*ORDER_DELIVERIES.columns).distinct())
+    undated = past_orders.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    table.create(undated.selectExpr(*ORDER_DELIVERIES.columns).distinct())
 
 
 def merge_deliveries(table: KeyedTable, deliveries: DataFrame) -> None:
-    """Give each delivered id the rows of its latest delivery. Repeating a merge, or an older one, changes nothing."""
-    keep_latest = partial(latest_versions, key="id", time="received_at")
-    table.merge(deliveries.selectExpr(*ORDER_DELIVERIES.columns), keep_latest)
+    """Merge one batch of deliveries. Repeating a merge, or an older one, changes nothing."""
+    table.merge(deliveries.selectExpr(*ORDER_DELIVERIES.columns))
 
 
 def upsert_incoming_orders(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:
@@ -39,7 +37,8 @@ def upsert_incoming_orders(spark: SparkSession, folder: str, output: str | None
     The backlog is merged in `batches` equal spans of delivery time, each committed on its own.
     """
     table = order_table(spark, output or scratch_path(spark, "orders"))
-    create_order_table(table, read_table(spark, folder, LESSON_ORDERS))
+    if not table.exists():
+        create_order_table(table, read_table(spark, folder, LESSON_ORDERS))
     deliveries = read_table(spark, folder, ORDER_DELIVERIES)
     first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
     if first is not None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from leadsieve.sources.filesystem import exists
+from leadsieve.sources.filesystem import exists, require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -21,6 +21,7 @@ _ROWS_PER_FILE = 500_000
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows as a folder of CSV files, each with a header, replacing an earlier folder."""
+    require_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.mode("overwrite").csv(str(folder))
 

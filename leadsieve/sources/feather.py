@@ -59,7 +59,8 @@ def read_feather(
                 yield from _read_part(schema, **part)
 
     parts = files.select("path", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return parts.repartition(part_count).mapInArrow(read_parts, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    one_per_task = parts.repartitionByRange(part_count, "path", "part")
+    return one_per_task.mapInArrow(read_parts, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def _common_schema(files: DataFrame, path: str) -> tuple[pa.Schema, int]:

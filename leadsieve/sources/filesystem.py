@@ -33,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Fail if writing a table here would replace anything but an earlier table, as a mistyped output path might."""
+    foreign = [name for name in list_names(spark, location) if not name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"{location} is not an earlier output and will not be replaced: it holds {foreign[0]}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path, which must exist, is a folder."""
     system, hadoop_path = resolve(spark, path)

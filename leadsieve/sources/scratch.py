@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.sources.filesystem import child, resolve
+from leadsieve.sources.filesystem import child, require_replaceable, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,5 +65,6 @@ def stored(rows: DataFrame, location: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     location = str(location or scratch_path(spark, "table"))
+    require_replaceable(spark, location)
     rows.write.mode("overwrite").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

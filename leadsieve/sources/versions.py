@@ -1,4 +1,4 @@
-"""Numbered version folders, for outputs that must stay readable while they are replaced.
+"""Numbered version folders, for outputs that must stay readable while they are replaced or extended.
 
 A writer fills a new folder and the completion marker is its last act. Readers ignore folders without the marker, so
 a run that fails half way changes nothing for them. No version is ever removed here; that is a retention policy's job.
@@ -6,9 +6,10 @@ a run that fails half way changes nothing for them. No version is ever removed h
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from leadsieve.sources.filesystem import child, is_complete, list_names
+from leadsieve.sources.filesystem import child, is_complete, list_names, mark_complete
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
 
@@ -18,17 +19,34 @@ def version_path(location: str, number: int) -> str:
     return child(location, f"version-{number:08d}")
 
 
-def _started_versions(spark: SparkSession, location: str) -> list[int]:
-    matches = (_VERSION_NAME.fullmatch(name) for name in list_names(spark, location))
-    return sorted(int(match[1]) for match in matches if match)
-
-
-def complete_versions(spark: SparkSession, location: str) -> list[str]:
-    """The folders of all versions that were written to their end, oldest first."""
-    folders = (version_path(location, number) for number in _started_versions(spark, location))
-    return [folder for folder in folders if is_complete(spark, folder)]
+def complete_versions(spark: SparkSession, location: str) -> list[int]:
+    """The rising numbers of all versions that were written to their end."""
+    started = _started_versions(spark, location)
+    return [number for number in started if is_complete(spark, version_path(location, number))]
 
 
 def next_version(spark: SparkSession, location: str) -> int:
     """A number that no version has, complete or not."""
     return max(_started_versions(spark, location), default=-1) + 1
+
+
+def write_version(rows: DataFrame, location: str, number: int) -> None:
+    """Write the rows as the Parquet files of a version, unless that version is complete already."""
+    folder = version_path(location, number)
+    if not is_complete(rows.sparkSession, folder):
+        rows.write.mode("overwrite").parquet(folder)
+        # Spark leaves the same marker, but a cluster may have turned that off.
+        mark_complete(rows.sparkSession, folder)
+
+
+def read_versions(
+    spark: SparkSession, location: str, schema: StructType | str, numbers: list[int] | None = None
+) -> DataFrame:
+    """The rows of the versions with these numbers, by default of all complete ones."""
+    numbers = complete_versions(spark, location) if numbers is None else numbers
+    return spark.read.schema(schema).parquet(*(version_path(location, number) for number in numbers))
+
+
+def _started_versions(spark: SparkSession, location: str) -> list[int]:
+    matches = (_VERSION_NAME.fullmatch(name) for name in list_names(spark, location))
+    return sorted(int(match[1]) for match in matches if match)

@@ -5,13 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadsieve.sources.filesystem import child, exists, is_complete, is_folder, list_names
+from leadsieve.sources.filesystem import child, exists, is_folder, list_names
 from leadsieve.sources.schemas import Table
 from leadsieve.sources.scratch import scratch_path, temporary_folder
 from leadsieve.sources.tables import locate_table
-from leadsieve.sources.versions import complete_versions, version_path
 
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -58,8 +56,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings(stream, stream.columns).where("is_new").drop("is_new")
 
 
-def process_available(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand the new or changed rows of every batch that has arrived to `handle`, with the batch's number, then stop.
+def process_available(
+    stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], output_mode: str = "update"
+) -> None:
+    """Hand the output rows of every batch that has arrived to `handle`, with the batch's number, then stop.
 
     After a failure the last batch is handed over again. The rows come as a stored table of the caller's session:
     they can be read repeatedly, their size is known, and adaptive execution, which streams turn off, applies.
@@ -71,24 +71,12 @@ def process_available(stream: DataFrame, progress: str, handle: Callable[[DataFr
             batch.write.parquet(folder)
             handle(spark.read.schema(batch.schema).parquet(folder), number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
     with _default_settings(spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", progress).start()
     query.awaitTermination()
 
 
-def append_batch(rows: DataFrame, location: str, number: int) -> None:
-    """Add a batch's rows to an output as a folder of their own, unless that batch has been added already."""
-    folder = version_path(location, number)
-    if not is_complete(rows.sparkSession, folder):
-        rows.write.mode("overwrite").parquet(folder)
-
-
-def read_appended(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The rows of all batches that were added to an output in full."""
-    return spark.read.schema(schema).parquet(*complete_versions(spark, location))
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within the block, give these values to the settings that the user has not set."""

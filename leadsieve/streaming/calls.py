@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leadsieve.plans.calls import check_calls
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.schemas import PREDICT_CALLS
+from leadsieve.sources.versions import read_versions, write_version
 from leadsieve.streaming import batches
 
 _COUNT_COLUMNS = "call_date date, accepted_calls bigint, rejected_calls bigint"
@@ -25,11 +26,11 @@ def validate_calls_stream(
         daily_counts = calls.groupBy(F.col("received_at").cast("date").alias("call_date")).agg(
             F.count_if(is_valid).alias("accepted_calls"), F.count_if(~is_valid).alias("rejected_calls")
         )
-        batches.append_batch(calls.where(is_valid).drop("is_valid", "error"), child(output, "accepted"), number)
-        batches.append_batch(calls.where(~is_valid).drop("is_valid"), child(output, "rejected"), number)
-        batches.append_batch(daily_counts, child(output, "daily_counts"), number)
+        write_version(calls.where(is_valid).drop("is_valid", "error"), child(output, "accepted"), number)
+        write_version(calls.where(~is_valid).drop("is_valid"), child(output, "rejected"), number)
+        write_version(daily_counts, child(output, "daily_counts"), number)
 
     new_calls = batches.first_sightings(batches.read_arrivals(spark, folder, PREDICT_CALLS))
     batches.process_available(check_calls(new_calls), progress, route)
-    counts = batches.read_appended(spark, child(output, "daily_counts"), _COUNT_COLUMNS)
+    counts = read_versions(spark, child(output, "daily_counts"), _COUNT_COLUMNS)
     return counts.groupBy("call_date").agg(*(F.sum(name).alias(name) for name in ("accepted_calls", "rejected_calls")))

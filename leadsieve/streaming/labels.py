@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadsieve.operators.folding import group_members
-from leadsieve.operators.upsert import KeyedTable, id_ranges
+from leadsieve.operators.upsert import KeyedTable
 from leadsieve.rules import LABEL
 from leadsieve.sources.schemas import LESSON_ORDERS
 from leadsieve.streaming import batches
@@ -30,7 +29,7 @@ def fold_duplicates_stream(
     all tasks. The table also holds the groups that still wait for their original; they are left out of the result.
     """
     output, progress = batches.stream_locations(spark, "labels", output, progress)
-    groups = KeyedTable(spark, output, StructType.fromDDL(_GROUP_COLUMNS), ["id"], id_ranges("id"))
+    groups = KeyedTable(spark, output, _GROUP_COLUMNS, "id", _sum_groups)
 
     rows = group_members(batches.read_arrivals(spark, folder, LESSON_ORDERS))
     members = batches.sightings(rows, ["order_group", "duplicate_id"], F.bool_or("paid").alias("paid"))
@@ -40,5 +39,5 @@ def fold_duplicates_stream(
         (F.col("is_new") & F.col("duplicate_id").isNotNull()).cast("bigint").alias("duplicate_orders"),
         F.col("duplicate_id").isNull().alias("has_original"),
     )
-    batches.process_available(additions, progress, lambda batch, number: groups.merge(batch, _sum_groups, number))
+    batches.process_available(additions, progress, groups.merge)
     return groups.read().where("has_original").drop("has_original")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators.metrics import confusion_counts, labelled_scores, precision_and_f1
-from leadsieve.operators.upsert import KeyedTable
 from leadsieve.sources.schemas import SCORE_LOG
+from leadsieve.sources.versions import complete_versions, read_versions, write_version
 from leadsieve.streaming import batches
 
 
@@ -15,12 +15,12 @@ def running_metrics_stream(
     """Keep a stored table of confusion counts, precision and F1 per scorer and month current as log files arrive.
 
     There is no watermark: a late row counts for its own month, and the state is four numbers per scorer and month.
+    Each batch stores the whole table as the output's newest version.
     """
     output, progress = batches.stream_locations(spark, "monthly-metrics", output, progress)
     scored = labelled_scores(batches.read_arrivals(spark, folder, SCORE_LOG))
     month = F.trunc(F.col("scored_at").cast("date"), "month").alias("score_month")
     monthly = confusion_counts(scored, ["scorer", month]).select("*", *precision_and_f1())
 
-    table = KeyedTable(spark, output, monthly.schema, ["scorer", "score_month"], F.year("score_month"))
-    batches.process_available(monthly, progress, lambda rows, number: table.merge(rows, version=number))
-    return table.read()
+    batches.process_available(monthly, progress, lambda rows, number: write_version(rows, output, number), "complete")
+    return read_versions(spark, output, monthly.schema, complete_versions(spark, output)[-1:])

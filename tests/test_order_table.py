@@ -1,5 +1,6 @@
 """Merging deliveries into the stored order table."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -8,17 +9,15 @@ from pyspark.sql import functions as F
 from leadsieve.plans.order_table import create_order_table, merge_deliveries, order_table
 from leadsieve.plans.order_table_sql import CURRENT_ORDERS
 from leadsieve.sources.schemas import LESSON_ORDERS, ORDER_DELIVERIES
-from leadsieve.sources.tables import read_tables
+from leadsieve.sources.tables import read_table, read_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import frame
 
-FAR_ID = 5_000_000
-
 
 @pytest.fixture
 def table(spark, tmp_path):
-    orders = order_table(spark, str(tmp_path / "orders"))
-    create_order_table(orders, frame(spark, LESSON_ORDERS, {"id": 1, "coef": 1.0}, {"id": FAR_ID, "coef": 1.0}))
+    orders = order_table(spark, str(tmp_path))
+    create_order_table(orders, frame(spark, LESSON_ORDERS, {"id": 1, "coef": 1.0}, {"id": 2, "coef": 1.0}))
     return orders
 
 
@@ -27,9 +26,10 @@ def edit(spark):
     return frame(spark, ORDER_DELIVERIES, {"id": 1, "coef": None, "received_at": datetime(2024, 1, 1)})
 
 
-def test_neither_the_order_of_merges_nor_their_repetition_matters(spark, dirty_folder, tmp_path):
+@pytest.mark.parametrize("snapshot_share", [0, 100], ids=["always a snapshot", "never a snapshot"])
+def test_neither_the_order_of_merges_nor_their_repetition_matters(spark, dirty_folder, tmp_path, snapshot_share):
     past, deliveries = read_tables(spark, dirty_folder, LESSON_ORDERS, ORDER_DELIVERIES)
-    orders = order_table(spark, str(tmp_path / "orders"))
+    orders = replace(order_table(spark, str(tmp_path)), snapshot_share=snapshot_share)
     create_order_table(orders, past)
     for month in (2, 1, 1):
         merge_deliveries(orders, deliveries.where(F.month("received_at") == month))
@@ -37,16 +37,18 @@ def test_neither_the_order_of_merges_nor_their_repetition_matters(spark, dirty_f
     assert_matches_sql(orders.read(), dirty_folder, CURRENT_ORDERS)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, edit):
-    files_before = set(table.read().inputFiles())
-    merge_deliveries(table, edit)
-    assert_rows(table.read().select("id", "coef"), [(1, None), (FAR_ID, 1.0)])
-    assert (len(files_before), len(files_before & set(table.read().inputFiles()))) == (2, 1)
+def test_a_small_merge_writes_only_its_own_rows(spark, medium_folder, edit, tmp_path):
+    orders = order_table(spark, str(tmp_path))
+    create_order_table(orders, read_table(spark, medium_folder, LESSON_ORDERS))
+    files_before = set(tmp_path.rglob("*.parquet"))
+    merge_deliveries(orders, edit)
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - files_before)).count() == 1
 
 
 def test_a_merge_that_fails_changes_nothing_and_can_be_run_again(table, edit):
+    failing = replace(table, combine=lambda rows: rows.withColumn("coef", F.raise_error("disk full").cast("double")))
     with pytest.raises(Exception, match="disk full"):
-        table.merge(edit, lambda rows: rows.withColumn("coef", F.raise_error("disk full").cast("double")))
-    assert_rows(table.read().select("id", "coef"), [(1, 1.0), (FAR_ID, 1.0)])
+        merge_deliveries(failing, edit)
+    assert_rows(table.read().select("id", "coef"), [(1, 1.0), (2, 1.0)])
     merge_deliveries(table, edit)
-    assert_rows(table.read().select("id", "coef"), [(1, None), (FAR_ID, 1.0)])
+    assert_rows(table.read().select("id", "coef"), [(1, None), (2, 1.0)])

@@ -59,7 +59,7 @@ def test_an_order_gets_one_row_per_available_teacher_and_note(spark):
         {"order_id": 3, "teacher_id": 7, "enable_assign": 0},
         {"order_id": 4, "teacher_id": 7, "enable_assign": 1},
     )
-    rows = FeatureSources(distinct_folded_orders(orders), teacher_features(teachers), links).rows()
+    rows = FeatureSources(distinct_folded_orders(orders), teacher_features(teachers), links, order_ids=orders).rows()
     expected = [(1, 7, MISSING_NOTE, 4.5, 0), (1, 7, MISSING_NOTE, 4.5, 0), (2, 8, "", None, None)]
     assert_rows(rows.select("id", "teacher_id", "contact_result", "rating", "has_photo"), expected)
 

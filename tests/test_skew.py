@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators.joins import lookup, prefilter
+from leadsieve.operators.joins import lookup, sift
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
 from leadsieve.sources.literals import small_table
@@ -49,6 +49,16 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(skewed_rows, names):
     assert largest_task_share(lookup(skewed_rows, names, ["key"])) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_inner_lookup_also_spreads_a_hot_key_of_its_table(skewed_rows, names):
+    joined = lookup(names, skewed_rows, ["key"], "inner", table_keys=skewed_rows)
+    assert_rows(joined, rows_of(names.join(skewed_rows, "key")))
+    assert largest_task_share(joined) < 0.25
+
+    few, others = skewed_rows.where("id < 100"), skewed_rows.where("id < 200").toDF("key", "other")
+    assert_rows(lookup(few, others, ["key"], "inner", table_keys=others), rows_of(few.join(others, "key")))
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(skewed_rows, names, configure, capsys):
     lookup(skewed_rows, names, ["key"]).explain()
     assert "Broadcast" in capsys.readouterr().out
@@ -57,14 +67,15 @@ def test_a_lookup_broadcasts_only_within_the_threshold(skewed_rows, names, confi
     assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_a_prefilter_drops_most_other_rows_and_never_a_match(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "1kb")
+def test_sifting_sets_aside_most_other_rows_and_never_a_match(spark, configure):
     draw = random.Random(1)
     keys = [-(2**63), 2**63 - 1, -1, 0, 63, 64, *(draw.randrange(-(2**40), 2**40) for _ in range(3_000))]
-    rows = small_table(spark, zip(keys), "key bigint")
-    kept = {key for (key,) in rows_of(prefilter(rows, small_table(spark, zip(keys[:100]), "key bigint"), "key"))}
-    assert set(keys[:100]) <= kept and len(kept) < 300
-    assert_rows(prefilter(rows, spark.range(100_000).toDF("key"), "key"), zip(keys))
+    rows, table = (small_table(spark, zip(values), "key bigint") for values in (keys, keys[:100]))
+    for threshold, most_candidates in {"1kb": 300, "16b": len(keys), "-1": len(keys)}.items():
+        configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+        candidates, others = ([key for (key,) in rows_of(part)] for part in sift(rows, table, "key"))
+        assert sorted(candidates + others) == sorted(keys)
+        assert set(keys[:100]) <= set(candidates) and len(candidates) <= most_candidates
 
 
 @pytest.mark.usefixtures("as_if_large")

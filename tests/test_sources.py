@@ -132,6 +132,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+@pytest.mark.parametrize("write", [stored, write_csv])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(3), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from leadsieve.plans.calls_sql import CHECKED_CALLS
 from leadsieve.sources.schemas import PREDICT_CALLS
+from leadsieve.sources.versions import read_versions
 from leadsieve.streaming import batches, results_sql
 from leadsieve.streaming.calls import validate_calls_stream
 from leadsieve.streaming.labels import fold_duplicates_stream
@@ -24,12 +25,12 @@ STREAMS = {
 def failing_after_the_write(process_available):
     """Stops a stream at the worst moment: its batch is in the output, and its progress does not say so yet."""
 
-    def process(stream, progress, handle):
+    def process(stream, progress, handle, *options):
         def handle_and_fail(rows, number):
             handle(rows, number)
             raise OSError("power cut")
 
-        process_available(stream, progress, handle_and_fail)
+        process_available(stream, progress, handle_and_fail, *options)
 
     return process
 
@@ -55,9 +56,9 @@ def test_a_stream_that_is_stopped_and_restarted_loses_and_repeats_nothing(spark,
 def test_each_call_is_routed_once_with_its_body(spark, small_folder, tmp_path):
     validate_calls_stream(spark, small_folder, str(tmp_path))
     calls = f"(SELECT DISTINCT * FROM predict_calls) JOIN ({CHECKED_CALLS}) USING (call_id)"
-    accepted = batches.read_appended(spark, str(tmp_path / "accepted"), PREDICT_CALLS.ddl)
+    accepted = read_versions(spark, str(tmp_path / "accepted"), PREDICT_CALLS.ddl)
     assert_matches_sql(accepted, small_folder, f"SELECT call_id, received_at, body FROM {calls} WHERE is_valid")
-    rejected = batches.read_appended(spark, str(tmp_path / "rejected"), f"{PREDICT_CALLS.ddl}, error string")
+    rejected = read_versions(spark, str(tmp_path / "rejected"), f"{PREDICT_CALLS.ddl}, error string")
     assert_matches_sql(rejected, small_folder, f"SELECT * EXCLUDE (is_valid) FROM {calls} WHERE NOT is_valid")
 
 
