@@ -23,7 +23,8 @@ from leadsieve.sources.scratch import checkpointed
 
 VECTOR = "_features"
 
-VOCABULARY_SIZE = 400
+# How many of a column's words and word pairs its score may use, unless a recipe says otherwise.
+TERMS_PER_TEXT = 400
 
 _INPUT_PREFIX = "_input_"
 _FEWEST_TEXTS_PER_TERM = 10
@@ -38,9 +39,9 @@ class Encoding:
     text_stages: Mapping[str, list[Transformer]]
 
     @classmethod
-    def fit(cls, train: DataFrame, text_columns: Sequence[str] = ()) -> "Encoding":
+    def fit(cls, train: DataFrame, text_columns: Sequence[str], terms_per_text: int) -> "Encoding":
         """Fit scaling, vocabularies and text scores on these rows."""
-        steps = {name: partial(_fit_text_score, train, name) for name in text_columns}
+        steps = {name: partial(_fit_text_score, train, name, terms_per_text) for name in text_columns}
         fitted = run_concurrently(train.sparkSession, steps | {"scaler": partial(Scaler.fit, train, NUMERIC_FEATURES)})
         return cls(fitted.pop("scaler"), fitted)
 
@@ -67,7 +68,7 @@ def input_columns(model: PipelineModel) -> list[str]:
     return [name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()]
 
 
-def _fit_text_score(train: DataFrame, column: str) -> list[Transformer]:
+def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> list[Transformer]:
     """The stages from a column's terms to its score.
 
     An order's purpose is repeated for each of its teachers and is one piece of evidence all the same, so a text
@@ -86,7 +87,7 @@ def _fit_text_score(train: DataFrame, column: str) -> list[Transformer]:
         count.alias("texts"), surprise.alias("surprise")
     )
     telling = terms.where(F.col("texts") >= _FEWEST_TEXTS_PER_TERM).orderBy(F.desc("surprise"), "term")
-    vocabulary = [row.term for row in telling.take(VOCABULARY_SIZE)] or [""]
+    vocabulary = [row.term for row in telling.take(terms_per_text)] or [""]
 
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, terms_column, f"_present_{column}", binary=True)
     regression = LinearRegression(
@@ -96,6 +97,5 @@ def _fit_text_score(train: DataFrame, column: str) -> list[Transformer]:
         predictionCol=_INPUT_PREFIX + column,
         regParam=_RIDGE_PENALTY / text_count,
         standardization=False,
-        solver="normal",
     )
     return [indicators, regression.fit(indicators.transform(texts))]

@@ -76,5 +76,5 @@ class FeatureSources:
         """One row per given row and distinct available (`teacher_id`, `contact_result`) of its `id`."""
         links = available_links(self.links).selectExpr("order_id AS id", "teacher_id", "contact_result")
         candidates = links if fits_broadcast(links) else sift(links, self.order_ids, "id")[0]
-        joined = lookup(candidates, orders, ["id"], "inner", distinct=True, table_keys=table_keys)
+        joined = lookup(candidates, orders, ["id"], "inner", distinct=True, row_keys=links, table_keys=table_keys)
         return joined.selectExpr(*orders.columns, "teacher_id", "contact_result")

@@ -21,7 +21,7 @@ from leadsieve.operators.orders import (
     passes_checks,
     valid_originals,
 )
-from leadsieve.operators.repeats import distinct_rows
+from leadsieve.operators.repeats import FINGERPRINT, fingerprinted
 from leadsieve.rules import LABEL, ORDER_FEATURES, PREPARED_ORDER_COLUMNS
 
 
@@ -33,25 +33,33 @@ def _paid_groups(orders: DataFrame, key: str) -> DataFrame:
 
 def propagate_label(orders: DataFrame) -> DataFrame:
     """Each distinct valid row, original or duplicate, with its `order_group`, `own_paid` and its group's label."""
-    valid, group = orders.where(passes_checks()), order_group().alias("order_group")
-    members = distinct_rows(valid, "id", "original_order_id", group, own_label().alias("own_paid"))
-    labelled = lookup(members, _paid_groups(orders, "order_group"), ["order_group"], row_keys=valid.select(group))
-    return labelled.fillna(0, [LABEL]).select(*members.columns, LABEL)
+    group, own_paid = order_group().alias("order_group"), own_label().alias("own_paid")
+    members = fingerprinted(orders.where(passes_checks()), "id", "original_order_id", group, own_paid)
+    labelled = lookup(members, _paid_groups(orders, "order_group"), ["order_group"], distinct=True)
+    return labelled.fillna(0, [LABEL]).select("id", "original_order_id", "order_group", "own_paid", LABEL)
 
 
 def fold_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES, overflow: Overflow = "null") -> DataFrame:
     """The id, the features and the group's label of each distinct valid original row."""
-    originals = valid_originals(orders)
-    versions = distinct_rows(originals, "id", *(order_feature(name, overflow) for name in features))
-    return _prepared(lookup(versions, _paid_groups(orders, "id"), ["id"], row_keys=originals))
+    versions = fingerprinted(valid_originals(orders), "id", *(order_feature(name, overflow) for name in features))
+    return _distinct_and_labelled(versions, orders)
 
 
-def distinct_folded_orders(orders: DataFrame, features: Sequence[str] = ORDER_FEATURES) -> DataFrame:
-    """The distinct rows of `fold_orders`. The other columns cannot tell those apart, so they are not even read."""
-    return _prepared(lookup(order_versions(orders, features), _paid_groups(orders, "id"), ["id"], distinct=True))
+def distinct_folded_orders(
+    orders: DataFrame, features: Sequence[str] = ORDER_FEATURES, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The distinct rows of `fold_orders`. The other columns cannot tell those apart, so they are not even read.
 
+    If only the `keep` features are needed afterwards, the rows stay as many but the others are not shuffled.
+    """
+    versions = order_versions(orders, features)
+    if keep is not None:
+        versions = fingerprinted(versions, "id", *keep)
+    return _distinct_and_labelled(versions, orders)
 
-def _prepared(labelled: DataFrame) -> DataFrame:
+
+def _distinct_and_labelled(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    labelled = lookup(versions, _paid_groups(orders, "id"), ["id"], distinct=True).drop(*FINGERPRINT)
     return labelled.fillna(0, [LABEL]).selectExpr(*sorted(labelled.columns, key=PREPARED_ORDER_COLUMNS.index))
 
 

@@ -13,7 +13,7 @@ from leadsieve.functions.columns import quoted
 # Up to this many columns, a row is about as cheap to shuffle as its fingerprint.
 _NARROW_COLUMNS = 6
 
-_FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
 def count_whole_copies(rows: DataFrame) -> DataFrame:
@@ -21,14 +21,19 @@ def count_whole_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
+def fingerprinted(rows: DataFrame, *keep: Column | str) -> DataFrame:
+    """The `keep` columns or expressions of each row, and the `FINGERPRINT` columns that stand for the whole row."""
+    # The hash skips nulls, so each value is preceded by whether it is missing.
+    content = ", ".join(f"isnull({name}), {name}" for name in map(quoted, rows.columns))
+    halves = (F.expr(f"xxhash64({seed}, {content}) AS {name}") for seed, name in enumerate(FINGERPRINT))
+    return rows.select(*keep, *halves)
+
+
 def count_copies(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per distinct row, with only the `keep` columns or expressions and its number of `copies`."""
     if len(rows.columns) <= _NARROW_COLUMNS:
         return count_whole_copies(rows).select(*keep, "copies")
-    # The hash skips nulls, so each value is preceded by whether it is missing.
-    content = ", ".join(f"isnull({name}), {name}" for name in map(quoted, rows.columns))
-    halves = (F.expr(f"xxhash64({seed}, {content}) AS {name}") for seed, name in enumerate(_FINGERPRINT))
-    return count_whole_copies(rows.select(*keep, *halves)).drop(*_FINGERPRINT)
+    return count_whole_copies(fingerprinted(rows, *keep)).drop(*FINGERPRINT)
 
 
 def distinct_rows(rows: DataFrame, *keep: Column | str) -> DataFrame:

@@ -62,6 +62,6 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     stages = {
         "before_folding": distinct_rows(orders.where(passes_checks()), own_label().alias(LABEL)),
         "prepared_orders": fold_orders(orders, features=()),
-        "feature_rows": past_sources(spark, folder).offers(),
+        "feature_rows": past_sources(spark, folder, keep=[]).offers(),
     }
     return union_labelled({stage: class_balance(rows, LABEL) for stage, rows in stages.items()}, "stage")

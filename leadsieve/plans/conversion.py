@@ -26,9 +26,10 @@ def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def teacher_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Count the orders that each teacher was available for, and the share of them that was paid."""
-    return conversion.teacher_paid_shares(past_sources(spark, folder).offers(), read_table(spark, folder, TEACHERS))
+    offers = past_sources(spark, folder, keep=[]).offers()
+    return conversion.teacher_paid_shares(offers, read_table(spark, folder, TEACHERS))
 
 
 def term_payment_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Show which words in purposes and contact notes go with payment."""
-    return conversion.word_conversion(past_sources(spark, folder, ["purpose"]))
+    return conversion.word_conversion(past_sources(spark, folder, keep=["purpose"]))

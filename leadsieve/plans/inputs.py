@@ -8,7 +8,7 @@ from leadsieve.operators.features import FeatureSources, teacher_features
 from leadsieve.operators.folding import distinct_folded_orders
 from leadsieve.operators.orders import order_versions, valid_originals
 from leadsieve.operators.splitting import split_by_key
-from leadsieve.rules import LABEL, ORDER_FEATURES
+from leadsieve.rules import LABEL
 from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.tables import read_table, read_tables
@@ -16,10 +16,10 @@ from leadsieve.sources.tables import read_table, read_tables
 FEATURE_INPUTS = (LESSON_ORDERS, TEACHERS, SUITABLE_TEACHERS)
 
 
-def past_sources(spark: SparkSession, folder: str, order_features: Sequence[str] = ORDER_FEATURES) -> FeatureSources:
-    """What the labelled feature rows of the past orders are made of, if orders have only these features."""
+def past_sources(spark: SparkSession, folder: str, keep: Sequence[str] | None = None) -> FeatureSources:
+    """What the labelled feature rows of the past orders are made of, with all order features or those to `keep`."""
     orders, teachers, links = read_tables(spark, folder, *FEATURE_INPUTS)
-    prepared = distinct_folded_orders(orders, order_features)
+    prepared = distinct_folded_orders(orders, keep=keep)
     return FeatureSources(prepared, teacher_features(teachers), links, order_ids=valid_originals(orders))
 
 

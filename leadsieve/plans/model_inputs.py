@@ -39,7 +39,7 @@ def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str
 
 def split_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Split the orders of the feature table 72/18/10 within each class, so that no order is in two sets."""
-    orders = past_sources(spark, folder).offers().groupBy("id", LABEL).agg(F.count("*").alias("feature_rows"))
+    orders = past_sources(spark, folder, keep=[]).offers().groupBy("id", LABEL).agg(F.count("*").alias("feature_rows"))
     return split_units(orders, LABEL, identity=["id"], keep=orders.columns)
 
 
@@ -52,7 +52,8 @@ def split_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Collect and store the words and word pairs of both text features, with the number of rows that have each."""
-    return stored(build_vocabulary(past_sources(spark, folder).offers(), TEXT_FEATURES), output)
+    texts = past_sources(spark, folder, keep=["purpose"]).offers()
+    return stored(build_vocabulary(texts, TEXT_FEATURES), output)
 
 
 def encode_text_terms(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
