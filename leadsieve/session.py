@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Generated methods beyond this size are never compiled by the JVM. Wide tables reach it easily.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A training run or a stream generates more than the default hundred classes, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the planning of wide tables.
