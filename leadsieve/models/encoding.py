@@ -8,10 +8,11 @@ that matters and a slot in every row for every term that might; the score gives
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,18 @@ _FEWEST_TEXTS_PER_TERM = 10
 _RIDGE_PENALTY = 40.0
 
 
+class _TextStages(NamedTuple):
+    terms: SQLTransformer
+    known_terms: CountVectorizerModel
+    score: LinearRegressionModel
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from the training rows: the scaling and, for each text column, the stages that score it."""
 
     scaler: Scaler
-    text_stages: Mapping[str, list[Transformer]]
+    text_stages: Mapping[str, _TextStages]
 
     @classmethod
     def fit(cls, train: DataFrame, text_columns: Sequence[str], terms_per_text: int) -> "Encoding":
@@ -48,18 +55,10 @@ class Encoding:
     def pipeline(self, text_columns: Sequence[str]) -> PipelineModel:
         """The stages that add the vector of the numeric features and of these texts to feature rows."""
         numeric = sorted(NUMERIC_FEATURES)
-        arrays = [f"{self.scaler.array_sql()} AS _scaled"]
-        arrays += [f"{terms_sql(name)} AS _terms_{name}" for name in text_columns]
-        numbers = [f"_scaled[{position}] AS {_INPUT_PREFIX}{name}" for position, name in enumerate(numeric)]
-        statement = f"SELECT *, {', '.join(numbers)} FROM (SELECT *, {', '.join(arrays)} FROM __THIS__)"
+        scaled = {_INPUT_PREFIX + name: f"coalesce({self.scaler.scaled_sql(name)}, 0D)" for name in numeric}
         slots = [_INPUT_PREFIX + name for name in (*numeric, *text_columns)]
-        return PipelineModel(
-            [
-                SQLTransformer(statement=statement),
-                *(stage for name in text_columns for stage in self.text_stages[name]),
-                VectorAssembler(inputCols=slots, outputCol=VECTOR),
-            ]
-        )
+        text_stages = (stage for name in text_columns for stage in self.text_stages[name])
+        return PipelineModel([*text_stages, _sql_stage(scaled), VectorAssembler(inputCols=slots, outputCol=VECTOR)])
 
 
 def input_columns(model: PipelineModel) -> list[str]:
@@ -68,8 +67,24 @@ def input_columns(model: PipelineModel) -> list[str]:
     return [name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()]
 
 
-def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> list[Transformer]:
-    """The stages from a column's terms to its score.
+def score_text_early(model: PipelineModel, rows: DataFrame, column: str) -> tuple[DataFrame, PipelineModel]:
+    """The rows with a text replaced by its score, and the rest of the model, which takes over after any joins."""
+    score = _INPUT_PREFIX + column
+    for index, stage in enumerate(model.stages):
+        if isinstance(stage, LinearRegressionModel) and stage.getPredictionCol() == score:
+            start, end = index + 1 - len(_TextStages._fields), index + 1
+            scored = PipelineModel(model.stages[start:end]).transform(rows).select(*rows.columns, score)
+            return scored.drop(column), PipelineModel(model.stages[:start] + model.stages[end:])
+    return rows, model
+
+
+def _sql_stage(columns: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> _TextStages:
+    """The stages from a text column to its score.
 
     An order's purpose is repeated for each of its teachers and is one piece of evidence all the same, so a text
     counts once per order. Counted by rows, a rare word would give away the label of an order with many teachers.
@@ -98,4 +113,5 @@ def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> list[
         regParam=_RIDGE_PENALTY / text_count,
         standardization=False,
     )
-    return [indicators, regression.fit(indicators.transform(texts))]
+    tokenizer = _sql_stage({terms_column: terms_sql(column)})
+    return _TextStages(tokenizer, indicators, regression.fit(indicators.transform(texts)))

@@ -63,12 +63,6 @@ class Scaler:
             return f"nvl2({quoted(feature)}, 0D, NULL)"
         return f"({quoted(feature)} - {double_literal(mean)}) * {double_literal(1 / deviation)}"
 
-    def array_sql(self) -> str:
-        """SQL for all standardized values as one array in the order of their names, with 0 in place of null."""
-        values = ", ".join(map(self.scaled_sql, sorted(self.moments)))
-        # One `coalesce` per feature would make the generated code too long for the JVM to compile.
-        return f"transform(array({values}), value -> coalesce(value, 0D))"
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the features in place and pass all other columns through."""
         values = (self.scaled_sql(name) if name in self.moments else quoted(name) for name in rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import feature_summaries
+from leadsieve.operators.features import FeatureSources
 from leadsieve.operators.scaling import Scaler
 from leadsieve.operators.splitting import flag_leaks, split_units
 from leadsieve.operators.vocabulary import build_vocabulary, encode_texts
@@ -14,6 +15,12 @@ from leadsieve.rules import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from leadsieve.sources.scratch import stored
 
 
+def _scaled_rows(sources: FeatureSources, statistics: DataFrame) -> DataFrame:
+    """The standardized feature rows. Each order and each teacher is scaled once, before the joins repeat them."""
+    scaler = Scaler.from_statistics(statistics)
+    return replace(sources, orders=scaler.transform(sources.orders), teachers=scaler.transform(sources.teachers)).rows()
+
+
 def scaler_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Measure and store the mean and population deviation of every numeric feature, so later runs can scale by them."""
     return stored(feature_summaries.statistics(past_sources(spark, folder)), output)
@@ -22,19 +29,20 @@ def scaler_statistics(spark: SparkSession, folder: str, output: str | None = Non
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Bring all numeric features of the feature table to one scale, passing ids, label and text through."""
     sources = past_sources(spark, folder)
-    scaler = Scaler.from_statistics(feature_summaries.statistics(sources))
-    scaled = replace(sources, orders=scaler.transform(sources.orders), teachers=scaler.transform(sources.teachers))
-    return scaled.rows().selectExpr("id", "teacher_id", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
+    scaled = _scaled_rows(sources, feature_summaries.statistics(sources))
+    return scaled.selectExpr("id", "teacher_id", LABEL, *TEXT_FEATURES, *NUMERIC_FEATURES)
 
 
 def assemble_incoming_features(spark: SparkSession, folder: str, statistics: str | None = None) -> DataFrame:
     """Turn new orders into arrays of numeric inputs, scaled by the figures of past orders and not by their own.
 
-    The figures are the stored `statistics` of an earlier run, or else are measured now.
+    The inputs stand in the order of their names, with 0 for a missing value. The figures are the stored `statistics`
+    of an earlier run, or else are measured now.
     """
     figures = spark.read.parquet(statistics) if statistics else scaler_statistics(spark, folder)
-    inputs = F.expr(Scaler.from_statistics(figures).array_sql()).alias("features")
-    return new_sources(spark, folder).rows().select("id", "teacher_id", *TEXT_FEATURES, inputs)
+    inputs = ", ".join(f"coalesce({name}, 0D)" for name in sorted(NUMERIC_FEATURES))
+    scaled = _scaled_rows(new_sources(spark, folder), figures)
+    return scaled.selectExpr("id", "teacher_id", *TEXT_FEATURES, f"array({inputs}) AS features")
 
 
 def split_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,6 @@ def test_scaling_uses_the_population_deviation_and_keeps_nulls(spark):
     rows = small_table(spark, values, "name string, varied int, constant double, empty double")
     scaler = Scaler.fit(rows, rows.columns[1:])
     assert_rows(scaler.transform(rows), [("a", -1.0, 0.0, None), ("b", 1.0, 0.0, None), ("c", None, 0.0, None)])
-    assert_rows(rows.selectExpr(scaler.array_sql()), [([0.0, 0.0, value],) for value in (-1.0, 1.0, 0.0)])
 
 
 def test_weighted_statistics_stay_accurate_far_from_zero(spark):
