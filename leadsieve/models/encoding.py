@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from leadsieve.functions.text import distinct_terms, terms_sql
 from leadsieve.operators.scaling import Scaler
 from leadsieve.rules import LABEL, NUMERIC_FEATURES
-from leadsieve.session import run_concurrently
+from leadsieve.session import run_concurrently, shuffle_partitions
 from leadsieve.sources.scratch import checkpointed
 
 VECTOR = "_features"
 
-# How many of a column's words and word pairs its score may use, unless a recipe says otherwise.
-TERMS_PER_TEXT = 400
-
 _INPUT_PREFIX = "_input_"
 _FEWEST_TEXTS_PER_TERM = 10
 _RIDGE_PENALTY = 40.0
@@ -92,7 +89,9 @@ def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> _Text
     terms_column = f"_terms_{column}"
     order_texts = train.select("id", LABEL, column).distinct()
     counted = order_texts.groupBy(LABEL, column).agg(F.count("*").alias("orders"))
-    texts = checkpointed(counted.select(LABEL, "orders", distinct_terms(column).alias(terms_column)))
+    # Adaptive execution sizes tasks by their bytes, which says too little about the work of splitting texts.
+    spread = counted.repartition(shuffle_partitions(train.sparkSession), column)
+    texts = checkpointed(spread.select(LABEL, "orders", distinct_terms(column).alias(terms_column)))
     count, paid = F.sum("orders"), F.sum(F.col("orders") * F.col(LABEL))
     text_count, paid_share = texts.agg(count, paid / count).first()
 

@@ -68,10 +68,12 @@ def link_retention(links: DataFrame, orders: DataFrame) -> DataFrame:
 
 def unserved_orders(orders: DataFrame, links: DataFrame) -> DataFrame:
     """The orders, given one row per id, that have no available teacher, with `linked_teachers` and `reason`."""
-    pairs = links.groupBy(F.col("order_id").alias("id"), "teacher_id").agg(
-        F.bool_or(any_flag_set(AVAILABILITY_FLAGS)).alias("available")
+    # Teachers are only counted where none is available, so all available links of an order shrink to one row.
+    unavailable_teacher = F.when(~any_flag_set(AVAILABILITY_FLAGS), F.col("teacher_id")).alias("teacher_id")
+    pairs = links.select(F.col("order_id").alias("id"), unavailable_teacher).distinct()
+    offers = pairs.groupBy("id").agg(
+        F.count("teacher_id").alias("teachers"), F.bool_or(F.isnull("teacher_id")).alias("available")
     )
-    offers = pairs.groupBy("id").agg(F.count("*").alias("teachers"), F.bool_or("available").alias("available"))
     unserved = orders.join(offers, "id", "left").where(~F.col("available").eqNullSafe(True))
     return unserved.select(
         *orders.columns,

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadsieve.operators.features import FeatureSources, teacher_features
 from leadsieve.operators.folding import distinct_folded_orders
 from leadsieve.operators.orders import order_versions, valid_originals
 from leadsieve.operators.splitting import split_by_key
-from leadsieve.rules import LABEL
-from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
+from leadsieve.rules import LABEL, TEXT_FEATURES
+from leadsieve.sources.csv_files import read_csv
+from leadsieve.sources.schemas import FEATURE_TABLE, INCOMING_ORDERS, LESSON_ORDERS, SUITABLE_TEACHERS, TEACHERS
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.tables import read_table, read_tables
 
@@ -28,9 +30,27 @@ def past_features(spark: SparkSession, folder: str) -> DataFrame:
     return past_sources(spark, folder).rows()
 
 
-def split_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The past feature rows, stored for repeated reading, each with the `split_name` of its order."""
-    return split_by_key(stored(past_features(spark, folder)), LABEL, "id")
+def read_feature_csv(spark: SparkSession, *locations: str) -> DataFrame:
+    """The feature table from the first of these locations at which one was saved as CSV."""
+    return read_csv(spark, *locations, schema=StructType.fromDDL(FEATURE_TABLE.ddl), never_null=TEXT_FEATURES)
+
+
+def stored_features(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
+    """The past feature rows as a table that is cheap to read many times.
+
+    They are built from the folder unless `features` says where they were saved: as CSV if it ends in `.csv`,
+    otherwise as Parquet.
+    """
+    if not features:
+        return stored(past_features(spark, folder))
+    if features.endswith(".csv"):
+        return stored(read_feature_csv(spark, features))
+    return FEATURE_TABLE.conform(spark.read.parquet(features))
+
+
+def split_features(spark: SparkSession, folder: str, features: str | None = None) -> DataFrame:
+    """The `stored_features`, each with the `split_name` of its order."""
+    return split_by_key(stored_features(spark, folder, features), LABEL, "id")
 
 
 def new_sources(spark: SparkSession, folder: str, orders_file: str | None = None) -> FeatureSources:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.columns import quoted
-from leadsieve.rules import OUTCOME_COLUMNS, TEACHER_ATTRIBUTES
+from leadsieve.rules import BYTE_COLUMNS, OUTCOME_COLUMNS, PREPARED_ORDER_COLUMNS, TEACHER_ATTRIBUTES
 
 
 class MissingColumnError(ValueError):
@@ -224,5 +224,20 @@ STORED_TREES = Table(
     },
 )
 
+# What `build_feature_table` makes. The order columns that it narrows or derives take one byte.
+FEATURE_TABLE = Table(
+    "feature_table",
+    {
+        **{
+            name: "tinyint" if name in BYTE_COLUMNS else LESSON_ORDERS.columns.get(name, "tinyint")
+            for name in PREPARED_ORDER_COLUMNS
+        },
+        "teacher_id": "bigint",
+        "contact_result": "string",
+        **{name: TEACHERS.columns[name] for name in TEACHER_ATTRIBUTES},
+        "has_photo": "tinyint",
+    },
+)
+
 # The four tables of one export of the marketplace.
 RAW_TABLES = (LESSON_ORDERS, TEACHERS, SUITABLE_TEACHERS, PREFERRED_TEACHERS)

@@ -19,7 +19,7 @@ def test_every_job_can_be_called_with_just_a_folder():
 
 def test_parameters_become_options():
     options = cli.build_parser().parse_args(["compare_models", "export", "--output", "study", "--models", "logistic"])
-    expected = {"folder": "export", "output": "study", "models": ["logistic"], "result": None}
+    expected = {"folder": "export", "output": "study", "models": ["logistic"], "features": None, "result": None}
     assert vars(options) == {"job": training.compare_models, **expected}
 
 
