@@ -1,14 +1,16 @@
 """Following parent links to their end, in a number of passes that grows with the logarithm of the longest chain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import lookup, sift
+from leadsieve.operators.unions import union_all
 from leadsieve.sources.scratch import stored
+from leadsieve.sources.sizes import reads_little
 
 
 def chain_ends(rows: DataFrame, key: str, parent: str) -> DataFrame:
-    """For each key, where its chain of parents ends: the `outcome`, the `end_id` and the number of `hops`.
+    """For each integer key, where its chain of parents ends: the `outcome`, the `end_id` and the number of `hops`.
 
     A key is a root if one of its rows has no parent; otherwise its smallest parent counts. A chain ends as 'root',
     as 'orphan' at a key that the table lacks, or never, which makes it a 'cycle' without end and hops.
@@ -19,29 +21,36 @@ def chain_ends(rows: DataFrame, key: str, parent: str) -> DataFrame:
     is_root = F.bool_or(F.col(parent).isNull())
     walks, open_count = _store_and_count_open(
         rows.groupBy(F.col(key).alias("id")).agg(
-            F.when(is_root, "root").alias("outcome"),
+            F.when(is_root, True).alias("ended_at_root"),
             F.when(is_root, F.min(key)).otherwise(F.min(parent)).alias("end_id"),
             F.when(is_root, 0).otherwise(1).cast("bigint").alias("hops"),
         )
     )
-    is_open = F.col("outcome").isNull()
-    ended, still_open = walks.where(~is_open), walks.where(is_open)
+    ended, still_open = walks.where(~_is_open()), walks.where(_is_open())
     open_before = None
     while open_count not in (0, open_before):
         open_before = open_count
         walks, open_count = _store_and_count_open(_extend(still_open, ended.unionByName(still_open)))
-        ended, still_open = ended.unionByName(walks.where(~is_open)), walks.where(is_open)
+        ended, still_open = ended.unionByName(walks.where(~_is_open())), walks.where(_is_open())
 
+    ends = ended.selectExpr("id", "IF(ended_at_root, 'root', 'orphan') AS outcome", "end_id", "hops")
     cycles = still_open.select("id", F.lit("cycle").alias("outcome"))
-    return ended.unionByName(cycles, allowMissingColumns=True).withColumnRenamed("id", key)
+    return union_all([ends, cycles]).withColumnRenamed("id", key)
+
+
+def _is_open() -> Column:
+    return F.col("ended_at_root").isNull()
 
 
 def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    onward = all_walks.selectExpr("id AS reached", "outcome", "end_id", "hops AS further_hops")
-    joined = lookup(open_walks.selectExpr("id", "end_id AS reached", "hops"), onward, ["reached"])
-    return joined.selectExpr(
+    heads = open_walks.selectExpr("id", "end_id AS reached", "hops")
+    onward = all_walks.selectExpr("id AS reached", "ended_at_root", "end_id", "hops AS further_hops")
+    if not reads_little(onward):
+        # After the first passes few walks are open, and the keys that none of them has reached need no shuffle.
+        onward, _ = sift(onward, heads, "reached")
+    return lookup(heads, onward, ["reached"]).selectExpr(
         "id",
-        "IF(end_id IS NULL, 'orphan', outcome) AS outcome",
+        "IF(end_id IS NULL, false, ended_at_root) AS ended_at_root",
         "coalesce(end_id, reached) AS end_id",
         "hops + coalesce(further_hops, 0) AS hops",
     )
@@ -49,4 +58,4 @@ def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
 
 def _store_and_count_open(walks: DataFrame) -> tuple[DataFrame, int]:
     table = stored(walks)
-    return table, table.where(F.col("outcome").isNull()).count()
+    return table, table.where(_is_open()).count()

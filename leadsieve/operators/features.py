@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadsieve.functions.codes import any_flag_set, presence_flag
 from leadsieve.operators.joins import lookup, sift
 from leadsieve.rules import AVAILABILITY_FLAGS, MISSING_NOTE, TEACHER_ATTRIBUTES
-from leadsieve.sources.sizes import fits_broadcast
+from leadsieve.sources.sizes import reads_little
 
 # The number of feature rows that a row of one of the table's sources goes into.
 WEIGHT = "feature_rows"
@@ -30,7 +30,7 @@ def available_links(links: DataFrame) -> DataFrame:
 class FeatureSources:
     """What the feature table is made of: distinct prepared orders, labelled or not, prepared teachers and raw links.
 
-    `order_ids` is any cheap DataFrame with the `id` of each order, such as the raw rows that they were prepared from.
+    `order_ids` is a cheap DataFrame with the `id` of every order, such as the raw rows that they were prepared from.
 
     The table repeats an order for each of its links and a teacher for each of theirs. The statistics of a column
     are therefore those of its source with every row weighted, and need neither the wide join nor a pass over it.
@@ -75,6 +75,6 @@ class FeatureSources:
     def _join_links(self, orders: DataFrame, table_keys: DataFrame | None = None) -> DataFrame:
         """One row per given row and distinct available (`teacher_id`, `contact_result`) of its `id`."""
         links = available_links(self.links).selectExpr("order_id AS id", "teacher_id", "contact_result")
-        candidates = links if fits_broadcast(links) else sift(links, self.order_ids, "id")[0]
+        candidates = links if reads_little(links) else sift(links, self.order_ids, "id")[0]
         joined = lookup(candidates, orders, ["id"], "inner", distinct=True, row_keys=links, table_keys=table_keys)
         return joined.selectExpr(*orders.columns, "teacher_id", "contact_result")

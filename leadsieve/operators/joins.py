@@ -44,7 +44,7 @@ def lookup(
     if table_keys is not None and how != "inner":
         raise ValueError("Only an inner join can deal out the rows of its table")
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table, made_from=table_keys):
         return (rows.distinct() if distinct else rows).join(F.broadcast(table), keys, how)
 
     row_pieces = _frequent_keys(rows if row_keys is None else row_keys, keys)

@@ -1,6 +1,5 @@
 """The stored order table, kept current as new and edited orders are delivered."""
 
-from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -36,14 +35,15 @@ def upsert_incoming_orders(spark: SparkSession, folder: str, output: str | None
 
     The backlog is merged in `batches` equal spans of delivery time, each committed on its own.
     """
+    if batches < 1:
+        raise ValueError(f"There must be at least one batch, not {batches}")
     table = order_table(spark, output or scratch_path(spark, "orders"))
     if not table.exists():
         create_order_table(table, read_table(spark, folder, LESSON_ORDERS))
     deliveries = read_table(spark, folder, ORDER_DELIVERIES)
     first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
     if first is not None:
-        span = (last - first) / batches + timedelta(seconds=1)
-        edges = [F.lit(str(first + span * index)).cast("timestamp_ntz") for index in range(batches + 1)]
-        for start, end in pairwise(edges):
-            merge_deliveries(table, deliveries.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
+        times = [*(first + (last - first) / batches * index for index in range(batches)), last]
+        for start, end in pairwise(F.lit(str(time)).cast("timestamp_ntz") for time in times):
+            merge_deliveries(table, deliveries.where(F.col("received_at").between(start, end)))
     return table.read()

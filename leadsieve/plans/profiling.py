@@ -15,8 +15,10 @@ from leadsieve.rules import AVAILABILITY_FLAGS, SEED
 from leadsieve.sources.schemas import LESSON_ORDERS, RAW_TABLES, SUITABLE_TEACHERS, TEACHERS, Table
 from leadsieve.sources.tables import read_table, read_tables
 
+# The years of experience and of age that a client asks of the teacher.
 TEACHER_WISHES = ("teacher_experience_from", "teacher_experience_to", "teacher_age_from", "teacher_age_to")
 
+# The columns of each table that the reports below look at.
 CODED_COLUMNS = {
     LESSON_ORDERS.name: (
         "status_id",
@@ -59,6 +61,7 @@ FREE_TEXT_COLUMNS = {
     TEACHERS.name: ("information", "photo_path", "comments", "rules_confirmed_date", "last_visited", "remote_comments"),
 }
 
+# The yes-or-no settings of a teacher's profile.
 PROFILE_FLAGS = (
     "is_email_confirmed",
     "is_home_lessons",

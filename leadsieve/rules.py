@@ -25,6 +25,7 @@ INVALID_CALL_ERROR = "Invalid JSON data"
 # A row is predicted paid when its probability is strictly above this.
 DECISION_THRESHOLD = 0.5
 
+# Order columns that hold dates as text.
 ORDER_DATES = ("order_date", "start_date", "first_lesson_date", "payment_date")
 
 # Order columns whose plausible values fit in one byte.
@@ -58,6 +59,7 @@ OUTCOME_COLUMNS = (
 # A teacher is available for an order when either flag of their link is 1.
 AVAILABILITY_FLAGS = ("enable_assign", "enable_auto_assign")
 
+# What is left of an order after preparation: what was known when it was placed, and its label.
 PREPARED_ORDER_COLUMNS = (
     "id",
     "subject_id",

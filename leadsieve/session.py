@@ -13,7 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Generated methods beyond this size are never compiled by the JVM. Wide tables reach it easily.
+    # Fusing wide operators into one method gives code that the JVM compiles late or, beyond this size, never.
+    "spark.sql.codegen.maxFields": "20",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A training run or a stream generates more than the default hundred classes, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,7 +1,9 @@
-"""How much a DataFrame reads, from the file sizes that Spark has already listed. Nothing here runs a job."""
+"""How much a DataFrame reads, from the file sizes that Spark has already listed, and whether it may be broadcast."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadsieve.functions.columns import quoted
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads. A source of unknown size counts as huge."""
@@ -14,10 +16,22 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that the rows are made from is within the broadcast threshold.
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that the rows are made from is within the broadcast threshold."""
+    return source_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
 
-    This bounds rows that were only filtered, labelled or aggregated on their way from the files. Rows that were
-    multiplied must be stored first.
+def fits_broadcast(rows: DataFrame, made_from: DataFrame | None = None) -> bool:
+    """Whether rows that were only filtered, labelled or aggregated on their way from the files may be broadcast.
+
+    A file can hold a long text once for any number of rows, so texts are also measured at their full length. That is
+    done on the rows they were `made_from`, if those are given and have the same text columns.
     """
-    return source_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+    texts = [name for name, sql_type in rows.dtypes if "string" in sql_type]
+    if not reads_little(rows):
+        return False
+    if not texts:
+        return True
+    measured = made_from if made_from is not None and set(texts) <= set(made_from.columns) else rows
+    lengths = measured.selectExpr(*(f"sum(octet_length(string({quoted(name)})))" for name in texts)).first()
+    return sum(filter(None, lengths)) <= broadcast_threshold(rows.sparkSession)

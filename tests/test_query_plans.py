@@ -12,6 +12,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 # The JVM compiles no method beyond this many bytes.
 LONGEST_COMPILED_METHOD = 8_000
+SPARK_DEFAULT_MAX_FIELDS = "100"
 
 
 @pytest.fixture
@@ -50,5 +51,6 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_folder, expl
 def test_wide_tables_generate_no_method_too_long_to_compile(spark, small_folder, explain, configure, job):
     rows = job(spark, small_folder)
     configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.codegen.maxFields", SPARK_DEFAULT_MAX_FIELDS)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD

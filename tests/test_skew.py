@@ -12,6 +12,7 @@ from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
 from leadsieve.sources.literals import small_table
 from leadsieve.sources.scratch import stored
+from leadsieve.sources.sizes import fits_broadcast, reads_little
 from tests.comparing import assert_rows, rows_of
 
 
@@ -67,6 +68,12 @@ def test_a_lookup_broadcasts_only_within_the_threshold(skewed_rows, names, confi
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_small_file_of_long_repeated_texts_is_not_broadcast(spark):
+    notes = stored(spark.range(2_000, numPartitions=1).selectExpr("id", "repeat('long ', 2000) AS note"))
+    assert reads_little(notes) and fits_broadcast(notes.select("id"))
+    assert not fits_broadcast(notes)
+
+
 def test_sifting_sets_aside_most_other_rows_and_never_a_match(spark, configure):
     draw = random.Random(1)
     keys = [-(2**63), 2**63 - 1, -1, 0, 63, 64, *(draw.randrange(-(2**40), 2**40) for _ in range(3_000))]
