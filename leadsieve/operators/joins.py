@@ -1,22 +1,27 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows, and shuffle few rows that will not match."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.functions.columns import quoted
 from leadsieve.rules import SEED
 from leadsieve.session import shuffle_partitions
 from leadsieve.sources.sizes import broadcast_threshold, fits_broadcast, source_bytes
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# For the hash of each frequent key, the number of pieces to cut its rows into.
+Pieces = dict[int, int]
+
 # The sample holds some hundred rows for each shuffle partition, which is enough to see a key that would fill one.
 _SAMPLED_BYTES_PER_PARTITION = 128 * 1024
-_MOST_SALTED_KEYS = 100
 _PIECES_PER_PARTITION = 8
+_FEWEST_ROWS_PER_PIECE = 100
 
 # A word of 64 bits and its number.
 _BYTES_PER_BITMAP_WORD = 16
@@ -29,7 +34,7 @@ def lookup(
     how: JoinType = "left",
     *,
     distinct: bool = False,
-    row_keys: DataFrame | None = None,
+    row_keys: DataFrame | Pieces | None = None,
     table_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table`. With `distinct`, copies of a row count once.
@@ -38,8 +43,9 @@ def lookup(
     tasks, and its table rows are copied to each. What is left of the skew is split by adaptive execution.
 
     Frequent keys are looked for in a sample of the rows, or of `row_keys`: a DataFrame that is cheaper to compute
-    and has about the same distribution of keys. The table is taken to have few rows per key, unless an inner join
-    is given such `table_keys` for it. Both affect the balance of the tasks and never the result.
+    and has about the same distribution of keys, or what `frequent_keys` has already found in one. The table is taken
+    to have few rows per key, unless an inner join is given such `table_keys` for it. Both affect the balance of the
+    tasks and never the result.
     """
     if table_keys is not None and how != "inner":
         raise ValueError("Only an inner join can deal out the rows of its table")
@@ -47,11 +53,13 @@ def lookup(
     if fits_broadcast(table, made_from=table_keys):
         return (rows.distinct() if distinct else rows).join(F.broadcast(table), keys, how)
 
-    row_pieces = _frequent_keys(rows if row_keys is None else row_keys, keys)
-    table_pieces = {} if table_keys is None else _frequent_keys(table_keys, keys)
+    row_pieces = row_keys if isinstance(row_keys, dict) else frequent_keys(rows if row_keys is None else row_keys, keys)
+    table_pieces = {} if table_keys is None else _confirmed(frequent_keys(table_keys, keys), table, keys)
     if distinct:
         # Where no key is frequent no row is, so one shuffle by key can serve both the removal of copies and the join.
         rows = (rows if row_pieces else rows.repartition(*keys)).distinct()
+    if table_pieces:
+        row_pieces = _confirmed(row_pieces, rows, keys)
     salts = []
     if row_pieces:
         salts.append("_row_salt")
@@ -67,9 +75,10 @@ def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFr
 
     The table's keys are folded into a bitmap that is no larger than the broadcast threshold, however many they are.
     Keys that share a bit only put more rows in the first part; at the default threshold there are 40 million bits.
+    A table with more rows than that would set nearly all of them, so then all rows are put in the first part at once.
     """
     words = broadcast_threshold(rows.sparkSession) // _BYTES_PER_BITMAP_WORD
-    if words < 1:
+    if words < 1 or (source_bytes(table) > 64 * words and table.count() > 64 * words):
         return rows, rows.limit(0)
     word, bit = F.pmod(F.shiftright(key, 6), F.lit(words)), F.pmod(F.col(key), F.lit(64)).cast("int")
     one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
@@ -78,12 +87,12 @@ def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFr
     return rows.join(bitmap, bit_is_set, "left_semi"), rows.join(bitmap, bit_is_set, "left_anti")
 
 
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill more than half a shuffle partition, with the pieces to cut each into."""
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> Pieces:
+    """The keys that would fill more than half a shuffle partition: two per partition at most, by a sample."""
     partitions = shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(partitions * _SAMPLED_BYTES_PER_PARTITION / max(source_bytes(rows), 1), 1e-4))
     sampled = rows.select(*keys).sample(fraction, SEED).select(F.xxhash64(*keys).alias("key_hash"))
-    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(_MOST_SALTED_KEYS + 1))
+    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     partition_rows = counts.pop(None, 0) / partitions
     return {
         key_hash: math.ceil(_PIECES_PER_PARTITION * count / partition_rows)
@@ -92,17 +101,38 @@ def _frequent_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     }
 
 
+def _confirmed(pieces: Pieces, rows: DataFrame, keys: list[str]) -> Pieces:
+    """The pieces that the very rows of a join can fill. A sample of raw rows also counts copies that are gone by then.
+
+    Each piece costs a copy of the other side's rows, so the copies stay a small share of the join's own output.
+    """
+    if not pieces:
+        return {}
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    counts = rows.select(key_hash).where(f"key_hash IN ({_numbers(pieces)})").groupBy("key_hash").count()
+    filled = counts.where(F.col("count") >= 2 * _FEWEST_ROWS_PER_PIECE).collect()
+    return {key_hash: min(pieces[key_hash], count // _FEWEST_ROWS_PER_PIECE) for key_hash, count in filled}
+
+
 def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, keys: list[str], pieces_by_hash: Mapping[int, int], salt: str
+    dealt: DataFrame, copied: DataFrame, keys: list[str], pieces_by_hash: Pieces, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `salt`: one of its key's pieces for each dealt row, and all of them for each copied row.
 
     A row's piece depends on its content alone, so a retried task sends every row to the same place.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(dealt.schema[key].dataType) for key in keys))
-    piece_counts = F.map_from_arrays(F.lit(list(pieces_by_hash)), F.lit(list(pieces_by_hash.values())))
-    pieces = F.when(key_hash.isin(*pieces_by_hash), piece_counts[key_hash]).otherwise(1)
+    typed_keys = ", ".join(f"CAST({quoted(key)} AS {dealt.schema[key].dataType.simpleString()})" for key in keys)
+    # Rounded up to powers of two, the counts of any number of keys are found in a few hash sets.
+    hashes_by_count = defaultdict(list)
+    for key_hash, count in pieces_by_hash.items():
+        hashes_by_count[1 << (count - 1).bit_length()].append(key_hash)
+    cases = (f"WHEN xxhash64({typed_keys}) IN ({_numbers(hashes)}) THEN {n}" for n, hashes in hashes_by_count.items())
+    pieces = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     return (
         dealt.withColumn(salt, F.when(pieces > 1, F.pmod(F.hash("*"), pieces)).otherwise(0)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
+
+
+def _numbers(hashes: Iterable[int]) -> str:
+    return ", ".join(f"{key_hash}L" for key_hash in hashes)
