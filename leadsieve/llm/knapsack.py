@@ -16,13 +16,16 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int,
 
 
 def _proportional_quotas(lengths: list[int], counts: list[int], budget: int, reserve: int) -> np.ndarray:
-    """What rounding down loses at one length is passed on to the shorter ones, unless they cannot make up for it."""
+    """What rounding down loses at one length is passed on to the shorter ones.
+
+    A document that is too long for the reserve is taken here if the shorter ones could not make up for it.
+    """
     total = shorter = sum(length * count for length, count in zip(lengths, counts))
     quotas, taken = np.zeros(len(lengths), np.int64), 0
     for index, length in reversed(list(enumerate(lengths))):
         shorter -= length * counts[index]
         in_proportion = ((total - shorter) * max(budget - reserve, 0) // total - taken) // length
-        indispensable = -((shorter - (budget - taken)) // length)
+        indispensable = -((shorter - (budget - taken)) // length) if length > reserve else 0
         quotas[index] = quota = min(max(in_proportion, indispensable, 0), counts[index], (budget - taken) // length)
         taken += quota * length
     return quotas
