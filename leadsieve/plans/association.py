@@ -53,9 +53,19 @@ def association_features(spark: SparkSession, folder: str) -> DataFrame:
     return phik_of_chi2(feature_summaries.chi2_matrix(past_sources(spark, folder)))
 
 
-def prune_correlated(spark: SparkSession, folder: str, threshold: float = REDUNDANCY_THRESHOLD) -> DataFrame:
-    """Tell for each teacher attribute whether an earlier one makes it redundant."""
-    return _redundant_attributes(_teacher_numbers(spark, folder), threshold)
+def prune_correlated(
+    spark: SparkSession, folder: str, threshold: float = REDUNDANCY_THRESHOLD, output: str | None = None
+) -> DataFrame:
+    """Tell for each teacher attribute whether an earlier one makes it redundant.
+
+    The teachers with only the other attributes are written to `output`, if that is given.
+    """
+    teachers = _teacher_numbers(spark, folder)
+    verdicts = _redundant_attributes(teachers, threshold)
+    if output:
+        verdicts = stored(verdicts)
+        stored(_without_dropped(teachers, verdicts), output)
+    return verdicts
 
 
 def teachers_without_redundant_attributes(
@@ -63,5 +73,8 @@ def teachers_without_redundant_attributes(
 ) -> DataFrame:
     """Deliver one row per teacher with only the attributes that no earlier attribute makes redundant."""
     teachers = _teacher_numbers(spark, folder)
-    redundant = _redundant_attributes(teachers, threshold).where("dropped").collect()
-    return teachers.drop(*(row.column_name for row in redundant))
+    return _without_dropped(teachers, _redundant_attributes(teachers, threshold))
+
+
+def _without_dropped(teachers: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return teachers.drop(*(row.column_name for row in verdicts.where("dropped").collect()))

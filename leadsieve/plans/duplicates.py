@@ -8,6 +8,7 @@ from leadsieve.operators.row_versions import conflicting_versions
 from leadsieve.operators.twins import drop_repeated_columns, repeated_columns, twin_groups
 from leadsieve.sources.literals import small_table
 from leadsieve.sources.schemas import LESSON_ORDERS, TEACHERS
+from leadsieve.sources.scratch import stored
 from leadsieve.sources.tables import read_table
 
 
@@ -36,12 +37,17 @@ def conflicting_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     return conflicting_versions(read_table(spark, folder, LESSON_ORDERS), "id")
 
 
-def duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each column of the teacher export whether it equals another on every row, and whether it is dropped."""
+def duplicate_columns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tell for each column of the teacher export whether it equals another on every row, and whether it is dropped.
+
+    The export without the dropped columns is written to `output`, if that is given.
+    """
     teachers = read_table(spark, folder, TEACHERS)
     groups = twin_groups(teachers, "id")
     first_twin = {name: names[0] for names in groups for name in names}
     dropped = set(repeated_columns(groups))
+    if output:
+        stored(teachers.drop(*dropped), output)
     verdicts = [(name, name in first_twin, first_twin.get(name), name in dropped) for name in teachers.columns]
     return small_table(spark, verdicts, "column_name string, has_twin boolean, first_twin string, dropped boolean")
 

@@ -1,10 +1,12 @@
 """CSV in the common dialect: UTF-8, a header line, commas, and doubled quotes inside quoted text."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from leadsieve.functions.columns import quoted
 from leadsieve.sources.filesystem import exists, require_replaceable
 
 _DIALECT = {
@@ -40,3 +42,21 @@ def read_csv(
     reader = spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
     rows = reader.csv(str(location), schema=schema, inferSchema=schema is None)
     return rows.fillna("", list(never_null)) if never_null else rows
+
+
+def read_declared_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
+    """Read a CSV table without a pass to infer its types.
+
+    A column has its declared type, a repeated one such as `rating.1` that of its original, and any other is text.
+    Integers may be written as dataframe libraries write them: `7.0`, `True` or `nan`.
+    """
+    texts = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(str(location))
+
+    def typed(name: str) -> str:
+        sql_type, value = types.get(name) or types.get(re.split(r"\.|__", name)[0], "string"), quoted(name)
+        if sql_type.endswith("int"):
+            words = "WHEN 'true' THEN '1' WHEN 'false' THEN '0' WHEN 'nan' THEN NULL"
+            value = f"CAST(CASE lower({value}) {words} ELSE {value} END AS DECIMAL(38, 6))"
+        return f"CAST({value} AS {sql_type}) AS {quoted(name)}"
+
+    return texts.selectExpr(*map(typed, texts.columns))

@@ -9,9 +9,12 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from leadsieve.session import shuffle_partitions
 from leadsieve.sources.filesystem import exists, size_in_bytes
+from leadsieve.sources.schemas import Table
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 
@@ -63,6 +66,26 @@ def read_feather(
     return one_per_task.mapInArrow(read_parts, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
+def decode_deliveries(files: DataFrame, table: Table) -> DataFrame:
+    """The rows of the Feather files that a `binaryFile` table or stream lists, with a table's declared columns.
+
+    Unlike the files of one export, deliveries may differ in their columns and types. Each is checked by itself.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+
+    def read_parts(assignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for assignment in assignments for part in assignment.to_pylist()):
+            stated = _file_schema(part["path"])
+            table.require_columns(stated.names, part["path"])
+            for batch in _read_part(pa.schema(field for field in stated if field.name in table.columns), **part):
+                found = (batch[name] if name in stated.names else pa.nulls(len(batch)) for name in schema.names)
+                yield pa.record_batch([values.cast(kind) for values, kind in zip(found, schema.types)], schema=schema)
+
+    count = F.ceil(F.col("length") / BYTES_PER_TASK)
+    parts = files.select("path", count.alias("parts"), F.explode(F.sequence(F.lit(0), count - 1)).alias("part"))
+    return parts.repartition(shuffle_partitions(files.sparkSession), "path", "part").mapInArrow(read_parts, table.ddl)
+
+
 def _common_schema(files: DataFrame, path: str) -> tuple[pa.Schema, int]:
     """The schema that all files share, and their total number of parts."""
 

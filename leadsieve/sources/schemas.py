@@ -1,6 +1,6 @@
 """The declared schemas of the input tables, and the step that brings a table into line with its declaration."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,13 @@ class Table:
         """The same table with every other column optional."""
         return replace(self, optional=tuple(name for name in self.columns if name not in names))
 
+    def require_columns(self, found: Collection[str], file: str | None = None) -> None:
+        """Fail, naming them, if required columns are not among those found in the table or in one of its files."""
+        lacking = [name for name in self.columns if name not in {*found, *self.optional, *self.null_if_absent}]
+        if lacking:
+            where = f" in {file}" if file else ""
+            raise MissingColumnError(f"Table {self.name} lacks the required column(s) {', '.join(lacking)}{where}")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns, cast the declared ones to their types and turn NaN into null.
 
@@ -45,10 +52,8 @@ class Table:
         because they had gaps. Undeclared columns, such as those that an export repeats, stay where they are.
         """
         found = dict(rows.dtypes)
+        self.require_columns(found)
         absent = [name for name in self.columns if name not in found and name not in self.optional]
-        required = [name for name in absent if name not in self.null_if_absent]
-        if required:
-            raise MissingColumnError(f"Table {self.name} lacks the required column(s) {', '.join(required)}")
 
         def conformed(name: str) -> str:
             value = quoted(name) if name in found else "NULL"

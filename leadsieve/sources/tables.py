@@ -7,20 +7,25 @@ from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from leadsieve.session import run_concurrently
-from leadsieve.sources.csv_files import read_csv
-from leadsieve.sources.feather import read_feather
+from leadsieve.sources.csv_files import read_declared_csv
+from leadsieve.sources.feather import decode_deliveries, read_feather
 from leadsieve.sources.filesystem import child, exists, signature
 from leadsieve.sources.schemas import RAW_TABLES, Table
+from leadsieve.sources.scratch import run_folder, scratch_path, stored
 
 logger = logging.getLogger(__name__)
 
 # A table is a file or a folder of files with one of these endings. Without an ending it is Parquet.
-_ENDINGS = (".parquet", ".feather", ".csv", "")
+_DECODED_ENDINGS = (".feather", ".csv")
+_ENDINGS = (".parquet", *_DECODED_ENDINGS, "")
+
+# The Parquet copy and its schema, for each state of a table that an application has decoded.
+_decoded: dict[tuple[str, str, str], tuple[str, StructType]] = {}
 
 
 class MissingTableError(FileNotFoundError):
@@ -44,20 +49,30 @@ def locate_table(spark: SparkSession, folder: str, table: Table, file_name: str
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, file_name: str | None = None) -> DataFrame:
-    """Read a Parquet, Feather or CSV table under its declared schema, with NaN as null."""
-    path = locate_table(spark, folder, table, file_name)
-    if path.endswith(".feather"):
-        return table.conform(read_feather(spark, path))
-    if path.endswith(".csv"):
-        return table.conform(read_csv(spark, path, schema=_csv_schema(spark, path, table)))
-    return table.conform(spark.read.parquet(path))
-
+    """Read a Parquet, Feather or CSV table under its declared schema, with NaN as null.
 
-def _csv_schema(spark: SparkSession, path: str, table: Table) -> StructType:
-    """The types that the file's values suggest, except that declared text stays text even if it looks like dates."""
-    inferred = read_csv(spark, path).schema
-    texts = [name for name, sql_type in table.columns.items() if sql_type == "string"]
-    return StructType([StructField(field.name, StringType()) if field.name in texts else field for field in inferred])
+    Spark can skip neither columns nor rows of the latter two, and jobs scan a table several times. They are therefore
+    decoded once into Parquet in scratch space, which all jobs of the application read until the files change.
+    """
+    path = locate_table(spark, folder, table, file_name)
+    if not path.endswith(_DECODED_ENDINGS):
+        return table.conform(spark.read.parquet(path))
+    key = run_folder(spark), table.name, signature(spark, path)
+    if key not in _decoded:
+        rows = read_declared_csv(spark, path, table.columns) if path.endswith(".csv") else read_feather(spark, path)
+        table.require_columns(rows.columns)
+        location = scratch_path(spark, table.name)
+        _decoded[key] = location, stored(rows, location).schema
+    location, schema = _decoded[key]
+    return table.conform(spark.read.schema(schema).parquet(location))
+
+
+def read_deliveries(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Like `read_table`, for a table whose Feather files came one by one and need not have the same columns."""
+    path = locate_table(spark, folder, table)
+    if not path.endswith(".feather"):
+        return read_table(spark, folder, table)
+    return stored(decode_deliveries(spark.read.format("binaryFile").load(path, recursiveFileLookup=True), table))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -81,17 +96,20 @@ def load_folder(
     """Load all tables from the first folder in which each of them is present and readable.
 
     Tables of different exports do not belong together, so folders are never mixed. `file_names` gives the files
-    of tables that are stored under another name than their own.
+    of tables that are stored under another name than their own. Every value is decoded, because a file with a sound
+    footer may still be damaged.
     """
     problems = []
     for folder in folders:
-        loaded = {}
+        paths, loaded = {}, {}
         try:
             for table in tables:
-                locate_table(spark, folder, table, (file_names or {}).get(table.name))
+                paths[table.name] = locate_table(spark, folder, table, (file_names or {}).get(table.name))
             for table in tables:
                 loaded[table.name] = read_table(spark, folder, table, (file_names or {}).get(table.name))
-        except (OSError, AnalysisException, Py4JJavaError) as error:
+                if not paths[table.name].endswith(_DECODED_ENDINGS):
+                    loaded[table.name].write.format("noop").mode("append").save()
+        except (OSError, PySparkException, Py4JJavaError) as error:
             logger.warning("Passing over %s: %s", folder, error)
             problems.append(f"{table.name} is absent or unreadable in {folder}")
         else:

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.feather
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,6 +85,13 @@ def add_file(folder: Path, name: str, rows: pa.Table) -> None:
     pyarrow.parquet.write_table(rows, location / f"part-{len(list(location.iterdir()))}.parquet")
 
 
+def add_feather_file(folder: Path, name: str, rows: pa.Table) -> None:
+    """Add one Feather file to a table of the folder."""
+    location = folder / f"{name}.feather"
+    location.mkdir(parents=True, exist_ok=True)
+    pyarrow.feather.write_feather(rows, location / f"part-{len(list(location.iterdir()))}.feather")
+
+
 def write_export(folder: Path, tables: Mapping[str, pa.Table], files: int = 2) -> str:
     """Write each table as a folder of Parquet files, and return the folder that holds them all."""
     for name, rows in tables.items():

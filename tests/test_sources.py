@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.feather
 import pytest
 
-from leadsieve.plans import inputs_sql, preparation
+from leadsieve.plans import association, duplicates, inputs_sql, preparation
 from leadsieve.sources import schemas
 from leadsieve.sources.csv_files import read_csv, write_csv
 from leadsieve.sources.feather import FeatherError, read_feather
@@ -21,6 +21,8 @@ from leadsieve.sources.tables import MissingTableError, input_fingerprint, load_
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 
+LZ4_FRAME_START = bytes.fromhex("04224d18")
+
 
 def write_feather(path: Path, rows: pa.Table) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -145,3 +147,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_file_with_a_sound_footer_and_damaged_values_is_passed_over(spark, dirty_folder, dirty_tables, tmp_path):
+    made_up.write_export(tmp_path, {name: rows for name, rows in dirty_tables.items() if name != "teachers_info"})
+    damaged = tmp_path / "teachers_info.feather"
+    pyarrow.feather.write_feather(dirty_tables["teachers_info"], damaged, compression="lz4")
+    damaged.write_bytes(damaged.read_bytes().replace(LZ4_FRAME_START, b"oops"))
+    assert read_feather(spark, str(damaged)).columns == dirty_tables["teachers_info"].column_names
+    assert_rows(preparation.load_input_folder(spark, str(tmp_path), dirty_folder).select("folder"), [("fallback",)] * 4)
+
+
+def test_a_feather_table_is_decoded_once_until_it_changes(spark, dirty_tables, tmp_path):
+    def read():
+        return read_table(spark, str(tmp_path), schemas.SUITABLE_TEACHERS)
+
+    write_feather(tmp_path / "suitable_teachers.feather", dirty_tables["suitable_teachers"])
+    assert read().inputFiles() == read().inputFiles() and read().inputFiles()[0].endswith(".parquet")
+    write_feather(tmp_path / "suitable_teachers.feather", dirty_tables["suitable_teachers"][:3])
+    assert read().count() == 3
+
+
+@pytest.mark.parametrize("report", [duplicates.duplicate_columns, association.prune_correlated])
+def test_column_reports_deliver_the_teachers_without_the_dropped_columns(spark, small_folder, tmp_path, report):
+    verdicts = report(spark, small_folder, output=str(tmp_path)).collect()
+    delivered = spark.read.parquet(str(tmp_path))
+    assert any(row.dropped for row in verdicts) and not delivered.isEmpty()
+    assert {*delivered.columns, "id"} == {"id", *(row.column_name for row in verdicts if not row.dropped)}
