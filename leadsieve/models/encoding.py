@@ -1,116 +1,61 @@
 """From feature rows to the vector that a classifier sees. All stages are Spark ML's own, so they load anywhere.
 
-The vector holds the standardized numeric features in the order of their names, then one score per text column. A
-text's score is a ridge regression of the label on its words and word pairs. Trees would need a split for every term
-that matters and a slot in every row for every term that might; the score gives them all terms in one slot.
+The vector holds the standardized numeric features in the order of their names, then one score per text column.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from leadsieve.functions.text import distinct_terms, terms_sql
+from leadsieve.models.text_scores import INPUT_PREFIX, TextScore, TextStages
 from leadsieve.operators.scaling import Scaler
-from leadsieve.rules import LABEL, NUMERIC_FEATURES
-from leadsieve.session import run_concurrently, shuffle_partitions
-from leadsieve.sources.scratch import checkpointed
+from leadsieve.rules import NUMERIC_FEATURES
+from leadsieve.session import run_concurrently
 
 VECTOR = "_features"
 
-_INPUT_PREFIX = "_input_"
-_FEWEST_TEXTS_PER_TERM = 10
-_RIDGE_PENALTY = 40.0
-
-
-class _TextStages(NamedTuple):
-    terms: SQLTransformer
-    known_terms: CountVectorizerModel
-    score: LinearRegressionModel
-
 
 @dataclass(frozen=True)
 class Encoding:
-    """What was learned from the training rows: the scaling and, for each text column, the stages that score it."""
+    """What was learned from the training rows: the scaling and the score of each text column."""
 
     scaler: Scaler
-    text_stages: Mapping[str, _TextStages]
+    text_scores: Mapping[str, TextScore]
 
     @classmethod
-    def fit(cls, train: DataFrame, text_columns: Sequence[str], terms_per_text: int) -> "Encoding":
-        """Fit scaling, vocabularies and text scores on these rows."""
-        steps = {name: partial(_fit_text_score, train, name, terms_per_text) for name in text_columns}
+    def fit(cls, train: DataFrame, text_columns: Sequence[str], term_buckets: int) -> "Encoding":
+        """Fit scaling and text scores on these rows."""
+        steps = {name: partial(TextScore.fit, train, name, term_buckets) for name in text_columns}
         fitted = run_concurrently(train.sparkSession, steps | {"scaler": partial(Scaler.fit, train, NUMERIC_FEATURES)})
         return cls(fitted.pop("scaler"), fitted)
 
     def pipeline(self, text_columns: Sequence[str]) -> PipelineModel:
         """The stages that add the vector of the numeric features and of these texts to feature rows."""
         numeric = sorted(NUMERIC_FEATURES)
-        scaled = {_INPUT_PREFIX + name: f"coalesce({self.scaler.scaled_sql(name)}, 0D)" for name in numeric}
-        slots = [_INPUT_PREFIX + name for name in (*numeric, *text_columns)]
-        text_stages = (stage for name in text_columns for stage in self.text_stages[name])
-        return PipelineModel([*text_stages, _sql_stage(scaled), VectorAssembler(inputCols=slots, outputCol=VECTOR)])
+        scaled = ", ".join(f"coalesce({self.scaler.scaled_sql(name)}, 0D) AS {INPUT_PREFIX}{name}" for name in numeric)
+        scaling = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+        slots = [INPUT_PREFIX + name for name in (*numeric, *text_columns)]
+        text_stages = (stage for name in text_columns for stage in self.text_scores[name].stages)
+        return PipelineModel([*text_stages, scaling, VectorAssembler(inputCols=slots, outputCol=VECTOR)])
 
 
 def input_columns(model: PipelineModel) -> list[str]:
     """The feature table's column behind each slot of the model's vector."""
     assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    return [name.removeprefix(_INPUT_PREFIX) for name in assembler.getInputCols()]
+    return [name.removeprefix(INPUT_PREFIX) for name in assembler.getInputCols()]
 
 
 def score_text_early(model: PipelineModel, rows: DataFrame, column: str) -> tuple[DataFrame, PipelineModel]:
     """The rows with a text replaced by its score, and the rest of the model, which takes over after any joins."""
-    score = _INPUT_PREFIX + column
+    score = INPUT_PREFIX + column
     for index, stage in enumerate(model.stages):
         if isinstance(stage, LinearRegressionModel) and stage.getPredictionCol() == score:
-            start, end = index + 1 - len(_TextStages._fields), index + 1
+            start, end = index + 1 - len(TextStages._fields), index + 1
             scored = PipelineModel(model.stages[start:end]).transform(rows).select(*rows.columns, score)
             return scored.drop(column), PipelineModel(model.stages[:start] + model.stages[end:])
     return rows, model
-
-
-def _sql_stage(columns: Mapping[str, str]) -> SQLTransformer:
-    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
-
-
-def _fit_text_score(train: DataFrame, column: str, terms_per_text: int) -> _TextStages:
-    """The stages from a text column to its score.
-
-    An order's purpose is repeated for each of its teachers and is one piece of evidence all the same, so a text
-    counts once per order. Counted by rows, a rare word would give away the label of an order with many teachers.
-    """
-    terms_column = f"_terms_{column}"
-    order_texts = train.select("id", LABEL, column).distinct()
-    counted = order_texts.groupBy(LABEL, column).agg(F.count("*").alias("orders"))
-    # Adaptive execution sizes tasks by their bytes, which says too little about the work of splitting texts.
-    spread = counted.repartition(shuffle_partitions(train.sparkSession), column)
-    texts = checkpointed(spread.select(LABEL, "orders", distinct_terms(column).alias(terms_column)))
-    count, paid = F.sum("orders"), F.sum(F.col("orders") * F.col(LABEL))
-    text_count, paid_share = texts.agg(count, paid / count).first()
-
-    # The vocabulary holds the terms whose paid count is furthest from chance, by chi-square up to a constant factor.
-    surprise = (paid - count * paid_share) ** 2 / (count * (text_count + 1.0 - count))
-    terms = texts.withColumn("term", F.explode(terms_column)).groupBy("term").agg(
-        count.alias("texts"), surprise.alias("surprise")
-    )
-    telling = terms.where(F.col("texts") >= _FEWEST_TEXTS_PER_TERM).orderBy(F.desc("surprise"), "term")
-    vocabulary = [row.term for row in telling.take(terms_per_text)] or [""]
-
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, terms_column, f"_present_{column}", binary=True)
-    regression = LinearRegression(
-        featuresCol=indicators.getOutputCol(),
-        labelCol=LABEL,
-        weightCol="orders",
-        predictionCol=_INPUT_PREFIX + column,
-        regParam=_RIDGE_PENALTY / text_count,
-        standardization=False,
-    )
-    tokenizer = _sql_stage({terms_column: terms_sql(column)})
-    return _TextStages(tokenizer, indicators, regression.fit(indicators.transform(texts)))

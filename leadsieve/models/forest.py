@@ -56,11 +56,15 @@ class Forest:
         if absent:
             raise ValueError(f"The model tests the feature(s) {', '.join(absent)}, which the rows lack")
 
-    def margin(self) -> Column:
+    def margin_sql(self) -> str:
         """The model's output in log-odds, as one expression."""
         leaves = ", ".join(_leaf_sql(tree, tree[0]) for tree in self.trees) or "0D"
         # A chain of additions would be compiled into one Java method, too long for the JVM to optimize.
-        return F.expr(f"aggregate(array({leaves}), 0D, (margin, leaf) -> margin + leaf)")
+        return f"aggregate(array({leaves}), 0D, (margin, leaf) -> margin + leaf)"
+
+    def margin(self) -> Column:
+        """`margin_sql` as a column."""
+        return F.expr(self.margin_sql())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `non_payment_proba`, `payment_proba` and `predicted_paid`."""
