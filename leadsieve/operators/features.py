@@ -1,13 +1,14 @@
 """The feature table: one row per order, available teacher and contact note."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.codes import any_flag_set, presence_flag
-from leadsieve.operators.joins import lookup, sift
+from leadsieve.operators.joins import Pieces, frequent_keys, lookup, sift
 from leadsieve.rules import AVAILABILITY_FLAGS, MISSING_NOTE, TEACHER_ATTRIBUTES
 from leadsieve.sources.sizes import reads_little
 
@@ -26,11 +27,18 @@ def available_links(links: DataFrame) -> DataFrame:
     return links.where(any_flag_set(AVAILABILITY_FLAGS))
 
 
+def frequent_link_keys(links: DataFrame) -> dict[str, Pieces]:
+    """The frequent orders and teachers of the available links, for callers that join the same links many times."""
+    names = "order_id", "teacher_id"
+    return {name: {} if reads_little(links) else frequent_keys(available_links(links), [name]) for name in names}
+
+
 @dataclass(frozen=True)
 class FeatureSources:
     """What the feature table is made of: distinct prepared orders, labelled or not, prepared teachers and raw links.
 
     `order_ids` is a cheap DataFrame with the `id` of every order, such as the raw rows that they were prepared from.
+    `frequent_keys` may hold the `frequent_link_keys`; otherwise each join samples the links when it needs to.
 
     The table repeats an order for each of its links and a teacher for each of theirs. The statistics of a column
     are therefore those of its source with every row weighted, and need neither the wide join nor a pass over it.
@@ -40,6 +48,7 @@ class FeatureSources:
     teachers: DataFrame
     links: DataFrame
     order_ids: DataFrame
+    frequent_keys: Mapping[str, Pieces] = field(default_factory=dict)
 
     def offers(self) -> DataFrame:
         """The feature rows without the teacher's attributes, which is all that many jobs need.
@@ -52,7 +61,8 @@ class FeatureSources:
     def rows(self) -> DataFrame:
         """The feature rows. Orders without an available teacher give none, and an unknown teacher gives nulls."""
         offers, teachers = self.offers(), self.teachers.withColumnRenamed("id", "teacher_id")
-        joined = lookup(offers, teachers, ["teacher_id"], row_keys=available_links(self.links))
+        row_keys = self.frequent_keys.get("teacher_id", available_links(self.links))
+        joined = lookup(offers, teachers, ["teacher_id"], row_keys=row_keys)
         return joined.selectExpr(*dict.fromkeys([*offers.columns, *teachers.columns]))
 
     @cached_property
@@ -76,5 +86,6 @@ class FeatureSources:
         """One row per given row and distinct available (`teacher_id`, `contact_result`) of its `id`."""
         links = available_links(self.links).selectExpr("order_id AS id", "teacher_id", "contact_result")
         candidates = links if reads_little(links) else sift(links, self.order_ids, "id")[0]
-        joined = lookup(candidates, orders, ["id"], "inner", distinct=True, row_keys=links, table_keys=table_keys)
+        row_keys = self.frequent_keys.get("order_id", links)
+        joined = lookup(candidates, orders, ["id"], "inner", distinct=True, row_keys=row_keys, table_keys=table_keys)
         return joined.selectExpr(*orders.columns, "teacher_id", "contact_result")

@@ -3,9 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.parquet import read_schema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsieve.sources.feather import arrow_location, decode_deliveries
 from leadsieve.sources.filesystem import child, exists, is_folder, list_names
 from leadsieve.sources.schemas import Table
 from leadsieve.sources.scratch import scratch_path, temporary_folder
@@ -13,6 +17,8 @@ from leadsieve.sources.tables import locate_table
 
 BYTES_PER_BATCH = 64 * 1024**3
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Rows count however late they come, so state is never dropped and has to live on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,12 +39,34 @@ def stream_locations(spark: SparkSession, name: str, output: str | None, progres
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table's Parquet files as a stream under its declared schema, with NaN as null."""
+    """A table's Parquet or Feather files as a stream under its declared schema, with NaN as null.
+
+    A file that lacks a required column fails its batch by name, before anything of that batch is committed.
+    """
     path = locate_table(spark, folder, table)
+    is_feather = path.endswith(".feather")
+    if path.endswith(".csv"):
+        raise ValueError(f"A stream reads Parquet or Feather files, not {path}")
     if not is_folder(spark, path):
         # The file source watches folders and patterns. This pattern matches the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return table.conform(spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path))
+    listing = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    if is_feather:
+        return decode_deliveries(listing.load(path, maxBytesPerTrigger=BYTES_PER_BATCH), table)
+    rows = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return table.conform(rows).union(_checked_footers(listing.load(path), table))
+
+
+def _checked_footers(files: DataFrame, table: Table) -> DataFrame:
+    """A stream without rows that fails on a Parquet file which lacks a column. Spark's reader would give nulls."""
+
+    def check(listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in listed for path in batch["path"].to_pylist()):
+            system, location = arrow_location(path)
+            table.require_columns(read_schema(location, filesystem=system).names, path)
+        return iter(())
+
+    return files.select("path").mapInArrow(check, table.ddl)
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -51,9 +79,20 @@ def sightings(stream: DataFrame, keys: Sequence[str], *measures: Column) -> Data
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*measures, is_new.alias("is_new"))
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first appears."""
-    return sightings(stream, stream.columns).where("is_new").drop("is_new")
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, in the batch in which it first appears. Rows that agree in the `keys` must be copies.
+
+    The state holds the keys and nothing else. Copies are thinned out within each Arrow batch before the shuffle, so a
+    row that is sent a billion times does not flood one task.
+    """
+
+    def thin_out(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrived:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def process_available(

@@ -30,7 +30,7 @@ def validate_calls_stream(
         write_version(calls.where(~is_valid).drop("is_valid"), child(output, "rejected"), number)
         write_version(daily_counts, child(output, "daily_counts"), number)
 
-    new_calls = batches.first_sightings(batches.read_arrivals(spark, folder, PREDICT_CALLS))
+    new_calls = batches.first_sightings(batches.read_arrivals(spark, folder, PREDICT_CALLS), ["call_id"])
     batches.process_available(check_calls(new_calls), progress, route)
     counts = read_versions(spark, child(output, "daily_counts"), _COUNT_COLUMNS)
     return counts.groupBy("call_date").agg(*(F.sum(name).alias(name) for name in ("accepted_calls", "rejected_calls")))

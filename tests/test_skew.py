@@ -3,16 +3,20 @@
 import random
 from itertools import accumulate, groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators.joins import lookup, sift
+from leadsieve.operators.joins import frequent_keys, lookup, sift
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
+from leadsieve.plans.inputs import new_sources, past_sources
 from leadsieve.sources.literals import small_table
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.sizes import fits_broadcast, reads_little
+from tests import made_up
 from tests.comparing import assert_rows, rows_of
 
 
@@ -21,6 +25,18 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_records(rows: DataFrame) -> int:
+    """The records that all exchanges write when the rows are computed. Adaptive execution must be off."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture(scope="module")
 def skewed_rows(spark):
     return stored(spark.range(6_000).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id > 9 THEN id END AS key", "id"))
@@ -60,6 +76,33 @@ def test_an_inner_lookup_also_spreads_a_hot_key_of_its_table(skewed_rows, names)
     assert_rows(lookup(few, others, ["key"], "inner", table_keys=others), rows_of(few.join(others, "key")))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("name", "sources"), [("lesson_orders", past_sources), ("incoming_orders", new_sources)])
+def test_copies_of_a_hot_order_do_not_multiply_its_links(
+    spark, dirty_folder, dirty_tables, configure, tmp_path, name, sources
+):
+    hot = sources(spark, dirty_folder).order_ids.first().id
+    links, orders = dirty_tables["suitable_teachers"], dirty_tables[name]
+    hot_links = [{"teacher_id": number, "order_id": hot, "enable_assign": 1} for number in range(len(links) // 2)]
+    links = pa.concat_tables([links, pa.Table.from_pylist(hot_links, links.schema)])
+    tables = dirty_tables | {"suitable_teachers": links}
+    versions = orders.filter(pc.field("id") == hot)
+    repeated = tables | {name: pa.concat_tables([orders, *[versions] * (len(orders) // len(versions))])}
+
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "200")
+    plain, with_copies = (
+        shuffled_records(sources(spark, made_up.write_export(tmp_path / label, export)).offers())
+        for label, export in (("plain", tables), ("repeated", repeated))
+    )
+    assert 0 < with_copies < 2 * plain
+
+
+def test_the_number_of_salted_keys_follows_the_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", "400")
+    assert len(frequent_keys(stored(spark.range(30_000).selectExpr("id % 300 AS key")), ["key"])) == 300
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(skewed_rows, names, configure, capsys):
     lookup(skewed_rows, names, ["key"]).explain()
     assert "Broadcast" in capsys.readouterr().out

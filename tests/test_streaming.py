@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadsieve.operators.repeats import FINGERPRINT
 from leadsieve.plans.calls_sql import CHECKED_CALLS
 from leadsieve.sources.schemas import PREDICT_CALLS
-from leadsieve.sources.versions import read_versions
+from leadsieve.sources.versions import complete_versions, read_versions
 from leadsieve.streaming import batches, results_sql
 from leadsieve.streaming.calls import validate_calls_stream
 from leadsieve.streaming.labels import fold_duplicates_stream
@@ -22,6 +23,11 @@ STREAMS = {
 }
 
 
+def state_columns(spark, output) -> list[str]:
+    state = spark.read.format("statestore").load(str(output / "_progress"))
+    return [name for name, sql_type in state.select("key.*", "value.*").dtypes if sql_type != "void"]
+
+
 def failing_after_the_write(process_available):
     """Stops a stream at the worst moment: its batch is in the output, and its progress does not say so yet."""
 
@@ -60,6 +66,7 @@ def test_each_call_is_routed_once_with_its_body(spark, small_folder, tmp_path):
     assert_matches_sql(accepted, small_folder, f"SELECT call_id, received_at, body FROM {calls} WHERE is_valid")
     rejected = read_versions(spark, str(tmp_path / "rejected"), f"{PREDICT_CALLS.ddl}, error string")
     assert_matches_sql(rejected, small_folder, f"SELECT * EXCLUDE (is_valid) FROM {calls} WHERE NOT is_valid")
+    assert state_columns(spark, tmp_path) == ["call_id"]
 
 
 def test_an_output_is_not_continued_from_another_progress(spark, dirty_folder, tmp_path):
@@ -67,3 +74,18 @@ def test_an_output_is_not_continued_from_another_progress(spark, dirty_folder, t
     with pytest.raises(FileExistsError, match="progress"):
         running_metrics_stream(spark, dirty_folder, str(tmp_path / "out"), str(tmp_path / "fresh"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("deliver", [made_up.add_file, made_up.add_feather_file])
+def test_a_delivery_may_lack_outcomes_but_no_required_column(spark, dirty_folder, dirty_tables, tmp_path, deliver):
+    folder, output = made_up.write_teachers_and_links(tmp_path, dirty_tables), tmp_path / "out"
+    first, second = made_up.cut(dirty_tables["incoming_orders"], 2)
+    deliver(tmp_path, "incoming_orders", first)
+    deliver(tmp_path, "incoming_orders", second.drop(["payment_date", "amount_to_pay"]))
+    assert_matches_sql(feature_rows_stream(spark, folder, str(output)), dirty_folder, results_sql.UNLABELLED_FEATURES)
+    assert sorted(state_columns(spark, output)) == [*FINGERPRINT, "id"]
+
+    deliver(tmp_path, "incoming_orders", first.drop(["source_id"]))
+    with pytest.raises(StreamingQueryException, match="lacks the required column.s. source_id in .*part-2"):
+        feature_rows_stream(spark, folder, str(output))
+    assert complete_versions(spark, str(output)) == [0]
