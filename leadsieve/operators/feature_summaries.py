@@ -5,12 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsieve.functions.columns import name_at
 from leadsieve.operators.association import BINS, NO_BIN, chi2_of_bins, fit_bins
 from leadsieve.operators.features import WEIGHT, FeatureSources
 from leadsieve.operators.histograms import value_histogram
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.profile import aggregate_columns
+from leadsieve.operators.ranking import running_totals
 from leadsieve.operators.scaling import feature_statistics
+from leadsieve.operators.stacking import stack_numbers
 from leadsieve.operators.unions import union_all
 from leadsieve.rules import LABEL, NUMERIC_ORDER_FEATURES, TEACHER_FEATURES
 from leadsieve.sources.scratch import stored
@@ -30,6 +33,32 @@ def histogram(sources: FeatureSources) -> DataFrame:
     return union_all(value_histogram(rows, columns, WEIGHT) for rows, columns in _numeric_parts(sources))
 
 
+def drift(past: FeatureSources, new: FeatureSources) -> DataFrame:
+    """For each numeric `feature`: both sides' values and missing shares, `ks_distance` and new `outside_values`.
+
+    The Kolmogorov-Smirnov distance is exact: it is taken at every distinct value, from running totals of the counts.
+    """
+    values = union_all(
+        stack_numbers(rows, columns, WEIGHT).select(name_at(columns).alias("feature"), "value", F.expr(f"weight {side}"))
+        for side, sources in (("past", past), ("new", new))
+        for rows, columns in _numeric_parts(sources)
+    )
+    counts = values.groupBy("feature", "value").agg(
+        *(F.expr(f"coalesce(sum({side}), 0) AS {side}_rows") for side in ("past", "new"))
+    )
+    filled = stored(counts).selectExpr("*", "nvl2(value, past_rows, 0) AS past", "nvl2(value, new_rows, 0) AS new")
+    gap = "abs(try_divide(running_past, total_past) - try_divide(running_new, total_new))"
+    is_outside = "running_past = 0 OR running_past - past = total_past"
+    return running_totals(filled, ["feature"], ["value"], ["past", "new"]).groupBy("feature").agg(
+        F.expr("sum(past) AS past_values"),
+        F.expr("sum(new) AS new_values"),
+        F.expr("try_divide(sum(past_rows - past), sum(past_rows)) AS past_missing_share"),
+        F.expr("try_divide(sum(new_rows - new), sum(new_rows)) AS new_missing_share"),
+        F.expr(f"max({gap}) AS ks_distance"),
+        F.expr(f"nvl2(max({gap}), sum(if({is_outside}, new, 0)), NULL) AS outside_values"),
+    )
+
+
 def null_counts(sources: FeatureSources) -> DataFrame:
     """Each column's `null_count` and the `row_count` while notes are unfilled and teacherless orders have one row."""
     orders = sources.weighted_orders.withColumn(WEIGHT, F.greatest(WEIGHT, F.lit(1)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import metrics, triage
+from leadsieve.operators.calibration import calibrate
 from leadsieve.operators.folding import distinct_folded_orders
 from leadsieve.operators.joins import lookup
 from leadsieve.rules import LABEL
@@ -79,3 +80,8 @@ def triage_gain_table(spark: SparkSession, folder: str) -> DataFrame:
 def triage_cutoffs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the scores that the top 5, 25 and 50 percent of orders reach, to tier new orders without ranking."""
     return triage.estimate_cutoffs(_scored_orders(spark, folder), _BY_SCORER, "order_score", CUTOFF_PERCENTS)
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Map each scorer's scores to the probabilities that fit the outcomes best without reversing its ranking."""
+    return calibrate(_scored_rows(spark, folder))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import feature_summaries
+from leadsieve.operators.client_history import client_history
 from leadsieve.operators.features import FeatureSources
 from leadsieve.operators.scaling import Scaler
 from leadsieve.operators.splitting import flag_leaks, split_units
 from leadsieve.operators.vocabulary import build_vocabulary, encode_texts
 from leadsieve.plans.inputs import new_sources, past_sources
 from leadsieve.rules import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
+from leadsieve.sources.schemas import LESSON_ORDERS
 from leadsieve.sources.scratch import stored
+from leadsieve.sources.tables import read_table
 
 
 def _scaled_rows(sources: FeatureSources, statistics: DataFrame) -> DataFrame:
@@ -72,3 +75,13 @@ def encode_text_terms(spark: SparkSession, folder: str, vocabulary: str | None =
     known = spark.read.parquet(vocabulary) if vocabulary else text_vocabulary(spark, folder)
     texts = stored(new_sources(spark, folder).offers().select("id", "teacher_id", *TEXT_FEATURES))
     return encode_texts(texts, known, {"purpose": "purpose_terms", "contact_result": "contact_terms"})
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how far each numeric feature of the new orders has moved from the history that models learn from."""
+    return feature_summaries.drift(past_sources(spark, folder), new_sources(spark, folder))
+
+
+def client_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe each order's client by the orders and payments before it, as features that never look ahead."""
+    return client_history(read_table(spark, folder, LESSON_ORDERS))

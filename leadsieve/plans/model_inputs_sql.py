@@ -1,6 +1,15 @@
 """DuckDB SQL that restates scaling and text encoding. The splits are random and have no SQL."""
 
-from leadsieve.plans.inputs_sql import NEW_FEATURES, PAST_FEATURES, PAST_TEXTS, WORDS_OF, for_each
+from leadsieve.plans.inputs_sql import (
+    NEW_FEATURES,
+    PAID,
+    PASSES,
+    PAST_FEATURES,
+    PAST_TEXTS,
+    TIMESTAMP_OF,
+    WORDS_OF,
+    for_each,
+)
 from leadsieve.rules import NUMERIC_FEATURES
 
 FEATURE_STATISTICS = f"""
@@ -45,3 +54,39 @@ ENCODED_TEXTS = f"""
            (count(term) - count(row_count))::INT AS unknown_terms
     FROM numbered LEFT JOIN terms USING (line) LEFT JOIN ({VOCABULARY}) USING (column_name, term)
     GROUP BY line, id, teacher_id"""
+
+FEATURE_DRIFT = f"""
+    WITH cells AS (
+        SELECT is_new, unnest({list(NUMERIC_FEATURES)}) AS feature,
+               unnest([{for_each(NUMERIC_FEATURES, "{0}::DOUBLE")}]) AS x
+        FROM (SELECT false AS is_new, * FROM ({PAST_FEATURES}) UNION ALL SELECT true, * FROM ({NEW_FEATURES}))
+    ), sides AS (
+        SELECT *, if(is_new, NULL, x) AS past_x, if(is_new, x, NULL) AS new_x FROM cells
+    ), placed AS (
+        SELECT *, count(past_x) OVER so_far / nullif(count(past_x) OVER whole, 0)
+                  - count(new_x) OVER so_far / nullif(count(new_x) OVER whole, 0) AS gap,
+               new_x < min(past_x) OVER whole OR new_x > max(past_x) OVER whole AS is_outside
+        FROM sides WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+    )
+    SELECT feature, count(past_x) AS past_values, count(new_x) AS new_values,
+           avg((x IS NULL)::INT) FILTER (NOT is_new) AS past_missing_share,
+           avg((x IS NULL)::INT) FILTER (is_new) AS new_missing_share,
+           max(abs(gap)) AS ks_distance, sum(is_outside::INT)::BIGINT AS outside_values
+    FROM placed GROUP BY feature"""
+
+CLIENT_HISTORY = f"""
+    WITH placed AS (
+        SELECT id, min(client_id) AS client_id, min({TIMESTAMP_OF.format("order_date")}) AS placed_at
+        FROM lesson_orders WHERE {PASSES} AND original_order_id IS NULL GROUP BY id
+    ), payments AS (
+        SELECT coalesce(original_order_id, id) AS paid_id, min({TIMESTAMP_OF.format("payment_date")}) AS paid_at
+        FROM lesson_orders WHERE {PASSES} AND {PAID} GROUP BY paid_id
+    )
+    SELECT own.id, own.client_id, own.placed_at,
+           if(own.client_id IS NULL OR own.placed_at IS NULL, NULL, count(earlier.id)) AS prior_orders,
+           if(prior_orders IS NULL, NULL, count(*) FILTER (paid_at < own.placed_at)) AS prior_paid_orders,
+           max(earlier.placed_at) AS previous_order_at
+    FROM placed own
+    LEFT JOIN placed earlier ON earlier.client_id = own.client_id AND earlier.placed_at < own.placed_at
+    LEFT JOIN payments ON paid_id = earlier.id
+    GROUP BY own.id, own.client_id, own.placed_at"""

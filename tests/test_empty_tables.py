@@ -2,17 +2,20 @@
 
 import pytest
 
-from leadsieve.plans import association, audits, duplicates, evaluation, model_inputs, order_table, profiling
+from leadsieve.plans import association, audits, duplicates, evaluation, model_inputs, order_table, profiling, training
 from leadsieve.streaming.labels import fold_duplicates_stream
 from tests.comparing import rows_of
 
 JOBS_WITHOUT_RESULT = [
     duplicates.duplicate_chain_roots,
+    evaluation.calibrate_scores,
     evaluation.scorer_leaderboard,
     fold_duplicates_stream,
     order_table.upsert_incoming_orders,
     profiling.frequent_notes_approx,
     profiling.sample_rows,
+    training.leakage_check,
+    training.train_logistic_baseline,
 ]
 
 # Each report's number of rows, and how every one of them ends.
@@ -20,6 +23,7 @@ REPORTS = {
     association.pair_chi2: (190, (0, 0, 0, None)),
     audits.joined_null_counts: (56, (0, 0)),
     audits.link_integrity: (2, (0, 0, 0, 0, 0, 0)),
+    model_inputs.feature_drift: (51, (0, 0, None, None, None, None)),
     model_inputs.scaler_statistics: (51, (0, None, None)),
     profiling.box_stats: (6, (None, None, None, None, None, 0, 0)),
     profiling.describe_numeric: (9, (0, None, None, None, None, None, None, None)),

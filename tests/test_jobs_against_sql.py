@@ -89,6 +89,8 @@ SQL_BY_JOB = {
     evaluation.triage_tiers: evaluation_sql.TRIAGE_TIERS,
     evaluation.triage_gain_table: evaluation_sql.GAIN_TABLE,
     order_streams.feature_rows_stream: results_sql.UNLABELLED_FEATURES,
+    model_inputs.feature_drift: model_inputs_sql.FEATURE_DRIFT,
+    model_inputs.client_history_features: model_inputs_sql.CLIENT_HISTORY,
     label_streams.fold_duplicates_stream: results_sql.FOLDED_LABELS,
     call_streams.validate_calls_stream: results_sql.DAILY_CALL_COUNTS,
     metric_streams.running_metrics_stream: results_sql.MONTHLY_METRICS,
