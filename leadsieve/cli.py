@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from leadsieve.models.recipes import Boosted
 from leadsieve.plans import (
     association,
     audits,
@@ -20,7 +22,9 @@ from leadsieve.plans import (
     order_table,
     preparation,
     profiling,
+    releases,
     scoring,
+    service,
     training,
 )
 from leadsieve.session import create_session
@@ -43,7 +47,9 @@ _JOB_MODULES = (
     exploration,
     model_inputs,
     training,
+    releases,
     scoring,
+    service,
     imported_model,
     evaluation,
     order_streams,
@@ -52,6 +58,15 @@ _JOB_MODULES = (
     metric_streams,
 )
 
+_RECIPE_SETTINGS = ("trees", "depth", "bins", "learning_rate", "fewest_leaf_rows", "term_buckets")
+
+
+class _RecipeSetting(argparse.Action):
+    """Changes the setting named by `const` in the job's recipe."""
+
+    def __call__(self, parser, namespace, value, option_string=None):
+        setattr(namespace, self.dest, replace(getattr(namespace, self.dest), **{self.const: value}))
+
 
 def jobs() -> dict[str, Job]:
     """The public functions of the job modules that take a session and return a DataFrame, by name."""
@@ -97,7 +112,7 @@ def _is_job(function: Job) -> bool:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter by the type of its default. Those that take objects, such as recipes, are left to Python."""
+    """Offer a parameter by the type of its default. A boosted recipe is offered setting by setting."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
         command.add_argument(parameter.name)
@@ -105,6 +120,19 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, (int, float)):
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+    elif isinstance(default, Boosted):
+        for name in _RECIPE_SETTINGS:
+            value = getattr(default, name)
+            command.add_argument(
+                "--" + name.replace("_", "-"),
+                action=_RecipeSetting,
+                dest=parameter.name,
+                const=name,
+                default=default,
+                type=type(value),
+                metavar="N",
+                help=f"default: {value}",
+            )
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
     elif parameter.annotation == str | None:

@@ -1,11 +1,13 @@
 """The command line."""
 
 import inspect
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from leadsieve import cli
+from leadsieve.models.recipes import FULL_SIZE
 from leadsieve.plans import training
 
 
@@ -23,6 +25,13 @@ def test_parameters_become_options():
     assert vars(options) == {"job": training.compare_models, **expected}
 
 
+def test_the_size_of_a_model_can_be_set_and_is_full_by_default():
+    parse = cli.build_parser().parse_args
+    assert parse(["release_payment_model", "export"]).recipe == replace(FULL_SIZE, trees=1_000, depth=6)
+    options = parse(["release_payment_model", "export", "--trees", "7", "--depth", "2", "--bins", "255"])
+    assert options.recipe == replace(FULL_SIZE, trees=7, depth=2, bins=255)
+
+
 def test_the_result_is_shown_or_written_but_never_written_over(spark, dirty_folder, tmp_path, capsys):
     cli.main(["off_value_share", dirty_folder])
     assert "lesson_cost" in capsys.readouterr().out
