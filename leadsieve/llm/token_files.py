@@ -49,13 +49,16 @@ def write_tokens(
     encoder = TextEncoder(tokenizer)
     layout = PlaneLayout(plane_bits, -(-max(encoder.largest_id, end_id).bit_length() // plane_bits), block_ids)
     ending = np.array([end_id], np.uint32)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared_encoder = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def write_range(folder: Folder, rows: Iterator[dict]) -> Iterator[dict]:
+        encode = shared_encoder.value.encode
         for serial, first in enumerate(rows):
             with StagedFile(folder, first["range"], serial, ".planes") as file:
                 writer = PlaneWriter(file, layout)
                 for row in itertools.chain([first], rows):
-                    writer.add(row["doc_id"], np.concatenate([encoder.encode(row["text"]), ending]))
+                    writer.add(row["doc_id"], np.concatenate([encode(row["text"]), ending]))
                     if writer.tokens >= file_ids or len(writer.documents) >= _MOST_DOCUMENTS_PER_FILE:
                         break
                 writer.finish()

@@ -4,6 +4,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -37,16 +38,15 @@ def tokenizer_file(name: str) -> Path:
 class WordCache(dict):
     """The results of a function of words, worked out on first use. It starts afresh when it is full."""
 
-    MOST_WORDS = 600_000
     LONGEST_WORD = 64
 
-    def __init__(self, function):
+    def __init__(self, function: Callable[[str], object], most_words: int = 600_000):
         super().__init__()
-        self._function = function
+        self._function, self._most_words = function, most_words
 
     def __missing__(self, word: str):
         result = self._function(word)
-        if len(self) >= self.MOST_WORDS:
+        if len(self) >= self._most_words:
             self.clear()
         if len(word) <= self.LONGEST_WORD:
             self[word] = result
@@ -89,16 +89,18 @@ class TextEncoder:
     def _words(self) -> WordCache:
         merge, split = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer.pre_tokenize_str
 
+        def packed_letter_ids(letters: str) -> bytes:
+            tokens = merge(letters if letters.isascii() else split(letters)[0][0])
+            return array("I", [token.id for token in tokens]).tobytes()
+
+        # Merging is the costly step, and words that differ only in case and punctuation share it.
+        merged, others = WordCache(packed_letter_ids, most_words=1_000_000), WordCache(self._packed_ids, 100_000)
+
         def packed_word_ids(word: str) -> bytes:
             plain = _PLAIN_WORD.fullmatch(word)
-            if not plain:
-                return self._packed_ids(word)
-            letters = plain[1].lower()
-            if letters != word:
-                return self._words[letters] + self._words[plain[2]]
-            return array("I", [token.id for token in merge(word if word.isascii() else split(word)[0][0])]).tobytes()
-
-        return WordCache(packed_word_ids)
+            return merged[plain[1].lower()] + others[plain[2]] if plain else others[word]
+
+        return WordCache(packed_word_ids, most_words=300_000)
 
     def _packed_ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
