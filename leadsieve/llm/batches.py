@@ -6,12 +6,23 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of times the bytes of their texts.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's default is 64 MB, of which the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -20,7 +31,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces that hold a few megabytes of text and one more row at most. No text is cut."""
+    """The same rows in pieces that hold a megabyte of text and one more row at most. No text is cut."""
     for batch in batches:
         sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:
@@ -29,6 +40,9 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = run_starts((np.cumsum(sizes) - sizes) // _SLICE_BYTES)
         for first, end in itertools.pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and allocators would hold on to the most that any of them needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -38,6 +52,7 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], ddl: str) -> DataFrame:
     """Apply `work`, which returns the columns of `ddl` by name, to every slice of the rows."""
+    limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadsieve.llm.batches import arrow_schema, records
+from leadsieve.llm.batches import arrow_schema, limit_batches, records
 from leadsieve.sources.filesystem import child, resolve
 from leadsieve.sources.versions import complete_versions, next_version, version_path, write_version
 
@@ -117,6 +117,7 @@ def write_shards(
         raise FileExistsError(f"{location} already holds a committed set of files")
     system, path = resolve(spark, location)
     system.mkdirs(path)
+    limit_batches(spark)
     ddl = f"{_MANIFEST_DDL}, {ddl}"
     folder, schema = Folder.at(spark, location), arrow_schema(ddl)
 

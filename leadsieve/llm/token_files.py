@@ -23,7 +23,7 @@ _DOCUMENT_DDL = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint,
 # The document index of a file is built in memory.
 _MOST_DOCUMENTS_PER_FILE = 500_000
 _BYTES_PER_ROW = 32
-_READ_BATCH_IDS = 1 << 21
+_READ_BATCH_IDS = 1 << 20
 
 
 def write_tokens(
@@ -49,11 +49,11 @@ def write_tokens(
     encoder = TextEncoder(tokenizer)
     layout = PlaneLayout(plane_bits, -(-max(encoder.largest_id, end_id).bit_length() // plane_bits), block_ids)
     ending = np.array([end_id], np.uint32)
-    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared_encoder = documents.sparkSession.sparkContext.broadcast(encoder)
+    # A worker keeps a broadcast value from task to task. This one holds its first encoder and the words that it knows.
+    per_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def write_range(folder: Folder, rows: Iterator[dict]) -> Iterator[dict]:
-        encode = shared_encoder.value.encode
+        encode = per_worker.value.setdefault("encoder", encoder).encode
         for serial, first in enumerate(rows):
             with StagedFile(folder, first["range"], serial, ".planes") as file:
                 writer = PlaneWriter(file, layout)

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import zlib
 from array import array
 from collections.abc import Callable
 from functools import cached_property
@@ -53,6 +54,29 @@ class WordCache(dict):
         return result
 
 
+class _PackedCache:
+    """The bytes that a function gives for runs of letters, in a fixed table that has no Python object per entry.
+
+    A word has one slot, which holds the entry's length, the word, a zero byte and the result, until another takes it.
+    """
+
+    _SLOTS, _SLOT_BYTES = 1 << 20, 48
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function, self._table = function, bytearray(self._SLOTS * self._SLOT_BYTES)
+
+    def __getitem__(self, letters: str) -> bytes:
+        key, table = letters.encode() + b"\0", self._table
+        slot = zlib.crc32(key) % self._SLOTS * self._SLOT_BYTES
+        if table.startswith(key, slot + 1, slot + table[slot]):
+            return bytes(table[slot + 1 + len(key) : slot + table[slot]])
+        result = self._function(letters)
+        length = 1 + len(key) + len(result)
+        if length <= self._SLOT_BYTES:
+            table[slot : slot + length] = b"%c%b%b" % (length, key, result)
+        return result
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
@@ -94,13 +118,13 @@ class TextEncoder:
             return array("I", [token.id for token in tokens]).tobytes()
 
         # Merging is the costly step, and words that differ only in case and punctuation share it.
-        merged, others = WordCache(packed_letter_ids, most_words=1_000_000), WordCache(self._packed_ids, 100_000)
+        merged, others = _PackedCache(packed_letter_ids), WordCache(self._packed_ids, most_words=20_000)
 
         def packed_word_ids(word: str) -> bytes:
             plain = _PLAIN_WORD.fullmatch(word)
             return merged[plain[1].lower()] + others[plain[2]] if plain else others[word]
 
-        return WordCache(packed_word_ids, most_words=300_000)
+        return WordCache(packed_word_ids, most_words=80_000)
 
     def _packed_ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

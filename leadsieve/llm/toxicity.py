@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadsieve.llm.batches import arrow_schema, distinct_pairs, map_slices, slices
+from leadsieve.llm.batches import arrow_schema, distinct_pairs, limit_batches, map_slices, slices
 from leadsieve.llm.noisy_or import NoisyOrModel, Sentences, fit_weights, word_features
 from leadsieve.llm.tables import Keep, ids_and_texts, working_tables
 from leadsieve.llm.words import Words
@@ -79,11 +79,13 @@ def score_toxicity(documents: DataFrame, model: NoisyOrModel) -> DataFrame:
     Nothing is shuffled. A missing or empty text gets the lowest score, about 0.01, and a long one is read whole. Each
     row is scored by itself, so missing ids and repeated rows pass through. Of equally bad sentences the first is worst.
     """
+    limit_batches(documents.sparkSession)
     return documents.select("doc_id", assess(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(documents: DataFrame, model: NoisyOrModel) -> DataFrame:
     """The rows, with all their columns, that score below the threshold."""
+    limit_batches(documents.sparkSession)
     return documents.where(assess(F.col("text"), model)["score"] < THRESHOLD)
 
 
