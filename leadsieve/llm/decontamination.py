@@ -89,7 +89,7 @@ def drop_contaminated(
 
 
 class _ShingleFilter:
-    """A Bloom filter of a table's `shingle` hashes, with four bits in one 64-bit cell for each. It has at most 32 MB."""
+    """A Bloom filter of a table's `shingle` hashes, with four bits in one 64-bit cell for each; 32 MB at most."""
 
     _MOST_CELLS = 1 << 22
     _CELLS_PER_SHINGLE = 4

@@ -69,7 +69,7 @@ def probability_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.n
 
 
 def signatures(sets: WeightedShingles, size: int) -> np.ndarray:
-    """One row of `size` shingles per text. Two texts agree in each place independently, with their similarity as chance.
+    """One row of `size` shingles per text. The chance that two texts agree in any one place is their similarity.
 
     Every shingle seeds a Poisson process with its weight as the rate, whose arrivals go to random places, and a place
     keeps the shingle that arrives first. A shingle stops as soon as its time passes the latest first arrival of its

@@ -30,7 +30,7 @@ PARTS = [*"aZéÉßÿİΣ'st.,!<|>7 \n\t ́\x1c\x00😀", "the", "'ll", "<|endo
 def sentencepiece_file(scores: dict[str, float]) -> bytes:
     """A made-up unigram model as a protocol buffer, with `<unk>` first and a normalizer that only marks spaces."""
     pieces = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
-    fields = [b"\n%c%b\x15%b\x18%c" % (len(p.encode()), p.encode(), struct.pack("<f", s), kind) for p, s, kind in pieces]
+    fields = [b"\n%c%b\x15%b\x18%c" % (len(p.encode()), p.encode(), struct.pack("<f", s), k) for p, s, k in pieces]
     return b"".join(b"\n%c%b" % (len(field), field) for field in fields) + b"\x1a\x02\x20\x00"
 
 

@@ -40,7 +40,8 @@ def test_unseen_documents_are_judged_right_and_the_insult_is_located(spark, mode
     for row in scored:
         text, insult = unseen[row.doc_id]
         assert (row.score >= 0.5) == bool(insult)
-        assert [(found.start, found.text) for found in row.sentences] == ([(text.index(insult), insult)] if insult else [])
+        located = [(found.start, found.text) for found in row.sentences]
+        assert located == ([(text.index(insult), insult)] if insult else [])
 
 
 def test_sentences_combine_by_noisy_or(spark, model):

@@ -13,7 +13,8 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import classes_of, table
 
 PAGE_DDL, RULE_DDL = "page_id bigint, url string, html string", "action string, host string, path string"
-RULES = [*URL_RULES, ("allow", "Tie.test", "/"), ("block", "tie.test", "/"), ("block", "net", "/"), ("block", None, "/")]
+RULES = [*URL_RULES, ("allow", "Tie.test", "/"), ("block", "tie.test", "/"), URL_RULES[0], ("block", None, "/")]
+REFRESH = "<meta http-equiv=Refresh content='0; URL=//x.net/p?a&b'>"
 
 
 def canonical(target: str) -> str:
@@ -32,7 +33,7 @@ CASES = [
     ("x.net/", canonical("http://x.net/"), "", "", None, "allow", None),
     ("http://a.test/1", "word " * 300_000 + canonical("//X.net/p?a&amp;b"), "a.test", "/1", None, "block", "net/"),
     ("https://a.test/sub/2", canonical("../1#top"), "a.test", "/sub/2", None, "block", "net/"),
-    ("http://b.test/", "<meta http-equiv=Refresh content='0; URL=//x.net/p?a&b'>", "b.test", "/", None, "block", "net/"),
+    ("http://b.test/", REFRESH, "b.test", "/", None, "block", "net/"),
     ("http://c.test/", '<base href="http://y.net/">' + canonical("z"), "c.test", "/", None, "block", "net/"),
     ("http://d.test/", f"<!-- {canonical('//x.net/')} -->" + canonical("http://["), "d.test", "/", None, "allow", None),
     ("http://hop.test/0", "", "hop.test", "/0", None, "block", "example.com/de/"),
