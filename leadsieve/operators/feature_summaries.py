@@ -39,9 +39,9 @@ def drift(past: FeatureSources, new: FeatureSources) -> DataFrame:
     The Kolmogorov-Smirnov distance is exact: it is taken at every distinct value, from running totals of the counts.
     """
     values = union_all(
-        stack_numbers(rows, columns, WEIGHT).select(name_at(columns).alias("feature"), "value", F.expr(f"weight {side}"))
+        stack_numbers(rows, names, WEIGHT).select(name_at(names).alias("feature"), "value", F.expr(f"weight {side}"))
         for side, sources in (("past", past), ("new", new))
-        for rows, columns in _numeric_parts(sources)
+        for rows, names in _numeric_parts(sources)
     )
     counts = values.groupBy("feature", "value").agg(
         *(F.expr(f"coalesce(sum({side}), 0) AS {side}_rows") for side in ("past", "new"))
