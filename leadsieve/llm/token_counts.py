@@ -115,9 +115,12 @@ def count_tokens(documents: DataFrame, vocabulary: str | Path) -> DataFrame:
     one is counted whole. Each row is counted by itself, so missing ids and repeated rows pass through.
     """
     counter = UnigramCounter(vocabulary)
+    # A worker keeps a broadcast value from task to task. This one holds its first counter and the words that it knows.
+    per_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def count_pieces(batch: pa.RecordBatch) -> dict:
-        counts = [counter.count(text) for text in batch["text"].to_pylist()]
+        count = per_worker.value.setdefault("counter", counter).count
+        counts = [count(text) for text in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": counts}
 
     texts = ids_and_texts(documents).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
