@@ -6,21 +6,27 @@ from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from leadsieve.llm.batches import map_slices
+from leadsieve.llm.batches import map_slices, offsets_of
+from leadsieve.llm.lockstep import PieceAutomaton, count_in_lockstep
 from leadsieve.llm.tables import ids_and_texts
-from leadsieve.llm.tokenizing import WordCache
+from leadsieve.llm.words import framed_bytes
 
 # Unigram tokenizers score an unknown character this far below their worst piece.
 _UNKNOWN_PENALTY = 10.0
 
 # SentencePiece writes a space as this mark. A word is what follows a run of them, with the run.
-_WORD = re.compile("▁*[^▁]+|▁+")
+_MARK = "▁".encode()
 _MARK_WITHIN_PIECE = re.compile("[^▁]▁")
 
+# Longer words are too few to fill the steps that they would take together, so each is scanned by itself.
+_MOST_LOCKSTEP_BYTES = 64
+
 
 class UnigramCounter:
     """Counts the pieces of the best-scoring segmentation, given a SentencePiece file's pieces, scores and normalizer.
@@ -37,10 +43,27 @@ class UnigramCounter:
 
     def count(self, text: str) -> int:
         """The number of tokens of a whole text."""
-        normalized = self._processor.normalize(text)
-        if self._pieces_span_words:
-            return self._viterbi(normalized)
-        return sum(map(self._word_counts.__getitem__, _WORD.findall(normalized)))
+        return int(self.count_each([text])[0])
+
+    def count_each(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each whole text. Each distinct word among them is segmented once."""
+        data, text_offsets = framed_bytes(pa.array(map(self._processor.normalize, texts), pa.large_string()), "", "")
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[text_offsets] = True
+        if not self._pieces_span_words:
+            is_bound[_word_starts(data)] = True
+        bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        coded = words.dictionary_encode()
+        tokens_before = offsets_of(self._count_words(coded.dictionary)[coded.indices.to_numpy()])
+        return np.diff(tokens_before[np.searchsorted(bounds, text_offsets)])
+
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        is_short = pc.binary_length(words).to_numpy() <= _MOST_LOCKSTEP_BYTES
+        short, counts = words.filter(is_short), np.empty(len(words), np.int64)
+        counts[is_short] = count_in_lockstep(short, self._tables, self._unknown_score, self._has_byte_pieces)
+        counts[~is_short] = [self._viterbi(word) for word in words.filter(~is_short).to_pylist()]
+        return counts
 
     def _viterbi(self, text: str) -> int:
         """Only the best score and its piece count are kept for each position; there is no path to trace back."""
@@ -104,8 +127,15 @@ class UnigramCounter:
         return "▁" not in self._characters or any(map(_MARK_WITHIN_PIECE.search, self._scores))
 
     @cached_property
-    def _word_counts(self) -> WordCache:
-        return WordCache(self._viterbi)
+    def _tables(self) -> PieceAutomaton:
+        return PieceAutomaton(self._scores)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a run of space marks begins among the bytes of normalized text."""
+    marks = np.flatnonzero(data == _MARK[0])
+    marks = marks[(data[marks + 1] == _MARK[1]) & (data[marks + 2] == _MARK[2])]
+    return marks[np.diff(marks, prepend=marks[:1]) != len(_MARK)]
 
 
 def count_tokens(documents: DataFrame, vocabulary: str | Path) -> DataFrame:
@@ -115,12 +145,11 @@ def count_tokens(documents: DataFrame, vocabulary: str | Path) -> DataFrame:
     one is counted whole. Each row is counted by itself, so missing ids and repeated rows pass through.
     """
     counter = UnigramCounter(vocabulary)
-    # A worker keeps a broadcast value from task to task. This one holds its first counter and the words that it knows.
+    # A worker keeps a broadcast value from task to task. This one holds its first counter, with the automata built.
     per_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def count_pieces(batch: pa.RecordBatch) -> dict:
-        count = per_worker.value.setdefault("counter", counter).count
-        counts = [count(text) for text in batch["text"].to_pylist()]
+        counts = per_worker.value.setdefault("counter", counter).count_each(batch["text"].to_pylist())
         return {"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": counts}
 
     texts = ids_and_texts(documents).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")

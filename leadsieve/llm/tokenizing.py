@@ -41,7 +41,7 @@ class WordCache(dict):
 
     LONGEST_WORD = 64
 
-    def __init__(self, function: Callable[[str], object], most_words: int = 600_000):
+    def __init__(self, function: Callable[[str], object], most_words: int):
         super().__init__()
         self._function, self._most_words = function, most_words
 

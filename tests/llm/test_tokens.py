@@ -91,3 +91,18 @@ def test_ties_and_unknown_characters_go_as_in_the_unigram_tokenizer(tmp_path_fac
     path.write_bytes(sentencepiece_file(scores))
     unigram = Unigram([("<unk>", 0.0), *scores.items()], unk_id=0, byte_fallback=False)
     assert UnigramCounter(path).count(text) == len(unigram.tokenize(text and "▁" + text.replace(" ", "▁")))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    scores=st.dictionaries(st.text("aé😀", min_size=1, max_size=4), st.integers(0, 1), min_size=1, max_size=25),
+    repeated=st.lists(st.tuples(st.text("aaé😀 —", max_size=12), st.sampled_from([1, 5, 70])), max_size=6),
+)
+def test_short_and_long_words_in_one_batch_count_as_in_the_unigram_tokenizer(tmp_path_factory, scores, repeated):
+    scores = {piece: -float(len(piece) + extra) for piece, extra in (scores | {"▁": 0, "▁▁": 0, "▁a": 1}).items()}
+    path = tmp_path_factory.getbasetemp() / "made-up.model"
+    path.write_bytes(sentencepiece_file(scores))
+    unigram = Unigram([("<unk>", 0.0), *scores.items()], unk_id=0, byte_fallback=False)
+    texts = [text * times for text, times in repeated]
+    expected = [len(unigram.tokenize(text and "▁" + text.replace(" ", "▁"))) for text in texts]
+    assert UnigramCounter(path).count_each(texts).tolist() == expected
