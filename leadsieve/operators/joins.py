@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import quoted
@@ -36,6 +36,7 @@ def lookup(
     distinct: bool = False,
     row_keys: DataFrame | Pieces | None = None,
     table_keys: DataFrame | None = None,
+    dealt_by: Column | str = "*",
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table`. With `distinct`, copies of a row count once.
 
@@ -44,8 +45,9 @@ def lookup(
 
     Frequent keys are looked for in a sample of the rows, or of `row_keys`: a DataFrame that is cheaper to compute
     and has about the same distribution of keys, or what `frequent_keys` has already found in one. The table is taken
-    to have few rows per key, unless an inner join is given such `table_keys` for it. Both affect the balance of the
-    tasks and never the result.
+    to have few rows per key, unless an inner join is given such `table_keys` for it. Rows are `dealt_by` their whole
+    content; where many may be identical, give something else that a retried task repeats, such as their input
+    partition. All three affect the balance of the tasks and never the result.
     """
     if table_keys is not None and how != "inner":
         raise ValueError("Only an inner join can deal out the rows of its table")
@@ -63,7 +65,7 @@ def lookup(
     salts = []
     if row_pieces:
         salts.append("_row_salt")
-        rows, table = _deal_and_copy(rows, table, keys, row_pieces, salts[-1])
+        rows, table = _deal_and_copy(rows, table, keys, row_pieces, salts[-1], dealt_by)
     if table_pieces:
         salts.append("_table_salt")
         table, rows = _deal_and_copy(table, rows, keys, table_pieces, salts[-1])
@@ -115,11 +117,11 @@ def _confirmed(pieces: Pieces, rows: DataFrame, keys: list[str]) -> Pieces:
 
 
 def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, keys: list[str], pieces_by_hash: Pieces, salt: str
+    dealt: DataFrame, copied: DataFrame, keys: list[str], pieces_by_hash: Pieces, salt: str, by: Column | str = "*"
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `salt`: one of its key's pieces for each dealt row, and all of them for each copied row.
 
-    A row's piece depends on its content alone, so a retried task sends every row to the same place.
+    A row's piece is a hash and not a random draw, so a retried task sends every row to the same place.
     """
     typed_keys = ", ".join(f"CAST({quoted(key)} AS {dealt.schema[key].dataType.simpleString()})" for key in keys)
     # Rounded up to powers of two, the counts of any number of keys are found in a few hash sets.
@@ -129,7 +131,7 @@ def _deal_and_copy(
     cases = (f"WHEN xxhash64({typed_keys}) IN ({_numbers(hashes)}) THEN {n}" for n, hashes in hashes_by_count.items())
     pieces = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     return (
-        dealt.withColumn(salt, F.when(pieces > 1, F.pmod(F.hash("*"), pieces)).otherwise(0)),
+        dealt.withColumn(salt, F.when(pieces > 1, F.pmod(F.hash(by), pieces)).otherwise(0)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
