@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from leadsieve.functions.columns import double_array
 from leadsieve.llm.knapsack import fit_budget
 from leadsieve.llm.tables import Keep, working_tables
+from leadsieve.operators.joins import lookup
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.unions import union_all
 from leadsieve.sources.literals import small_table
+from leadsieve.sources.scratch import stored
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -39,8 +41,8 @@ def plan_mix(
 
     A source is taken whole as often as its target allows. For the rest, its documents are counted by exact size,
     `fit_budget` decides how many of each size to take, and those with the lowest seeded `draw` are taken. Only these
-    counts are gathered per source, and ranks come from sorted ranges, so a source or a size may hold any share of the
-    rows. Reruns agree however the input is partitioned.
+    counts are gathered per source, and ranks come from sorted ranges, so a source, a size or one repeated row may hold
+    any share of the rows. Reruns agree however the input is partitioned.
 
     The missing `source` is a source of its own, and the last. A missing or empty text has size 0 and is taken in whole
     epochs only. No document is cut, however long. Every row is a document, also if its id is missing or it is repeated;
@@ -64,7 +66,7 @@ def plan_mix(
         return sizes.append_column("epochs", [np.full(len(sizes), epochs)]).append_column("quota", [quotas])
 
     with working_tables(documents.sparkSession) as keep:
-        measured = keep(measured)
+        measured = keep(_with_serials(measured))
         histogram = keep(measured.groupBy("source_key", "size").count())
         sources = histogram.groupBy("source_key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
         targets = _capped_targets(_weighed(sources, weights), budget_share, max_epochs, keep)
@@ -73,7 +75,7 @@ def plan_mix(
         quotas = keep(sizes.groupBy("source_key").applyInArrow(fit_source, ddl).drop("count"))
 
         # A size's quota row sorts after its documents, and they learn its values as totals: there is no join to skew.
-        by_draw = [F.asc_nulls_last("draw"), "doc_id"]
+        by_draw = [F.asc_nulls_last("draw"), "doc_id", "serial"]
         shared = ["source_size", "target", "epochs", "quota"]
         ranked = with_places(union_all([measured, quotas]), ["source_key", "size"], by_draw, shared)
     return ranked.where("draw IS NOT NULL").selectExpr(
@@ -88,13 +90,30 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
-    """Each row, with all its columns, as often as the plan that was made for these rows and this seed takes it."""
-    taken = plan.groupBy("draw").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    joined = documents.select(F.struct("*").alias("row"), _draw(seed).alias("draw")).join(taken, "draw")
-    # Repeated rows have the same draw, and deal their copies out among themselves.
-    numbered = joined.withColumn("number", F.row_number().over(Window.partitionBy("draw").orderBy("draw")))
-    repeated = numbered.selectExpr("row", "explode(array_repeat(0, int((copies + rows - number) DIV rows)))")
-    return repeated.select("row.*")
+    """Each row, with all its columns, as often as the plan that was made for these rows and this seed takes it.
+
+    Texts are shuffled only if the plan is too large to broadcast. Rows that repeat an id, a source and a text share a
+    draw: each gets an even share of its copies, and those left over go by a hash of the whole row, so reruns agree.
+    """
+    rows = documents.select(F.struct("*").alias("row"), _draw(seed).alias("draw"))
+    draws = stored(plan.select("draw", "copies"))
+    shares = F.expr("int(sum(copies) DIV count(*)) AS even"), F.expr("sum(copies) % count(*) AS left_over")
+    taken = stored(draws.groupBy("draw").agg(*shares))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return lookup(rows, chosen, ["draw"], "inner", row_keys=draws, dealt_by=F.spark_partition_id())
+
+    mixed = rows_of(taken.where("even > 0")).selectExpr("row", "explode(array_repeat(0, even))").select("row.*")
+    uneven = taken.where("left_over > 0")
+    if uneven.isEmpty():
+        return mixed
+    rivals = stored(_with_serials(rows_of(uneven)).withColumn("content", F.xxhash64(F.col("row").cast("string"))))
+    return mixed.union(with_places(rivals, ["draw"], ["content", "serial"]).where("place <= left_over").select("row.*"))
+
+
+def _with_serials(rows: DataFrame) -> DataFrame:
+    """Tell identical rows apart, so that sorted ranges can be cut between them. Store the result to fix the numbers."""
+    return rows.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _draw(seed: int) -> Column:

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadsieve.llm.knapsack import fit_budget
 from leadsieve.llm.mixing import apply_mix, plan_mix
+from leadsieve.sources.scratch import stored
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import table
 
@@ -40,6 +43,11 @@ def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
         capped |= above
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    per_task = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
 @pytest.fixture(scope="module")
 def plan(spark):
     return plan_mix(table(spark, ROWS, DDL), (3, 1, 2), **SETTINGS)
@@ -90,6 +98,32 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark, plan):
     assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in plan.collect() for _ in range(row.copies)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_much_repeated_row_is_planned_and_taken_by_many_tasks(spark):
+    repeated = table(spark, [(1, "always the same", "hot")] * 4_000, DDL, partitions=32)
+    documents = repeated.withColumn("headers", F.create_map(F.lit("name"), F.lit("value")))
+    planned = plan_mix(documents, (1,), **SETTINGS)
+    mixed = apply_mix(documents, planned)
+    assert_rows(planned.groupBy("copies").count(), [(1, 2_000), (2, 2_000)])
+    assert mixed.count() == 6_000 and mixed.dtypes == documents.dtypes
+    assert largest_task_share(planned) < 0.3 and largest_task_share(mixed) < 0.3
+
+
+def test_copies_left_over_go_to_the_same_rows_in_any_layout(spark):
+    rows, ddl = [(1, "same text", "a", crawl) for crawl in range(20)], f"{DDL}, crawl int"
+    first, second = table(spark, rows, ddl), table(spark, rows[::-1], ddl, partitions=7)
+    planned = plan_mix(first, (1,), **SETTINGS)
+    crawls = rows_of(apply_mix(first, planned).select("crawl"))
+    assert Counter(Counter(crawls).values()) == {1: 10, 2: 10}
+    assert_rows(apply_mix(second, planned).select("crawl"), crawls)
+
+
+def test_a_small_plan_is_applied_without_shuffling_texts(spark):
+    documents = stored(table(spark, ROWS[:100], DDL))
+    mixed = apply_mix(documents, plan_mix(documents, (3, 1, 2), **SETTINGS))
+    assert "partitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sources_that_named_weights_leave_out_are_not_taken(spark):
     planned = plan_mix(table(spark, ROWS, DDL), {"hot": 3, None: 1}, budget_share=0.1, seed=7)
     taken = dict(rows_of(planned.selectExpr("source", "size * copies AS taken").groupBy("source").sum()))
