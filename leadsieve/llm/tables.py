@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators.joins import sift
+from leadsieve.session import shuffle_partitions
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.scratch import stored, temporary_folder
-from leadsieve.sources.sizes import reads_little
+from leadsieve.sources.sizes import reads_little, source_bytes
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_SOURCE_BYTES_PER_FILE = 8 << 20
+_LEAST_PARTITIONS_PER_FILE = 8
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the Parquet tables `documents`, `pages`, `labels` and `benchmark`."""
@@ -30,7 +35,7 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function that stores a DataFrame in the shared folder until the end of the block."""
     with temporary_folder(spark, "work") as folder:
         numbers = itertools.count()
-        yield lambda rows: stored(rows, child(folder, f"table-{next(numbers)}"))
+        yield lambda rows: stored(_in_few_files(rows), child(folder, f"table-{next(numbers)}"))
 
 
 def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
@@ -45,6 +50,20 @@ def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
     return suspects.join(ids, F.expr("row.doc_id <=> listed"), "left_anti").union(others).select("row.*")
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small result that the session would write as one tiny file per shuffle partition.
+
+    The rows are computed at full width first. Those that a retried task might change are not dealt out again.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS):
+        return rows
+    files = max(spark.sparkContext.defaultParallelism, source_bytes(rows) // _SOURCE_BYTES_PER_FILE)
+    is_worth_a_shuffle = files * _LEAST_PARTITIONS_PER_FILE <= shuffle_partitions(spark)
+    is_repeatable = rows._jdf.queryExecution().analyzed().deterministic()
+    return rows.repartition(files) if is_worth_a_shuffle and is_repeatable else rows
+
+
 def _suspects(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents that must be joined to the list, those that can be spared the shuffle, and the list."""
     key = F.xxhash64(F.col("doc_id").cast("bigint")).alias("key")
