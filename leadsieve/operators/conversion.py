@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from leadsieve.functions.columns import per_column
 from leadsieve.functions.text import distinct_words
 from leadsieve.operators.features import FeatureSources, available_links
-from leadsieve.operators.joins import lookup
-from leadsieve.operators.unions import union_labelled
+from leadsieve.operators.joins import lookup, split_off_frequent
+from leadsieve.operators.unions import union_all, union_labelled
 from leadsieve.rules import LABEL
+from leadsieve.session import task_count
 from leadsieve.sources.scratch import stored
 
+# A task remembers each word of each of its orders, which takes far more room than the compressed texts suggest.
+_CHARACTERS_PER_TASK = 4_000_000
+
 
 def _paid_share_measures() -> list[Column]:
     """Aggregates over one row per order."""
@@ -48,13 +52,23 @@ def word_conversion(sources: FeatureSources) -> DataFrame:
     notes = replace(sources, orders=purposes.select("id", LABEL).distinct()).offers()
 
     def shares(rows: DataFrame, column: str) -> DataFrame:
-        texts = rows.select("id", LABEL, column).distinct()
-        return paid_shares(texts.withColumn("word", F.explode(distinct_words(column))), ["word"])
+        return _order_words(rows, column).groupBy("word").agg(*_paid_share_measures())
 
     by_column = {"purpose": shares(served, "purpose"), "contact_result": shares(notes, "contact_result")}
     return _with_lift(union_labelled(by_column, "column_name"), served)
 
 
+def _order_words(rows: DataFrame, column: str) -> DataFrame:
+    """One row per order and `word` of its texts. Only the words of orders with very many texts are shuffled."""
+    texts = stored(rows.select("id", LABEL, column).distinct())
+    tasks = task_count(rows.sparkSession, texts.agg(F.sum(F.length(column))).first()[0] or 0, _CHARACTERS_PER_TASK)
+    ordinary, frequent = split_off_frequent(texts, ["id"])
+    return union_all(
+        part.select("id", LABEL, F.explode(distinct_words(column)).alias("word")).distinct()
+        for part in (ordinary.repartition(tasks, "id"), frequent.repartition(tasks, column))
+    )
+
+
 def teacher_paid_shares(rows: DataFrame, teachers: DataFrame) -> DataFrame:
     """For each teacher among the feature rows: whether a profile `is_known`, their `feature_rows` and paid share."""
     pairs = rows.groupBy("teacher_id", "id", LABEL).count()

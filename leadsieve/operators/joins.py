@@ -103,6 +103,14 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> Pieces:
     }
 
 
+def split_off_frequent(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be shuffled by their keys without overfilling a task, and those of the `frequent_keys`."""
+    names = list(map(quoted, keys))
+    hashes = frequent_keys(rows, names)
+    is_frequent = F.expr(f"xxhash64({', '.join(names)}) IN ({_numbers(hashes)})" if hashes else "false")
+    return rows.where(~is_frequent), rows.where(is_frequent)
+
+
 def _confirmed(pieces: Pieces, rows: DataFrame, keys: list[str]) -> Pieces:
     """The pieces that the very rows of a join can fill. A sample of raw rows also counts copies that are gone by then.
 

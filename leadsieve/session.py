@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -36,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, amount: int, most_per_task: int) -> int:
+    """Enough tasks to keep every core busy and to give none more than its share of some rows or bytes."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / most_per_task))
+
+
 def run_concurrently(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 4
 ) -> dict[str, Result]:

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.operators import conversion
 from leadsieve.operators.joins import frequent_keys, lookup, sift
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
 from leadsieve.plans.inputs import new_sources, past_sources
+from leadsieve.rules import LABEL
 from leadsieve.sources.literals import small_table
 from leadsieve.sources.scratch import stored
 from leadsieve.sources.sizes import fits_broadcast, reads_little
@@ -154,3 +156,11 @@ def test_fingerprints_tell_apart_rows_that_a_plain_hash_confuses(spark):
     rows = [(1, 1, zero, *variant) for variant in variants for zero in (0.0, -0.0)]
     table = small_table(spark, rows, "id int, `a.1` int, zero double, b int, c int, d string, e string")
     assert_rows(count_copies(table, "id"), [(1, 2)] * len(variants))
+
+
+def test_words_are_spread_by_the_length_of_their_texts_and_count_once_per_order(spark, monkeypatch):
+    monkeypatch.setattr(conversion, "_CHARACTERS_PER_TASK", 1_000)
+    notes = spark.range(3_000).selectExpr("least(id DIV 2, 1000) AS id", f"0 AS {LABEL}", "'call ' || id % 5 AS note")
+    words = conversion._order_words(notes, "note")
+    assert_rows(words, {(order, 0, word) for order, _, note in rows_of(notes) for word in note.split()})
+    assert largest_task_share(words) < 0.15
