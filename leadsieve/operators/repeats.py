@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.columns import quoted
+from leadsieve.operators.joins import split_off_frequent
+from leadsieve.session import task_count
+from leadsieve.sources.sizes import reads_little
 
 # Up to this many columns, a row is about as cheap to shuffle as its fingerprint.
 _NARROW_COLUMNS = 6
 
+_NARROW_ROWS_PER_TASK = 500_000
+
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
@@ -32,10 +37,24 @@ def fingerprinted(rows: DataFrame, *keep: Column | str) -> DataFrame:
 def count_copies(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per distinct row, with only the `keep` columns or expressions and its number of `copies`."""
     if len(rows.columns) <= _NARROW_COLUMNS:
-        return count_whole_copies(rows).select(*keep, "copies")
+        return _count_narrow_copies(rows).select(*keep, "copies")
     return count_whole_copies(fingerprinted(rows, *keep)).drop(*FINGERPRINT)
 
 
 def distinct_rows(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """What `rows.distinct().select(*keep)` gives."""
     return count_copies(rows, *keep).drop("copies")
+
+
+def _count_narrow_copies(rows: DataFrame) -> DataFrame:
+    """`count_whole_copies` in tasks of bounded size.
+
+    One split of a narrow table's files holds many millions of rows, and its task would remember them all to merge a
+    few copies. So only frequent rows are merged before the shuffle, and the others after it.
+    """
+    if reads_little(rows):
+        return count_whole_copies(rows)
+    ordinary, frequent = split_off_frequent(rows, rows.columns)
+    tasks = task_count(rows.sparkSession, rows.count(), _NARROW_ROWS_PER_TASK)
+    spread = ordinary.repartition(tasks, *map(quoted, rows.columns))
+    return count_whole_copies(spread).union(count_whole_copies(frequent))

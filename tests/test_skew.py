@@ -1,6 +1,7 @@
 """Joins, running totals and the removal of repeats: right results, and no task that gets a whole hot group."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators import conversion
+from leadsieve.operators import conversion, repeats
 from leadsieve.operators.joins import frequent_keys, lookup, sift
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
@@ -164,3 +165,13 @@ def test_words_are_spread_by_the_length_of_their_texts_and_count_once_per_order(
     words = conversion._order_words(notes, "note")
     assert_rows(words, {(order, 0, word) for order, _, note in rows_of(notes) for word in note.split()})
     assert largest_task_share(words) < 0.15
+
+
+def test_copies_of_narrow_rows_are_counted_in_small_tasks_that_no_hot_row_floods(spark, configure, monkeypatch):
+    monkeypatch.setattr(repeats, "_NARROW_ROWS_PER_TASK", 300)
+    configure("spark.sql.autoBroadcastJoinThreshold", "64b")
+    rows = stored(spark.range(6_000).selectExpr("IF(id < 3000, id DIV 2, NULL) AS `a.1`", "string(NULL) AS note"))
+    assert_rows(count_copies(rows, "`a.1`"), Counter(key for key, _ in rows_of(rows)).items())
+    assert largest_task_share(count_copies(rows)) < 0.1
+    configure("spark.sql.adaptive.enabled", "false")
+    assert shuffled_records(count_copies(rows)) < 3_500
