@@ -13,5 +13,6 @@ def test_a_scaler_is_fitted_without_a_row_per_value(spark, monkeypatch):
     expected = Scaler.from_statistics(feature_statistics(rows, rows.columns)).moments
     monkeypatch.delattr(scaling, "stack_numbers")
     moments = Scaler.fit(rows, rows.columns).moments
+    assert moments.pop("empty") == expected.pop("empty") == (None, None)
     assert moments == {name: pytest.approx(pair, rel=1e-7) for name, pair in expected.items()}
-    assert (moments["constant"], moments["empty"]) == ((0.1, 0.0), (None, None))
+    assert moments["constant"] == (0.1, 0.0)
