@@ -29,10 +29,17 @@ def rejected_rows(orders: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull() & (F.col("removed_rows") > 0))
 
 
-def _retention(distinct_rows: DataFrame, filters: dict[str, Column]) -> DataFrame:
-    """Rows left raw, distinct and after each of the filters in turn, all counted in one aggregation."""
-    counts = {"raw": F.coalesce(F.sum("copies"), F.lit(0)), "distinct": F.count("*")}
-    counts |= {stage: F.count_if(passes) for stage, passes in zip(filters, accumulate(filters.values(), and_))}
+def _retention(distinct_rows: DataFrame, filters: dict[str, Column], weight: Column | int = 1) -> DataFrame:
+    """Rows left raw, distinct and after each of the filters in turn, all counted in one aggregation.
+
+    A row stands for as many distinct rows as its `weight` says.
+    """
+
+    def left(passes: Column) -> Column:
+        return F.coalesce(F.sum(F.when(passes, weight)), F.lit(0))
+
+    counts = {"raw": F.coalesce(F.sum("copies"), F.lit(0)), "distinct": left(F.lit(True))}
+    counts |= {stage: left(passes) for stage, passes in zip(filters, accumulate(filters.values(), and_))}
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -61,9 +68,11 @@ def order_retention(orders: DataFrame) -> DataFrame:
 def link_retention(links: DataFrame, orders: DataFrame) -> DataFrame:
     """The number and percentage of link rows left after each cleaning stage and after the join to the orders."""
     kept_orders = valid_originals(orders).selectExpr("id AS order_id").distinct().withColumn("kept", F.lit(True))
-    checked = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"), "teacher_id")
-    matched = lookup(checked, kept_orders, ["order_id"], row_keys=links)
-    return _retention(matched, {"available": F.col("available"), "matched": F.col("kept").isNotNull()})
+    checked = count_copies(links, "order_id", any_flag_set(AVAILABILITY_FLAGS).alias("available"))
+    # With at most two rows per order, no key of the join is frequent.
+    per_order = checked.groupBy("order_id", "available").agg(F.sum("copies").alias("copies"), F.expr("count(*) links"))
+    matched = lookup(per_order, kept_orders, ["order_id"], row_keys={})
+    return _retention(matched, {"available": F.col("available"), "matched": F.col("kept").isNotNull()}, F.col("links"))
 
 
 def unserved_orders(orders: DataFrame, links: DataFrame) -> DataFrame:

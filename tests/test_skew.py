@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.operators import conversion, repeats
+from leadsieve.operators import audits, conversion, repeats
 from leadsieve.operators.joins import frequent_keys, lookup, sift
 from leadsieve.operators.ranking import running_totals, with_places
 from leadsieve.operators.repeats import count_copies
+from leadsieve.plans.audits import cleaning_retention
 from leadsieve.plans.inputs import new_sources, past_sources
 from leadsieve.rules import LABEL
 from leadsieve.sources.literals import small_table
@@ -175,3 +176,15 @@ def test_copies_of_narrow_rows_are_counted_in_small_tasks_that_no_hot_row_floods
     assert largest_task_share(count_copies(rows)) < 0.1
     configure("spark.sql.adaptive.enabled", "false")
     assert shuffled_records(count_copies(rows)) < 3_500
+
+
+def test_links_are_counted_per_order_before_they_meet_the_kept_orders(spark, dirty_folder, monkeypatch):
+    joined = []
+
+    def recording_lookup(rows, *arguments, **options):
+        joined.extend(rows_of(rows.select("order_id")))
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(audits, "lookup", recording_lookup)
+    cleaning_retention(spark, dirty_folder)
+    assert max(Counter(joined).values()) == 2
