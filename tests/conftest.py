@@ -85,3 +85,12 @@ def dirty_folder(dirty_tables: dict[str, pa.Table], tmp_path_factory: pytest.Tem
 def empty_folder(dirty_tables: dict[str, pa.Table], tmp_path_factory: pytest.TempPathFactory) -> str:
     no_rows = {name: rows.slice(0, 0) for name, rows in dirty_tables.items()}
     return made_up.write_export(tmp_path_factory.mktemp("empty"), no_rows, files=1)
+
+
+@pytest.fixture
+def fused_fields(spark: SparkSession, configure: Callable[[str, str], None]) -> Callable[[], int]:
+    """Takes the session's limit on fused fields away for one test, and tells which one is in force."""
+    setting = "spark.sql.codegen.maxFields"
+    configure(setting, spark.conf.get(setting))
+    spark.conf.unset(setting)
+    return lambda: int(spark.conf.get(setting))
