@@ -1,6 +1,7 @@
 """Reading and writing files. The damaged files and odd texts are made up for the tests."""
 
 import csv
+import gzip
 import math
 from datetime import datetime
 from pathlib import Path
@@ -174,3 +175,12 @@ def test_column_reports_deliver_the_teachers_without_the_dropped_columns(spark,
     delivered = spark.read.parquet(str(tmp_path))
     assert any(row.dropped for row in verdicts) and not delivered.isEmpty()
     assert {*delivered.columns, "id"} == {"id", *(row.column_name for row in verdicts if not row.dropped)}
+
+
+def test_the_feature_csv_is_compressed_and_unpacks_to_the_plain_files(spark, small_folder, tmp_path):
+    preparation.feature_csv_checkpoint(spark, small_folder, str(tmp_path / "packed"))
+    preparation.feature_csv_checkpoint(spark, small_folder, str(tmp_path / "plain"), compression="none")
+    packed = [path.read_bytes() for path in tmp_path.glob("packed/*.csv.gz")]
+    plain = b"".join(path.read_bytes() for path in tmp_path.glob("plain/*.csv"))
+    assert sorted(b"".join(map(gzip.decompress, packed)).splitlines()) == sorted(plain.splitlines())
+    assert sum(map(len, packed)) < len(plain) / 2
