@@ -87,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+            # Keyword-only parameters take DataFrames that one job hands to another.
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_parameter(command, parameter)
         command.add_argument("--result", help="a new Parquet folder for the returned rows; without it, some are shown")
     return parser
 

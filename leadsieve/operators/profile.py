@@ -76,15 +76,18 @@ def class_balance(rows: DataFrame, label: str) -> DataFrame:
     return rows.agg(F.array(cell(0), cell(1)).alias("classes")).select(F.inline("classes"))
 
 
-def distinct_value_counts(rows: DataFrame, identity: Sequence[str] = ("*",)) -> DataFrame:
+def distinct_value_counts(
+    rows: DataFrame, identity: Sequence[str] = ("*",), counted: DataFrame | None = None
+) -> DataFrame:
     """The exact `distinct_count` of every column, and whether it `is_unique` among the table's distinct rows.
 
     `identity` names columns that are enough to tell rows apart. Columns of one type are stacked and deduplicated
     together, where many `count(DISTINCT ...)` in one query would copy each whole row once per column.
+    If the rows have been `counted` by `counted_once`, they are not compared again.
     """
     values = [stacked.distinct().select("position") for stacked in stack_by_type(rows)]
-    whole_rows = count_copies(rows.select(*identity)).select(F.lit(-1).alias("position"))
-    counts = union_all([*values, whole_rows]).groupBy("position").count()
+    whole_rows = count_copies(rows.select(*identity) if counted is None else counted)
+    counts = union_all([*values, whole_rows.select(F.lit(-1).alias("position"))]).groupBy("position").count()
     named = counts.agg(F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("counts")).select(
         "counts", F.posexplode(text_array(rows.columns)).alias("position", "column_name")
     )

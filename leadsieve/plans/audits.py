@@ -7,9 +7,9 @@ from leadsieve.operators import audits, feature_summaries
 from leadsieve.operators.folding import distinct_folded_orders, fold_orders
 from leadsieve.operators.orders import own_label, passes_checks
 from leadsieve.operators.profile import class_balance
-from leadsieve.operators.repeats import distinct_rows
+from leadsieve.operators.repeats import Counted, distinct_rows
 from leadsieve.operators.unions import union_all, union_labelled
-from leadsieve.plans.inputs import past_sources
+from leadsieve.plans.inputs import past_sources, read_counted
 from leadsieve.rules import LABEL
 from leadsieve.sources.schemas import INCOMING_ORDERS, LESSON_ORDERS, PREFERRED_TEACHERS, SUITABLE_TEACHERS, TEACHERS
 from leadsieve.sources.scratch import stored
@@ -22,9 +22,9 @@ def rejected_orders(spark: SparkSession, folder: str, output: str | None = None)
     return quarantine.groupBy("id", "reason").agg(F.sum("removed_rows").alias("removed_rows"))
 
 
-def cleaning_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_retention(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Show how many order and link rows each cleaning and joining stage leaves."""
-    orders, links = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS)
+    orders, links = read_counted(spark, folder, counted, LESSON_ORDERS, SUITABLE_TEACHERS)
     return union_labelled(
         {
             LESSON_ORDERS.name: audits.order_retention(orders),

@@ -2,31 +2,56 @@
 
 from collections.abc import Callable
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators.association import phik_matrix
 from leadsieve.operators.profile import class_balance, column_profile
+from leadsieve.operators.repeats import Counted, counted_once
 from leadsieve.operators.sketches import estimate_quartiles
 from leadsieve.plans import association, audits, duplicates, preparation, profiling
 from leadsieve.rules import LABEL, NUMERIC_FEATURES, NUMERIC_ORDER_FEATURES
 from leadsieve.session import run_concurrently
 from leadsieve.sources.filesystem import child
 from leadsieve.sources.literals import small_table
+from leadsieve.sources.schemas import LESSON_ORDERS, PREFERRED_TEACHERS, SUITABLE_TEACHERS
 from leadsieve.sources.scratch import scratch_path, stored
+from leadsieve.sources.tables import read_tables
 
 Report = Callable[[], DataFrame]
 
+# What an order's month, its fate in cleaning and that of its links follow from.
+_CHECKED_COLUMNS = ("id", "order_date", "status_id", "subject_id", "additional_status_id", "original_order_id")
+
+
+def _counted_tables(spark: SparkSession, folder: str) -> Counted:
+    """The orders and links with their copies counted, once for all the reports in which a repeated row counts once."""
+    listed = profiling.CODED_COLUMNS, profiling.CLASS_COLUMNS, profiling.MEASURED_COLUMNS, profiling.BOXED_COLUMNS
+    reported = sorted({*_CHECKED_COLUMNS, *(name for columns in listed for name in columns[LESSON_ORDERS.name])})
+    orders, suitable, preferred = read_tables(spark, folder, LESSON_ORDERS, SUITABLE_TEACHERS, PREFERRED_TEACHERS)
+    steps = {
+        LESSON_ORDERS.name: partial(counted_once, orders, "id", reported),
+        SUITABLE_TEACHERS.name: partial(counted_once, suitable, "order_id", SUITABLE_TEACHERS.columns),
+        PREFERRED_TEACHERS.name: partial(counted_once, preferred, "order_id", PREFERRED_TEACHERS.columns),
+    }
+    return run_concurrently(spark, steps)
+
 
 def _sections(spark: SparkSession, folder: str) -> dict[str, dict[str, Report]]:
     """The study's reports, in the order in which the tables are cleaned and joined."""
 
-    def jobs(*functions: Callable[[SparkSession, str], DataFrame]) -> dict[str, Report]:
-        return {function.__name__: partial(function, spark, folder) for function in functions}
+    def job(function: Callable[..., DataFrame]) -> Report:
+        shared = {"counted": counted} if "counted" in signature(function).parameters else {}
+        return partial(function, spark, folder, **shared)
+
+    def jobs(*functions: Callable[..., DataFrame]) -> dict[str, Report]:
+        return {function.__name__: job(function) for function in functions}
 
+    counted = _counted_tables(spark, folder)
     orders = stored(preparation.prepare_orders(spark, folder))
     features = preparation.build_feature_table(spark, folder)
-    links = preparation.clean_link_tables(spark, folder)
+    links = preparation.clean_link_tables(spark, folder, counted=counted)
     return {
         "raw_tables": jobs(
             profiling.table_profile,

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from leadsieve.operators import feature_summaries, histograms, profile, sketches
 from leadsieve.operators.orders import order_checks, order_month
-from leadsieve.operators.repeats import distinct_rows
+from leadsieve.operators.repeats import Counted, distinct_rows
 from leadsieve.operators.sampling import draw_rows
 from leadsieve.operators.unions import union_labelled
-from leadsieve.plans.inputs import FEATURE_INPUTS, past_sources
+from leadsieve.plans.inputs import FEATURE_INPUTS, past_sources, read_counted
 from leadsieve.rules import AVAILABILITY_FLAGS, SEED
 from leadsieve.sources.schemas import LESSON_ORDERS, RAW_TABLES, SUITABLE_TEACHERS, TEACHERS, Table
-from leadsieve.sources.tables import read_table, read_tables
+from leadsieve.sources.tables import read_table
 
 # The years of experience and of age that a client asks of the teacher.
 TEACHER_WISHES = ("teacher_experience_from", "teacher_experience_to", "teacher_age_from", "teacher_age_to")
@@ -86,9 +86,13 @@ STOCK_PHRASE_SHARE = 0.002
 
 
 def _per_table(
-    spark: SparkSession, folder: str, tables: Sequence[Table], report: Callable[[DataFrame, Table], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[Table],
+    report: Callable[[DataFrame, Table], DataFrame],
+    counted: Counted | None = None,
 ) -> DataFrame:
-    loaded = zip(read_tables(spark, folder, *tables), tables)
+    loaded = zip(read_counted(spark, folder, counted, *tables), tables)
     return union_labelled({table.name: report(rows, table) for rows, table in loaded})
 
 
@@ -100,7 +104,11 @@ def _without_repeats(rows: DataFrame, table: Table, columns: Sequence[str]) -> D
 
 
 def _histogram(
-    spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]], value_type: str = "double"
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, Sequence[str]],
+    counted: Counted | None,
+    value_type: str = "double",
 ) -> DataFrame:
     """The histogram of some columns of several raw tables, in which repeated rows count once."""
 
@@ -108,7 +116,7 @@ def _histogram(
         names = columns[table.name]
         return histograms.value_histogram(_without_repeats(rows, table, names), names, value_type=value_type)
 
-    return _per_table(spark, folder, [table for table in RAW_TABLES if table.name in columns], report)
+    return _per_table(spark, folder, [table for table in RAW_TABLES if table.name in columns], report, counted)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,45 +129,49 @@ def missingness_map(spark: SparkSession, folder: str, width: int = 1000) -> Data
     return profile.missing_by_range(read_table(spark, folder, LESSON_ORDERS), "id", width)
 
 
-def duplicate_row_stats(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_row_stats(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Count the exact repeats among the rows of each raw table."""
-    return _per_table(
-        spark, folder, RAW_TABLES, lambda rows, table: profile.repeated_row_counts(rows.select(*table.identity))
-    )
+
+    def report(rows: DataFrame, table: Table) -> DataFrame:
+        return profile.repeated_row_counts(rows.select(*table.identity))
+
+    return _per_table(spark, folder, RAW_TABLES, report, counted)
 
 
-def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+def value_counts(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Give the ranked frequency tables of the coded order and teacher columns, which expose invalid codes."""
-    return histograms.rank_values(_histogram(spark, folder, CODED_COLUMNS))
+    return histograms.rank_values(_histogram(spark, folder, CODED_COLUMNS, counted))
 
 
-def class_shares(spark: SparkSession, folder: str) -> DataFrame:
+def class_shares(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Give the percentage of each class of the lesson frequency, the order flags and the availability flags."""
-    shares = histograms.value_shares(_histogram(spark, folder, CLASS_COLUMNS, "bigint"))
+    shares = histograms.value_shares(_histogram(spark, folder, CLASS_COLUMNS, counted, "bigint"))
     return shares.withColumnRenamed("value", "class_value")
 
 
-def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Count the orders, duplicates included, per month of the year to show the seasonal load."""
-    orders = read_table(spark, folder, LESSON_ORDERS).where(order_checks()["invalid_status"])
+    orders = read_counted(spark, folder, counted, LESSON_ORDERS)[0].where(order_checks()["invalid_status"])
     return distinct_rows(orders, order_month()).dropna().groupBy("order_month").agg(F.count("*").alias("row_count"))
 
 
-def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_counts(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Count the distinct values of every order, teacher and link column, and tell which columns are unique."""
-    return _per_table(
-        spark, folder, FEATURE_INPUTS, lambda rows, table: profile.distinct_value_counts(rows, table.identity)
-    )
+
+    def report(rows: DataFrame, table: Table) -> DataFrame:
+        return profile.distinct_value_counts(rows, table.identity, (counted or {}).get(table.name))
+
+    return _per_table(spark, folder, FEATURE_INPUTS, report)
 
 
-def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of the measured order and teacher columns."""
-    return histograms.describe(_histogram(spark, folder, MEASURED_COLUMNS))
+    return histograms.describe(_histogram(spark, folder, MEASURED_COLUMNS, counted))
 
 
-def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+def box_stats(spark: SparkSession, folder: str, *, counted: Counted | None = None) -> DataFrame:
     """Give box-plot figures and outlier counts for the prices, experience and ages in orders."""
-    return histograms.box_plot(_histogram(spark, folder, BOXED_COLUMNS).drop("table_name"))
+    return histograms.box_plot(_histogram(spark, folder, BOXED_COLUMNS, counted).drop("table_name"))
 
 
 def teacher_flag_balance(spark: SparkSession, folder: str) -> DataFrame:

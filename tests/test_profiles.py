@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leadsieve.operators import sketches
+from leadsieve.operators import repeats, sketches
+from leadsieve.operators.profile import column_profile
 from leadsieve.operators.sampling import draw_rows
 from leadsieve.operators.twins import drop_repeated_columns, twin_groups
-from leadsieve.plans import duplicates, exploration, inputs_sql, profiling, profiling_sql
+from leadsieve.plans import audits_sql, duplicates, exploration, inputs_sql, preparation, profiling, profiling_sql
 from leadsieve.rules import NUMERIC_FEATURES
 from leadsieve.sources.literals import small_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_result
@@ -115,3 +116,27 @@ def test_the_exploration_writes_every_report_that_it_lists(spark, dirty_folder,
         assert entry.row_count > 0
     profile = spark.read.parquet(str(tmp_path / "raw_tables" / "table_profile"))
     assert_matches_sql(profile, dirty_folder, profiling_sql.TABLE_PROFILE)
+
+
+def test_the_exploration_compares_orders_and_links_once_for_all_reports(spark, dirty_folder, tmp_path, monkeypatch):
+    compared, count = [], repeats.count_whole_copies
+    monkeypatch.setattr(repeats, "count_whole_copies", lambda rows: compared.extend(rows.columns) or count(rows))
+    exploration.exploration_report(spark, dirty_folder, str(tmp_path))
+    assert compared.count("contact_result") == compared.count(repeats.FINGERPRINT[0]) == 1
+
+    statements = {
+        "duplicate_row_stats": profiling_sql.REPEATED_ROW_COUNTS,
+        "distinct_counts": profiling_sql.DISTINCT_COUNTS,
+        "value_counts": profiling_sql.VALUE_COUNTS,
+        "class_shares": profiling_sql.CLASS_SHARES,
+        "monthly_volume": profiling_sql.MONTHLY_VOLUME,
+        "describe_numeric": profiling_sql.NUMERIC_DESCRIPTION,
+        "box_stats": profiling_sql.BOX_STATISTICS,
+        "cleaning_retention": audits_sql.CLEANING_RETENTION,
+    }
+    for name, sql in statements.items():
+        (report,) = tmp_path.glob(f"*/{name}")
+        assert_matches_sql(spark.read.parquet(str(report)), dirty_folder, sql)
+    for kind, links in preparation.clean_link_tables(spark, dirty_folder).items():
+        report = spark.read.parquet(str(tmp_path / "prepared_links" / f"{kind}_profile"))
+        assert_rows(report, rows_of(column_profile(links)))
