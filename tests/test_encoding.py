@@ -1,12 +1,32 @@
 """Encoding wide training rows cheaply, on any session."""
 
+from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import functions as F
 
 from leadsieve.models import training
 from leadsieve.models.encoding import VALUES, VECTOR
-from leadsieve.models.recipes import BOOSTED_TEXT
+from leadsieve.models.recipes import BOOSTED_NUMERIC, BOOSTED_TEXT
+from leadsieve.models.tree_exchange import candidate_thresholds
+from leadsieve.operators.splitting import SPLIT, TRAIN, in_split
 from leadsieve.plans.inputs import split_features
+from leadsieve.rules import LABEL, NUMERIC_FEATURES
 from leadsieve.session import wide_rows_unfused
+from leadsieve.sources.scratch import stored
+
+ROWS, TRAINING_ROWS = 18_000, 13_500
+
+
+@pytest.fixture(scope="module")
+def numeric_rows(spark):
+    """Feature rows made up for the test, each of them twice."""
+    numbers = (f"hash(id, {n}) % {2 + n * n} AS {name}" for n, name in enumerate(NUMERIC_FEATURES))
+    label, split = f"tinyint(id % 3 = 0) AS {LABEL}", f"IF(id % 4 = 0, 'valid', 'train') AS {SPLIT}"
+    ids = spark.range(ROWS, numPartitions=2).selectExpr("id DIV 2 AS id")
+    return stored(ids.selectExpr("id", "id AS teacher_id", "'' AS contact_result", label, split, *numbers))
 
 
 def test_rows_are_encoded_unfused_to_the_vectors_of_the_saved_stages(spark, small_folder, fused_fields, monkeypatch):
@@ -32,3 +52,22 @@ def test_the_limit_on_fused_fields_outlasts_no_block_and_yields_to_a_chosen_one(
     with wide_rows_unfused(spark):
         assert fused_fields() == 70
     assert fused_fields() == 70
+
+
+def test_a_boosted_fit_stores_no_vector_per_row(spark, numeric_rows):
+    shared = Path(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
+    before = set(shared.glob("*/rdd-*"))
+    data = training.TrainingSet(numeric_rows, BOOSTED_NUMERIC)
+    written = sum(part.stat().st_size for folder in set(shared.glob("*/rdd-*")) - before for part in folder.iterdir())
+    assert 0 < written < 50 * ROWS
+    assert data.scored(payment_proba=data.fit(replace(BOOSTED_NUMERIC, trees=1, depth=1))).count() == ROWS
+
+
+def test_drawn_hashes_give_the_thresholds_that_spark_finds_in_all_vectors(numeric_rows):
+    data, settings = training.TrainingSet(numeric_rows, BOOSTED_NUMERIC), BOOSTED_NUMERIC.classifier(TRAINING_ROWS)
+    encoder, place = data._encoding.pipeline([]), F.xxhash64(*training.ROW_COLUMNS, *NUMERIC_FEATURES)
+    lined_up = numeric_rows.where(in_split(TRAIN)).repartition(2, place).sortWithinPartitions(place)
+    expected = candidate_thresholds(encoder.transform(lined_up), settings)
+    sample = data._threshold_sample(encoder, BOOSTED_NUMERIC)
+    found = candidate_thresholds(sample, settings, drawn_from=TRAINING_ROWS)
+    assert sample.count() < 11_000 and list(map(list, found)) == list(map(list, expected))
