@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.models import training
 from leadsieve.models.encoding import VALUES, VECTOR
-from leadsieve.models.recipes import BOOSTED_NUMERIC, BOOSTED_TEXT
+from leadsieve.models.recipes import BOOSTED_NUMERIC, BOOSTED_TEXT, LOGISTIC
 from leadsieve.models.tree_exchange import candidate_thresholds
 from leadsieve.operators.splitting import SPLIT, TRAIN, in_split
 from leadsieve.plans.inputs import split_features
@@ -71,3 +71,13 @@ def test_drawn_hashes_give_the_thresholds_that_spark_finds_in_all_vectors(numeri
     sample = data._threshold_sample(encoder, BOOSTED_NUMERIC)
     found = candidate_thresholds(sample, settings, drawn_from=TRAINING_ROWS)
     assert sample.count() < 11_000 and list(map(list, found)) == list(map(list, expected))
+
+
+def test_no_task_of_a_logistic_fit_gets_over_50_mb_of_vectors(spark, monkeypatch):
+    # Only the ceiling is left to divide the rows, as in a large table.
+    monkeypatch.setattr(training, "_ROWS_OF_A_SINGLE_TASK", 10**9)
+    names = "id", "id AS teacher_id", "'' AS contact_result", f"0Y AS {LABEL}", f"'train' AS {SPLIT}"
+    rows = spark.range(150_000, numPartitions=1).selectExpr(*names, *(f"0 AS {name}" for name in NUMERIC_FEATURES))
+    tasks = training.TrainingSet(rows, LOGISTIC).scored().groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 150_000 and max(sizes) * 8 * len(NUMERIC_FEATURES) < 50e6
